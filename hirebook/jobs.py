@@ -316,30 +316,30 @@ def stream_validated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = new_workspace(spark, "ingest-stream")
     wh = _warehouse(spark, data_dir, "ingest-stream")
     _, d, j = _tables(spark, data_dir)
-    ingest_stream.run_validated_ingest(spark, wh, f"{data_dir.rstrip('/')}/api_requests.parquet", d, j,
-                                       f"{ws}/checkpoint")
+    ingest_stream.run_validated_ingest(spark, wh, data_dir, d, j, f"{ws}/checkpoint",
+                                       file_glob="api_requests.parquet")
     return ingest_stream.insert_log(spark, wh)
 
 
 def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = new_workspace(spark, "reject-stream")
     _, d, j = _tables(spark, data_dir)
-    ingest_stream.run_reject_counts(spark, f"{data_dir.rstrip('/')}/api_requests.parquet", d, j,
-                                    f"{ws}/checkpoint", f"{ws}/counts")
+    ingest_stream.run_reject_counts(spark, data_dir, d, j, f"{ws}/checkpoint", f"{ws}/counts",
+                                    file_glob="api_requests.parquet")
     return ingest_stream.reject_counts(spark, f"{ws}/counts")
 
 
 def stream_hires_by_quarter(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     ws = new_workspace(spark, "quarter-stream")
     _, d, j = _tables(spark, data_dir)
-    report_stream.run_hires_by_quarter(spark, f"{data_dir.rstrip('/')}/hired_employees.parquet", d, j,
-                                       f"{ws}/checkpoint", f"{ws}/result", year)
+    report_stream.run_hires_by_quarter(spark, data_dir, d, j, f"{ws}/checkpoint", f"{ws}/result", year,
+                                       file_glob="hired_employees.parquet")
     return report_stream.latest_result(spark, f"{ws}/result")
 
 
 def stream_departments_above_mean(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     ws = new_workspace(spark, "top-stream")
     _, d, _ = _tables(spark, data_dir)
-    report_stream.run_departments_above_mean(spark, f"{data_dir.rstrip('/')}/hired_employees.parquet", d,
-                                             f"{ws}/checkpoint", f"{ws}/result", year)
+    report_stream.run_departments_above_mean(spark, data_dir, d, f"{ws}/checkpoint", f"{ws}/result", year,
+                                             file_glob="hired_employees.parquet")
     return report_stream.latest_result(spark, f"{ws}/result")

@@ -26,9 +26,11 @@ or ``not_array``) and ``n_elements``.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -147,6 +149,11 @@ def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame
 
 
+# The decoder is shipped to the Python workers with its code, so executors
+# need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def decode_requests(requests: DataFrame) -> DataFrame:
     """Decode folded requests (:func:`distinct_requests`) into element rows."""
     return requests.select("request_id", "endpoint", "received_at", "copies", "body").mapInPandas(

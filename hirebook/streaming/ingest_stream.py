@@ -36,8 +36,16 @@ def checkpoint_query_id(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(text)["id"]
 
 
-def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
+                   file_glob: str | None = None) -> DataFrame:
+    """Request rows as a stream of Parquet files arriving in ``source``.
+
+    ``file_glob`` limits the files taken from the folder (for example one
+    table's file in a folder of tables).
+    """
     reader = spark.readStream.schema(API_REQUESTS)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -52,6 +60,7 @@ def run_validated_ingest(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ):
     """Start (and, with ``available_now``, finish) the ingest stream."""
 
@@ -59,7 +68,7 @@ def run_validated_ingest(
         qid = checkpoint_query_id(batch.sparkSession, checkpoint)
         apply_requests(batch.sparkSession, warehouse, batch, departments, jobs, token=f"{qid}-{batch_id}")
 
-    writer = request_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(each_batch).option(
+    writer = request_stream(spark, source, max_files_per_trigger, file_glob).writeStream.foreachBatch(each_batch).option(
         "checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
@@ -80,6 +89,7 @@ def run_reject_counts(
     checkpoint: str,
     counts_dir: str,
     max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ):
     """Count rejected requests per endpoint and reported rule, as they arrive.
 
@@ -95,7 +105,7 @@ def run_reject_counts(
         counts.write.mode("overwrite").parquet(f"{counts_dir}/commit={qid}-{batch_id}")
 
     query = (
-        request_stream(spark, source, max_files_per_trigger)
+        request_stream(spark, source, max_files_per_trigger, file_glob)
         .writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -19,8 +19,12 @@ from hirebook.schemas import HIRED_EMPLOYEES
 from hirebook.sources.warehouse import FileSystem, latest_version
 
 
-def hire_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def hire_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
+                file_glob: str | None = None) -> DataFrame:
+    """Hire rows as a stream of Parquet files arriving in ``source``."""
     reader = spark.readStream.schema(HIRED_EMPLOYEES.schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -49,8 +53,9 @@ def latest_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_hires_by_quarter(spark: SparkSession, source: str, departments: DataFrame, jobs: DataFrame,
-                         checkpoint: str, out_dir: str, year: int = 2021, max_files_per_trigger: int | None = None):
-    hires = hire_stream(spark, source, max_files_per_trigger).where(in_year(F.col("hire_date"), year))
+                         checkpoint: str, out_dir: str, year: int = 2021, max_files_per_trigger: int | None = None,
+                         file_glob: str | None = None):
+    hires = hire_stream(spark, source, max_files_per_trigger, file_glob).where(in_year(F.col("hire_date"), year))
     agg = (
         hires.join(departments.select("department_id", "department_name"), "department_id")
         .join(jobs.select("job_id", "job_title"), "job_id")
@@ -61,8 +66,9 @@ def run_hires_by_quarter(spark: SparkSession, source: str, departments: DataFram
 
 
 def run_departments_above_mean(spark: SparkSession, source: str, departments: DataFrame, checkpoint: str,
-                               out_dir: str, year: int = 2021, max_files_per_trigger: int | None = None):
-    hires = hire_stream(spark, source, max_files_per_trigger).where(in_year(F.col("hire_date"), year))
+                               out_dir: str, year: int = 2021, max_files_per_trigger: int | None = None,
+                               file_glob: str | None = None):
+    hires = hire_stream(spark, source, max_files_per_trigger, file_glob).where(in_year(F.col("hire_date"), year))
     counts = (
         departments.select("department_id", "department_name")
         .join(hires.select("employee_id", "department_id"), "department_id")
