@@ -40,7 +40,7 @@ NULL_TOKENS = [
     "null",
 ]
 
-_QUOTED_SPAN = r'"(?:[^"]++|"")*+(?:"|$)'
+_QUOTED_SPAN = r'"(?:[^"]++|"")*+(?:"|\z)'
 
 
 def field_pattern(delimiter: str) -> str:
@@ -74,7 +74,7 @@ def unquote(field: Column) -> Column:
     field is literal.
     """
     inner = F.regexp_replace(F.regexp_extract(field, r'(?s)^"((?:[^"]++|"")*+)', 1), '""', '"')
-    rest = F.regexp_extract(field, r'(?s)^"(?:[^"]++|"")*+"?(.*)$', 1)
+    rest = F.regexp_extract(field, r'(?s)^"(?:[^"]++|"")*+"?(.*)\z', 1)
     return F.when(field.startswith('"'), F.concat(inner, rest)).otherwise(field)
 
 

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 HISTORY_DATE = (
     r"^(\d{4})-(\d{2})-(\d{2})"
     r"(?:[T ](\d{2}):(\d{2}):(\d{2})(\.\d+)?)?"
-    r"(Z|[+-]\d{2}:\d{2})?$"
+    r"(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 # Y-M-D with an optional 'T' time and an optional 'Z' after the time; month,
 # day, hour, minute and second have one or two digits.
-REQUEST_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:T(\d{1,2}):(\d{1,2}):(\d{1,2})Z?)?$"
+REQUEST_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:T(\d{1,2}):(\d{1,2}):(\d{1,2})Z?)?\z"
 
 
 def _group(text: Column, pattern: str, idx: int) -> Column:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional point (or a
 # leading point), and an optional exponent.
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # A JSON integer literal: optional minus and digits only.
-INTEGER_LITERAL = r"^-?\d+$"
+INTEGER_LITERAL = r"^-?\d+\z"
 
 
 def whole_long(text: Column) -> Column:

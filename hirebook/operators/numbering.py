@@ -10,8 +10,13 @@ table, whose size is bounded by the number of partitions and groups, is
 aggregated by a window.
 
 The order columns must be unique within a group.  Given that, the numbering
-is a function of the data alone, so a recomputed task after an executor loss
-produces the same numbers.
+is a function of the data alone.  The range-partitioned, sorted rows are
+checkpointed (a reliable checkpoint in the session's checkpoint folder)
+before they are counted: the counts and the rows then come from one
+materialised copy, so the partition a row lands in cannot differ between the
+two reads (range bounds come from a sample, which a re-planned branch could
+draw differently), and a lost executor re-reads the copy instead of
+recomputing it.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirebook.session import shuffle_partitions
+from hirebook.session import scratch_root, shuffle_partitions
 
 
 def number_rows(
@@ -49,6 +54,8 @@ def number_rows(
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
+    scratch_root(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("_pid", *groups).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
     )

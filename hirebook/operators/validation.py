@@ -43,8 +43,10 @@ REQUIRED_FIELDS = {
 LABEL_FIELDS = {"employees": "name", "departments": "department_name", "jobs": "job_title"}
 
 # A JSON string that reads as an integer: optional white space and sign,
-# digits, optionally a point with one or more zeros.
-INTEGER_STRING = r"^\s*[+-]?\d+(\.0+)?\s*$"
+# digits, optionally a point with one or more zeros.  White space is the
+# Unicode class used by the blank rule, U+001C to U+001F included.
+_WS = r"[\s\x{1c}-\x{1f}]"
+INTEGER_STRING = rf"(?U)^{_WS}*[+-]?[0-9]+(\.0+)?{_WS}*\z"
 
 DEFAULT_MIN_RECORDS = 1
 DEFAULT_MAX_RECORDS = 1000
@@ -70,7 +72,7 @@ def integer_type_ok(json_type: Column, value: Column) -> Column:
 
 def integer_value(json_type: Column, value: Column) -> Column:
     """The integer a typed-ok field holds (``true`` is 1, ``false`` 0)."""
-    trimmed = F.regexp_replace(value, r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(value, rf"(?U)^{_WS}+|{_WS}+\z", "")
     return F.when(json_type == "boolean", F.when(value == "true", F.lit(1).cast("bigint")).otherwise(F.lit(0).cast("bigint"))).otherwise(
         whole_long(trimmed)
     )
