@@ -105,10 +105,16 @@ class Warehouse:
 
     # -- reads ----------------------------------------------------------
     def read(self, name: str, exclude_commit: str | None = None) -> DataFrame:
-        """The table's current rows, optionally without one commit."""
-        if not self.exists(name):
-            raise LookupError(f"table {name!r} does not exist under {self.root}")
+        """The table's current rows, optionally without one commit.
+
+        A known table with no files yet reads as empty with its declared
+        schema; an unknown table that does not exist raises LookupError.
+        """
         spec = self.specs.get(name)
+        if not self.exists(name):
+            if spec is None:
+                raise LookupError(f"table {name!r} does not exist under {self.root}")
+            return self.spark.createDataFrame([], spec.schema)
         gen = self.generation(name)
         parts: list[DataFrame] = []
         if gen is not None:

@@ -131,6 +131,8 @@ def history_ts(text: str | None) -> dt.datetime | None:
     except ValueError:
         return None
     zone = m[8]
+    if zone and zone != "Z" and (int(zone[1:3]) > 18 or int(zone[4:6]) > 59):
+        return None
     if zone and zone != "Z":
         sign = 1 if zone[0] == "+" else -1
         value -= sign * dt.timedelta(hours=int(zone[1:3]), minutes=int(zone[4:6]))
