@@ -3,8 +3,9 @@
 Two rule sets exist.  History files accept ISO dates with an optional time,
 fraction and zone.  Insert requests accept exactly three forms, as the insert
 service always has: ``Y-M-D``, ``Y-M-DTh:m:s`` and ``Y-M-DTh:m:sZ``.
-Both are written with regular expressions and ``try_make_timestamp`` so that
-an impossible calendar date gives null instead of an error.
+Both check the text's shape with a regular expression and read it with one
+``try_to_timestamp`` call, so an impossible calendar date gives null instead
+of an error.
 """
 
 from __future__ import annotations
@@ -25,44 +26,26 @@ HISTORY_DATE = (
 REQUEST_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:T(\d{1,2}):(\d{1,2}):(\d{1,2})Z?)?\z"
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx)
-
-
-def _int_group(text: Column, pattern: str, idx: int, default: int | None = None) -> Column:
-    g = _group(text, pattern, idx)
-    value = F.when(g != "", g.try_cast("int"))
-    return value if default is None else F.coalesce(value, F.lit(default))
-
-
-def _safe_timestamp(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column, zone: Column) -> Column:
-    """``try_make_timestamp`` behind range guards (it still raises on year 0)."""
-    in_range = (
-        (y >= 1) & mo.between(1, 12) & d.between(1, 31) & h.between(0, 23) & mi.between(0, 59) & (s >= 0) & (s < 60)
-    )
-    return F.when(in_range, F.try_make_timestamp(y, mo, d, h, mi, s, zone))
+# Patterns for Spark's datetime parser once the shape has been checked.  A
+# fraction of up to nine digits is read, and the zone is always present
+# because a missing one is filled in as UTC before parsing.
+_HISTORY_FORMAT = "yyyy-MM-dd[['T'][ ]HH:mm:ss[.SSSSSSSSS]]XXX"
+_REQUEST_FORMAT = "yyyy-M-d['T'H:m:s]XXX"
 
 
 def history_timestamp(text: Column) -> Column:
     """Parse a history file's hire date; null when it is not an accepted form.
 
-    Without a zone the wall-clock time is UTC; an offset converts to UTC.
+    The regular expression checks the exact shape; one ``try_to_timestamp``
+    with a constant pattern then reads the value, so an impossible calendar
+    date or an offset beyond +-18:00 gives null.  Without a zone the
+    wall-clock time is UTC; an offset converts to UTC.  Year 0000 does not
+    exist and gives null.
     """
-    p = HISTORY_DATE
-    matched = text.rlike(p)
-    y = _int_group(text, p, 1)
-    mo = _int_group(text, p, 2)
-    d = _int_group(text, p, 3)
-    h = _int_group(text, p, 4, 0)
-    mi = _int_group(text, p, 5, 0)
-    sec_text = F.concat(F.coalesce(F.nullif(_group(text, p, 6), F.lit("")), F.lit("0")), F.substring(_group(text, p, 7), 1, 7))
-    s = sec_text.try_cast("decimal(8,6)")
-    zone_text = _group(text, p, 8)
-    offset_ok = (zone_text.isin("", "Z")) | (
-        (F.substring(zone_text, 2, 2).cast("int") <= 18) & (F.substring(zone_text, 5, 2).cast("int") < 60)
-    )
-    zone = F.when(zone_text.isin("", "Z"), F.lit("UTC")).otherwise(zone_text)
-    return F.when(matched & offset_ok, _safe_timestamp(y, mo, d, h, mi, s, zone))
+    shaped = text.rlike(HISTORY_DATE) & ~text.startswith("0000")
+    trimmed = F.regexp_replace(text, r"(\.\d{9})\d+", "$1")
+    zoned = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})\z"), trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
+    return F.when(shaped, F.try_to_timestamp(zoned, F.lit(_HISTORY_FORMAT)))
 
 
 def request_timestamp(text: Column) -> Column:
@@ -71,15 +54,9 @@ def request_timestamp(text: Column) -> Column:
     The wall-clock time is read as UTC; a trailing 'Z' shifts nothing and a
     bare date is midnight.
     """
-    p = REQUEST_DATE
-    matched = text.rlike(p)
-    y = _int_group(text, p, 1)
-    mo = _int_group(text, p, 2)
-    d = _int_group(text, p, 3)
-    h = _int_group(text, p, 4, 0)
-    mi = _int_group(text, p, 5, 0)
-    s = _int_group(text, p, 6, 0).cast("decimal(8,6)")
-    return F.when(matched, _safe_timestamp(y, mo, d, h, mi, s, F.lit("UTC")))
+    shaped = text.rlike(REQUEST_DATE) & ~text.startswith("0000")
+    zoned = F.concat(F.regexp_replace(text, r"Z\z", ""), F.lit("Z"))
+    return F.when(shaped, F.try_to_timestamp(zoned, F.lit(_REQUEST_FORMAT)))
 
 
 def year_start(year: int) -> Column:

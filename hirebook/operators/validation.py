@@ -105,48 +105,52 @@ class Validation:
     @property
     def failures(self) -> DataFrame:
         """One row per failure of a folded request (not yet per copy)."""
-        return self.checked.select(
-            "request_id", "endpoint", "received_at", "copies", F.explode("failures").alias("f")
-        ).select("request_id", "endpoint", "received_at", "copies", "f", "f.*")
+        exploded = self.checked.select(
+            "request_id", "endpoint", "received_at", "copies", F.explode_outer("failures").alias("f")
+        )
+        return exploded.where(F.col("f").isNotNull()).select(
+            "request_id", "endpoint", "received_at", "copies", "f", "f.*")
+
+    @property
+    def per_request(self) -> DataFrame:
+        """One row per folded request: body kind, element count and the
+        reported failure (``first``, null when accepted), in one aggregate."""
+        return self.checked.groupBy("request_id", "endpoint", "received_at", "copies").agg(
+            F.first("body_kind").alias("body_kind"),
+            F.max("n_elements").alias("n_elements"),
+            F.min(F.array_min("failures")).alias("first"),
+        )
 
     @property
     def first_failures(self) -> DataFrame:
         """The reported failure of each rejected request (folded)."""
-        return (
-            self.failures.groupBy("request_id", "endpoint", "received_at", "copies")
-            .agg(F.min("f").alias("first"))
-            .select("request_id", "endpoint", "received_at", "copies", "first.*")
-        )
+        return self.per_request.where(F.col("first").isNotNull()).select(
+            "request_id", "endpoint", "received_at", "copies", "first.*")
 
     @property
     def requests(self) -> DataFrame:
         """One row per folded request with its element count."""
-        return self.checked.where(F.col("pos").isNull() | (F.col("pos") == 0)).select(
-            "request_id", "endpoint", "received_at", "copies", "body_kind", "n_elements"
-        )
+        return self.per_request.select("request_id", "endpoint", "received_at", "copies", "body_kind", "n_elements")
 
     @property
     def verdicts(self) -> DataFrame:
         """Every folded request with ``status``, ``rows`` and reported ``rule``."""
-        first = self.first_failures.select("request_id", F.col("rule").alias("_rule"), F.col("pos").alias("_pos"),
-                                           F.col("field").alias("_field"))
-        v = self.requests.join(first, "request_id", "left")
-        ok = F.col("_rule").isNull()
-        return v.select(
+        ok = F.col("first").isNull()
+        return self.per_request.select(
             "request_id",
             "endpoint",
             "received_at",
             "copies",
             F.when(ok, "ok").otherwise("rejected").alias("status"),
             F.when(ok, F.coalesce(F.col("n_elements"), F.lit(0))).otherwise(F.lit(0)).cast("int").alias("rows"),
-            F.col("_rule").alias("rule"),
+            F.col("first.rule").alias("rule"),
         )
 
     @property
     def accepted_records(self) -> DataFrame:
         """Element rows of accepted requests (folded), with typed values."""
-        rejected = self.failures.select("request_id").distinct()
-        return self.checked.where(F.col("pos").isNotNull()).join(rejected, "request_id", "left_anti")
+        accepted = self.per_request.where(F.col("first").isNull()).select("request_id")
+        return self.checked.where(F.col("pos").isNotNull()).join(accepted, "request_id", "left_semi")
 
 
 def validate(
@@ -169,11 +173,14 @@ def validate(
             f"{field}__value", value
         )
 
-    def type_ok(field: str, kind: str) -> Column:
+    kinds = {f: k for fields in REQUIRED_FIELDS.values() for f, k in fields}
+    for field in _ALL_FIELDS:
         jtype, value = F.col(f"{field}__type"), F.col(f"{field}__value")
-        if kind == "text":
-            return F.coalesce(jtype == "string", F.lit(False))
-        return F.coalesce(integer_type_ok(jtype, value), F.lit(False))
+        ok = (jtype == "string") if kinds[field] == "text" else integer_type_ok(jtype, value)
+        df = df.withColumn(f"{field}__ok", F.coalesce(ok, F.lit(False)))
+
+    def type_ok(field: str, kind: str) -> Column:
+        return F.col(f"{field}__ok")
 
     def problem(field: str, kind: str) -> Column:
         return (
