@@ -159,8 +159,11 @@ def csv_dropped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_history(spark: SparkSession, data_dir: str, table: str, loader) -> DataFrame:
-    rows = loader(_scan(spark, data_dir))
+    """Parse once into a positioned copy, append it, and return it."""
     wh = _warehouse(spark, data_dir, f"history-{table}")
+    positioned = f"{wh.root}/_history_rows/{table}"
+    loader(_scan(spark, data_dir)).write.mode("overwrite").parquet(positioned)
+    rows = spark.read.parquet(positioned)
     wh.append(table, rows.drop("file_name", "line_no"))
     return rows
 

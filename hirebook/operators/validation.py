@@ -12,7 +12,8 @@ Rules, in the order the insert service applies them:
 One failing record rejects its whole request.  Each failure is a struct
 ``(stage, pos, field_ord, rule_ord, field, rule, problem, detail)`` whose
 natural ordering is the order in which the service reports failures, so the
-reported failure of a request is the minimum of its failures.
+reported failure of a request is the minimum of its failures.  Each row
+carries an array with one slot per rule, null where the rule passed.
 
 The id checks are joins against the distinct non-null ids of each dimension
 (a left join with a found flag), never a lookup per record.  The dimension
@@ -243,7 +244,10 @@ def validate(
         F.when(here & type_ok("job_id", "integer") & F.col("_job_found").isNull(),
                _failure(4, pos, 2, 0, "job_id", "job")),
     ]
-    df = df.withColumn("failures", F.filter(F.array(*rules), lambda x: x.isNotNull()))
+    # Rules that do not apply leave nulls in the array; ``array_min`` and the
+    # null filter after exploding skip them.  (A higher-order ``filter`` here
+    # would take the whole projection out of whole-stage code generation.)
+    df = df.withColumn("failures", F.array(*rules))
     return Validation(df)
 
 

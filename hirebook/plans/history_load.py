@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirebook.functions.csv import csv_quote
@@ -19,7 +19,7 @@ from hirebook.functions.dates import history_timestamp
 from hirebook.functions.numbers import whole_long
 from hirebook.operators.numbering import number_rows
 from hirebook.schemas import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
-from hirebook.sources.history import ScannedLines, detect_delimiters, header_field, scan_lines
+from hirebook.sources.history import ScannedLines, detect_delimiters, header_field, max_width, scan_lines
 
 ID_COLUMNS = ["employee_id", "department_id", "job_id"]
 FOREIGN_KEYS = ["department_id", "job_id"]
@@ -34,6 +34,7 @@ class HistoryScan:
     manifest: DataFrame
     delimiters: DataFrame
     scanned: ScannedLines
+    widest: int
 
     @property
     def kept(self) -> DataFrame:
@@ -46,7 +47,8 @@ class HistoryScan:
 
 def scan_history(manifest: DataFrame, lines: DataFrame) -> HistoryScan:
     delimiters = detect_delimiters(manifest, lines)
-    return HistoryScan(manifest, delimiters, scan_lines(delimiters, lines))
+    widest = max_width(manifest)
+    return HistoryScan(manifest, delimiters, scan_lines(delimiters, lines, widest), widest)
 
 
 def load_employees(scan: HistoryScan) -> DataFrame:
@@ -83,16 +85,22 @@ def load_jobs(scan: HistoryScan) -> DataFrame:
     )
 
 
-def _coerced_fields(kept: DataFrame) -> DataFrame:
-    """Kept lines with the employee files' foreign keys coerced to integer text."""
+def _coerced_fields(kept: DataFrame, widest: int) -> DataFrame:
+    """Kept lines with the employee files' foreign keys coerced to integer text.
+
+    Built from ``widest`` plain array slots cut to each file's width rather
+    than a higher-order ``transform``, so the projection stays in generated
+    code.
+    """
     is_emp = F.col("destination") == HIRED_EMPLOYEES.name
 
-    def coerce(header, value):
+    def slot(i: int) -> Column:
+        value, header = F.get(F.col("fields"), F.lit(i)), F.get(F.col("headers"), F.lit(i))
         return F.when(is_emp & header.isin(FOREIGN_KEYS), whole_long(value).cast("string")).otherwise(value)
 
-    return kept.withColumn(
-        "staged", F.transform(F.col("fields"), lambda v, i: coerce(F.get(F.col("headers"), i), v))
-    )
+    slots = F.array(*[slot(i) for i in range(max(widest, 1))])
+    staged = F.slice(slots, 1, F.greatest(F.size("fields"), F.lit(1)))
+    return kept.withColumn("staged", F.when(F.size("fields") > 0, staged).otherwise(F.col("fields")))
 
 
 def null_profile(scan: HistoryScan) -> DataFrame:
@@ -101,7 +109,7 @@ def null_profile(scan: HistoryScan) -> DataFrame:
     One aggregate over (file, column position); files with no kept lines
     still get a zero per header through a join to the manifest headers.
     """
-    cells = _coerced_fields(scan.kept).select(
+    cells = _coerced_fields(scan.kept, scan.widest).select(
         "file_name", F.posexplode("staged").alias("idx", "value")
     )
     counts = cells.groupBy("file_name", "idx").agg(F.count_if(F.col("value").isNull()).alias("null_count"))
@@ -137,10 +145,11 @@ def unparsed_dates(scan: HistoryScan) -> DataFrame:
 def staged_text(scan: HistoryScan, broadcast_offsets: bool = True) -> DataFrame:
     """The staged CSV lines of each detected file: a header row (row 0), then
     the kept lines in line order, numbered from 1."""
-    body = _coerced_fields(scan.kept).select(
+    quoted = F.array(*[csv_quote(F.get(F.col("staged"), F.lit(i))) for i in range(max(scan.widest, 1))])
+    body = _coerced_fields(scan.kept, scan.widest).select(
         "file_name",
         "line_no",
-        F.array_join(F.transform("staged", csv_quote), ",").alias("text"),
+        F.array_join(F.slice(quoted, 1, F.greatest(F.size("staged"), F.lit(1))), ",").alias("text"),
     )
     numbered = number_rows(body, ["line_no"], groups=["file_name"], out="row_no",
                            broadcast_offsets=broadcast_offsets).select("file_name", "row_no", "text")

@@ -5,9 +5,9 @@ destination, headers`` and names each file's columns by position.  Files
 declare no delimiter, so the first non-blank line of each file decides it.
 
 All work is a plan over the lines: the first line of each file is found with
-a partial aggregate (``min_by``), so one file holding most lines still costs
-no more than a map-side combine, and the per-file result, one row per file,
-joins back to the lines.
+a partial aggregate, so one file holding most lines still costs no more than
+a map-side combine, and the per-file result, one row per file, joins back to
+the lines.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirebook.functions.csv import CANDIDATE_DELIMITERS, clean_field, field_count, split_by
+from hirebook.session import spread
 
 
 def detect_delimiters(manifest: DataFrame, lines: DataFrame) -> DataFrame:
@@ -27,11 +28,14 @@ def detect_delimiters(manifest: DataFrame, lines: DataFrame) -> DataFrame:
 
     Columns: ``file_name, destination, headers, width, delimiter``.
     """
-    first = (
-        lines.where(F.col("text") != "")
-        .groupBy("file_name")
-        .agg(F.min_by("text", "line_no").alias("first_line"))
-    )
+    # The lowest non-blank line number per file is a hash aggregate on a
+    # long with a map-side combine; the text is then fetched by a join whose
+    # build side holds one row per file.  (``min_by`` over a string would
+    # run as a sort aggregate over every line.)
+    non_blank = lines.where(F.col("text") != "")
+    first_no = non_blank.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    first = non_blank.join(first_no, ["file_name", "line_no"]).groupBy("file_name").agg(
+        F.first("text").alias("first_line"))
     width = F.size("headers")
     choice: Column | None = None
     for d in CANDIDATE_DELIMITERS:
@@ -71,21 +75,35 @@ class ScannedLines:
         )
 
 
-def scan_lines(delimiters: DataFrame, lines: DataFrame) -> ScannedLines:
+def max_width(manifest: DataFrame) -> int:
+    """The largest number of headers of any manifest file (one scalar)."""
+    row = manifest.agg(F.max(F.size("headers")).alias("w")).first()
+    return int(row["w"] or 0)
+
+
+def scan_lines(delimiters: DataFrame, lines: DataFrame, widest: int | None = None) -> ScannedLines:
     """Split every non-blank line of each detected file into fields.
 
     ``delimiters`` is the output of :func:`detect_delimiters`.  Each line is
     split once; ``fields`` holds exactly ``width`` cleaned values (quotes
     removed, null tokens and empty text as null, missing trailing fields
-    null).
+    null).  ``widest`` is the largest header count (read from the manifest
+    when not given): the fields are built as that many plain array slots cut
+    to each file's width, which keeps the projection in generated code where
+    a higher-order ``transform`` would not be.
     """
+    if widest is None:
+        widest = max_width(delimiters)
     detected = delimiters.where(F.col("delimiter").isNotNull())
-    raw = split_by(F.col("text"), F.col("delimiter"))
-    split = lines.where(F.col("text") != "").join(detected, "file_name").withColumn("raw", raw)
-    fields = F.transform(
-        F.sequence(F.lit(0), F.col("width") - 1),
-        lambda i: clean_field(F.get(F.col("raw"), i)),
-    )
+    split = spread(lines).where(F.col("text") != "").join(detected, "file_name")
+    # Each expensive value is produced once, as the output of a one-element
+    # generator: filters above it then refer to a plain column instead of
+    # inlining (and re-running) the splitting expression.
+    split = split.select("*", F.explode_outer(F.array(split_by(F.col("text"), F.col("delimiter")))).alias("raw"))
+    slots = F.array(*[clean_field(F.get(F.col("raw"), F.lit(i))) for i in range(max(widest, 1))])
+    fields = F.when(F.col("width") > 0, F.slice(slots, 1, F.col("width"))).otherwise(
+        F.array().cast("array<string>"))
+    split = split.select("*", F.explode_outer(F.array(fields)).alias("fields"))
     return ScannedLines(
         split.select(
             "file_name",
@@ -95,7 +113,7 @@ def scan_lines(delimiters: DataFrame, lines: DataFrame) -> ScannedLines:
             "line_no",
             "text",
             F.size("raw").alias("field_count"),
-            F.when(F.col("width") > 0, fields).otherwise(F.array().cast("array<string>")).alias("fields"),
+            "fields",
         )
     )
 

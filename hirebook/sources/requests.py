@@ -35,6 +35,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hirebook.session import spread
+
 DECODED_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -156,7 +158,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def decode_requests(requests: DataFrame) -> DataFrame:
     """Decode folded requests (:func:`distinct_requests`) into element rows."""
-    return requests.select("request_id", "endpoint", "received_at", "copies", "body").mapInPandas(
+    return spread(requests.select("request_id", "endpoint", "received_at", "copies", "body")).mapInPandas(
         _decode, DECODED_SCHEMA
     )
 
