@@ -79,9 +79,22 @@ def integer_value(json_type: Column, value: Column) -> Column:
     )
 
 
+def _rank(stage: int, pos: Column, field_ord: int, rule_ord: int) -> Column:
+    """A failure's place in the report order as one 64-bit number.
+
+    Bits 56 and up hold the stage, bits 16 to 47 the position plus one (0 for
+    a request-level failure), bits 8 to 15 the field order plus one and bits
+    0 to 7 the rule order, so the smallest rank is the reported failure and
+    a plain ``min`` finds it in a hash aggregate.
+    """
+    p = F.coalesce(pos.cast("long") + 1, F.lit(0).cast("long"))
+    return (F.lit(stage << 56).cast("long") + F.shiftleft(p, 16) + F.lit(((field_ord + 1) << 8) + rule_ord).cast("long"))
+
+
 def _failure(stage: int, pos: Column, field_ord: int, rule_ord: int, field: str | None, rule: str,
              problem: Column | None = None, detail: Column | None = None) -> Column:
     return F.struct(
+        _rank(stage, pos, field_ord, rule_ord).alias("rank"),
         F.lit(stage).alias("stage"),
         pos.cast("int").alias("pos"),
         F.lit(field_ord).alias("field_ord"),
@@ -116,11 +129,11 @@ class Validation:
     def per_request(self) -> DataFrame:
         """One row per folded request: body kind, element count and the
         reported failure (``first``, null when accepted), in one aggregate."""
-        return self.checked.groupBy("request_id", "endpoint", "received_at", "copies").agg(
-            F.first("body_kind").alias("body_kind"),
+        folded = self.checked.groupBy("request_id", "endpoint", "received_at", "copies", "body_kind").agg(
             F.max("n_elements").alias("n_elements"),
-            F.min(F.array_min("failures")).alias("first"),
+            F.min(F.array_min("ranks")).alias("first_rank"),
         )
+        return folded.withColumn("first", decode_rank(F.col("first_rank"), F.col("endpoint"))).drop("first_rank")
 
     @property
     def first_failures(self) -> DataFrame:
@@ -247,10 +260,33 @@ def validate(
     # Rules that do not apply leave nulls in the array; ``array_min`` and the
     # null filter after exploding skip them.  (A higher-order ``filter`` here
     # would take the whole projection out of whole-stage code generation.)
-    df = df.withColumn("failures", F.array(*rules))
+    df = df.withColumn("failures", F.array(*rules)).withColumn(
+        "ranks", F.array(*[F.when(r.isNotNull(), r.getField("rank")) for r in rules]))
     return Validation(df)
 
 
+def decode_rank(rank: Column, endpoint: Column) -> Column:
+    """The reported failure ``(stage, pos, field, rule)`` a rank stands for."""
+    stage = F.shiftright(rank, 56)
+    pos = (F.shiftright(rank, 16).bitwiseAND(F.lit(0xFFFFFFFF)) - 1).cast("int")
+    field_ord = (F.shiftright(rank, 8).bitwiseAND(F.lit(0xFF)) - 1).cast("int")
+    rule_ord = rank.bitwiseAND(F.lit(0xFF))
+    names = F.coalesce(*[F.when(endpoint == ep, F.array(*[F.lit(f) for f, _ in fields]))
+                         for ep, fields in REQUIRED_FIELDS.items()])
+    stage4 = F.array(F.lit("hire_date"), F.lit("department_id"), F.lit("job_id"))
+    field = (F.when(stage == 2, F.when(field_ord >= 0, F.get(names, field_ord)))
+             .when(stage == 4, F.get(stage4, field_ord)))
+    rule = (F.when(stage == 1, "payload").when(stage == 3, "batch_size")
+            .when(stage == 2, F.when(rule_ord == 0, "type").otherwise("blank"))
+            .when(stage == 4, F.get(F.array(F.lit("date"), F.lit("department"), F.lit("job")), field_ord)))
+    return F.when(rank.isNotNull(), F.struct(
+        stage.cast("int").alias("stage"),
+        F.when(pos >= 0, pos).alias("pos"),
+        field.alias("field"),
+        rule.alias("rule"),
+    ))
+
+
 def validate_requests(decoded: DataFrame, departments: DataFrame, jobs: DataFrame, **bounds) -> Validation:
     return validate(decoded, departments, jobs, **bounds)
 

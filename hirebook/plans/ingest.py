@@ -87,6 +87,7 @@ def apply_requests(
     endpoints: list[str] | None = None,
     token: str | None = None,
     log_table: str = "insert_log",
+    rejects_table: str = "rejects",
 ) -> InsertRun:
     """Validate request rows, then append accepted records to the warehouse.
 
@@ -95,7 +96,8 @@ def apply_requests(
     so that validation, receipts and inserts read one materialised copy.
     ``token`` names the commits (a stream passes one per micro-batch, making
     a replay overwrite its own commits); the next ids then ignore that
-    token's earlier commit.
+    token's earlier commit.  Every failure is written to the warehouse's
+    ``rejects`` area under the same token.
     """
     if endpoints is not None:
         requests = requests.where(F.col("endpoint").isin(endpoints))
@@ -114,7 +116,9 @@ def apply_requests(
     written = spark.read.parquet(log_path)
     for t in targets:
         warehouse.append(t, table_rows(written, t), token)
-    return InsertRun(written, receipts(v), rule_failures(v), first_failures(v))
+    rejects_path = f"{warehouse.root}/{rejects_table}/commit={token}"
+    rule_failures(v).write.mode("overwrite").parquet(rejects_path)
+    return InsertRun(written, receipts(v), spark.read.parquet(rejects_path), first_failures(v))
 
 
 def generated_employees(spark: SparkSession, first_id: int, n: int = 1000) -> DataFrame:
