@@ -287,10 +287,6 @@ def decode_rank(rank: Column, endpoint: Column) -> Column:
     ))
 
 
-def validate_requests(decoded: DataFrame, departments: DataFrame, jobs: DataFrame, **bounds) -> Validation:
-    return validate(decoded, departments, jobs, **bounds)
-
-
 def record_type_errors(v: Validation) -> DataFrame:
     """Missing, null or wrongly typed required fields, per copy."""
     f = v.failures.where(F.col("rule") == "type")

@@ -19,6 +19,7 @@ from hirebook.functions.dates import history_timestamp
 from hirebook.functions.numbers import whole_long
 from hirebook.operators.numbering import number_rows
 from hirebook.schemas import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
+from hirebook.session import scratch_root
 from hirebook.sources.history import ScannedLines, detect_delimiters, header_field, max_width, scan_lines
 
 ID_COLUMNS = ["employee_id", "department_id", "job_id"]
@@ -46,7 +47,14 @@ class HistoryScan:
 
 
 def scan_history(manifest: DataFrame, lines: DataFrame) -> HistoryScan:
-    delimiters = detect_delimiters(manifest, lines)
+    """Detect every file's delimiter once and prepare the line scan.
+
+    The per-file result (one row per manifest file) is checkpointed, so the
+    jobs that read it several times (the scan, the null profile's headers,
+    the staged header rows, the status) do not detect again.
+    """
+    scratch_root(manifest.sparkSession)
+    delimiters = detect_delimiters(manifest, lines).checkpoint(eager=True)
     widest = max_width(manifest)
     return HistoryScan(manifest, delimiters, scan_lines(delimiters, lines, widest), widest)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import departments_df, employee, hires_df, jobs_df, requests_df
 from hirebook.plans import ingest, reports

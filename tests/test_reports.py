@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import departments_df, jobs_df
 from hirebook.plans import history_load as hl
