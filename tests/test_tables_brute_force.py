@@ -200,3 +200,20 @@ def test_stream_ingest_matches_batch_rules(spark, data_dir):
         assert ids == list(range(nxt[table], nxt[table] + len(ids)))
     strip = lambda x: (x[0], x[1], x[2], x[4], x[5], x[6], x[7])
     assert Counter(strip(tuple(r)) for r in got) == Counter(strip(x) for x in expected)
+
+
+def test_approx_distinct_is_within_five_percent(spark, data_dir):
+    exact = defaultdict(set)
+    for r in _rows(data_dir, "hired_employees"):
+        if r["department_id"] is not None:
+            exact[r["department_id"]]
+            if r["employee_id"] is not None:
+                exact[r["department_id"]].add(r["employee_id"])
+    got = {r.department_id: r.distinct_employees
+           for r in jobs.approx_distinct_employees_per_department(spark, data_dir).collect()}
+    assert set(got) == set(exact)
+    for dept, ids in exact.items():
+        if not ids:
+            assert got[dept] == 0
+        else:
+            assert abs(got[dept] - len(ids)) <= 0.05 * len(ids), dept
