@@ -193,9 +193,20 @@ def history_unparsed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = hl.staged_text(_scan(spark, data_dir))
-    hl.write_staged(staged, f"{new_workspace(spark, 'staged')}/files")
-    return staged
+    scan = _scan(spark, data_dir)
+    hl.write_staged(scan, f"{new_workspace(spark, 'staged')}/files")
+    return hl.staged_text(scan)
+
+
+def load_staged_history_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the employee history files as headed CSV, then load the staged
+    files back into typed hire rows (the route an external loader takes)."""
+    scan = _scan(spark, data_dir)
+    out = f"{new_workspace(spark, 'staged')}/files"
+    emp = [r.file_name for r in scan.delimiters.where(
+        (F.col("destination") == HIRED_EMPLOYEES.name) & F.col("delimiter").isNotNull()).select("file_name").collect()]
+    hl.write_staged(scan, out)
+    return hl.load_staged(spark, out, HIRED_EMPLOYEES.name, HIRED_EMPLOYEES.columns, emp)
 
 
 def historical_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -167,23 +167,81 @@ def staged_text(scan: HistoryScan, broadcast_offsets: bool = True) -> DataFrame:
     return header.unionByName(numbered)
 
 
-def write_staged(staged: DataFrame, out_dir: str) -> None:
-    """Write each file's staged lines as one text output named after the file.
-
-    Lines are range-partitioned on (file, row) and sorted, so each file's
-    part files, read in name order, hold its lines in order, and a large file
-    is spread over many tasks.  Only the files written are replaced.
+# CSV options for staged files, written and read: a header in every part
+# file, quotes doubled inside quoted values, and no trimming of values.
+STAGED_CSV_OPTIONS = {
+    "header": "true",
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "",
+}
+
+
+def write_staged(scan: HistoryScan, out_dir: str) -> list[list[str]]:
+    """Write each detected file as headed comma CSV under ``out_dir/file_name=<file>``.
+
+    Rows are range-partitioned on (file, line) and sorted, so a large file
+    is spread over many tasks and its part files, read in name order, hold
+    its lines in order; every part file starts with the header.  One write
+    runs per distinct header list (one per destination in practice), since a
+    CSV output has one set of columns.  Only the files written are replaced.
+    Returns the header lists written.
     """
-    n = staged.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    (
-        staged.repartitionByRange(int(n), "file_name", "row_no")
-        .sortWithinPartitions("file_name", "row_no")
-        .select("file_name", "text")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name")
-        .text(out_dir)
-    )
+    rows = _coerced_fields(scan.kept, scan.widest)
+    header_lists = [list(r.headers) for r in
+                    scan.delimiters.where(F.col("delimiter").isNotNull()).select("headers").distinct().collect()]
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for headers in header_lists:
+        part = rows.where(F.col("headers") == F.array(*[F.lit(h) for h in headers]))
+        cols = [F.get(F.col("staged"), F.lit(i)).alias(h) for i, h in enumerate(headers)]
+        (
+            part.repartitionByRange(n, "file_name", "line_no")
+            .sortWithinPartitions("file_name", "line_no")
+            .select("file_name", *cols)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .options(**STAGED_CSV_OPTIONS)
+            .partitionBy("file_name")
+            .csv(out_dir)
+        )
+    return header_lists
+
+
+def read_staged(spark, out_dir: str, headers: list[str], file_names: list[str] | None = None) -> DataFrame:
+    """Read staged files that share ``headers`` as string columns plus ``file_name``."""
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField(h, T.StringType()) for h in headers])
+    df = spark.read.schema(schema).options(**STAGED_CSV_OPTIONS).csv(out_dir)
+    return df.where(F.col("file_name").isin(file_names)) if file_names is not None else df
+
+
+def load_staged(spark, out_dir: str, destination: str, headers: list[str],
+                file_names: list[str] | None = None) -> DataFrame:
+    """Type staged rows for one destination table.
+
+    Every id column goes through the whole-integer coercion, so ids staged as
+    ``12`` or ``12.0`` load alike, and hire dates through the history date
+    rule; text stays as staged.
+    """
+    from hirebook.schemas import TABLES
+
+    spec = TABLES[destination]
+    raw = read_staged(spark, out_dir, headers, file_names)
+    typed = []
+    for f in spec.schema.fields:
+        if f.name not in headers:
+            continue
+        c = F.col(f.name)
+        if f.name.endswith("_id"):
+            c = whole_long(c)
+        elif f.name == "hire_date":
+            c = history_timestamp(c)
+        typed.append(c.alias(f.name))
+    return raw.select("file_name", *typed)
 
 
 def load_status(scan: HistoryScan) -> DataFrame:
@@ -216,7 +274,7 @@ def historical_load(manifest: DataFrame, lines: DataFrame, stage_dir: str | None
     many = manifest.count() > BROADCAST_FILE_LIMIT
     staged = staged_text(scan, broadcast_offsets=not many)
     if stage_dir is not None:
-        write_staged(staged, stage_dir)
+        write_staged(scan, stage_dir)
     return HistoricalLoad(load_status(scan), scan.dropped, null_profile(scan), staged)
 
 

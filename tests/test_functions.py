@@ -78,3 +78,11 @@ def test_field_split_examples(spark):
     assert len(bf.split_raw('5,a"b,c"d,z', ",")) == 4
     assert len(bf.split_raw('6,O"Neil,x', ",")) == 3
     assert bf.clean("NA") is None and bf.clean("na") == "na"
+
+
+def test_iso_text(spark):
+    from hirebook.functions.dates import iso_text
+
+    got = _eval(spark, [dt.datetime(2021, 7, 4, 0, 0, 0), dt.datetime(2026, 6, 1, 9, 7, 5), None], iso_text,
+                "timestamp")
+    assert got == ["2021-07-04T00:00:00", "2026-06-01T09:07:05", None]

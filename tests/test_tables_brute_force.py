@@ -217,3 +217,9 @@ def test_approx_distinct_is_within_five_percent(spark, data_dir):
             assert got[dept] == 0
         else:
             assert abs(got[dept] - len(ids)) <= 0.05 * len(ids), dept
+
+
+def test_staged_files_load_back_exactly(spark, data_dir):
+    direct = Counter(tuple(r)[2:] for r in jobs.load_history_employees(spark, data_dir).collect())
+    staged = Counter(tuple(r)[1:] for r in jobs.load_staged_history_employees(spark, data_dir).collect())
+    assert staged == direct
