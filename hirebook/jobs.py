@@ -20,7 +20,7 @@ from hirebook.schemas import DEPARTMENTS, HIRED_EMPLOYEES, JOBS, TABLES, read_ta
 from hirebook.session import new_workspace, use_utc
 from hirebook.sources import requests as rq
 from hirebook.sources import snapshots
-from hirebook.sources.warehouse import Warehouse
+from hirebook.sources.warehouse import Warehouse, write_once
 from hirebook.streaming import ingest_stream, report_stream
 
 DEFAULT_YEAR = 2021
@@ -162,7 +162,7 @@ def _load_history(spark: SparkSession, data_dir: str, table: str, loader) -> Dat
     """Parse once into a positioned copy, append it, and return it."""
     wh = _warehouse(spark, data_dir, f"history-{table}")
     positioned = f"{wh.root}/_history_rows/{table}"
-    loader(_scan(spark, data_dir)).write.mode("overwrite").parquet(positioned)
+    write_once(loader(_scan(spark, data_dir)), positioned)
     rows = spark.read.parquet(positioned)
     wh.append(table, rows.drop("file_name", "line_no"))
     return rows

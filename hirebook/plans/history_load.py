@@ -180,20 +180,28 @@ STAGED_CSV_OPTIONS = {
 }
 
 
-def write_staged(scan: HistoryScan, out_dir: str) -> list[list[str]]:
-    """Write each detected file as headed comma CSV under ``out_dir/file_name=<file>``.
-
-    Rows are range-partitioned on (file, line) and sorted, so a large file
-    is spread over many tasks and its part files, read in name order, hold
-    its lines in order; every part file starts with the header.  One write
-    runs per distinct header list (one per destination in practice), since a
-    CSV output has one set of columns.  Only the files written are replaced.
-    Returns the header lists written.
+def write_staged(scan: HistoryScan, out_dir: str) -> str:
+    """Write each detected file as headed comma CSV; returns the folder written.
+
+    A run writes a complete set of staged files, one output per file under
+    ``file_name=<file>``, into a staging folder and publishes it as the next
+    ``version=<n>`` of ``out_dir`` with a rename, so the newest version
+    replaces the earlier ones for readers while nothing already written is
+    removed.  Rows are range-partitioned on (file, line) and sorted, so a
+    large file is spread over many tasks and its part files, read in name
+    order, hold its lines in order; every part file starts with the header.
+    One write runs per distinct header list (one per destination in
+    practice), since a CSV output has one set of columns.
     """
+    import uuid
+
+    from hirebook.sources.warehouse import FileSystem, latest_version
+
     rows = _coerced_fields(scan.kept, scan.widest)
     header_lists = [list(r.headers) for r in
                     scan.delimiters.where(F.col("delimiter").isNotNull()).select("headers").distinct().collect()]
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     for headers in header_lists:
         part = rows.where(F.col("headers") == F.array(*[F.lit(h) for h in headers]))
         cols = [F.get(F.col("staged"), F.lit(i)).alias(h) for i, h in enumerate(headers)]
@@ -201,21 +209,36 @@ def write_staged(scan: HistoryScan, out_dir: str) -> list[list[str]]:
             part.repartitionByRange(n, "file_name", "line_no")
             .sortWithinPartitions("file_name", "line_no")
             .select("file_name", *cols)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .write.mode("append")
             .options(**STAGED_CSV_OPTIONS)
             .partitionBy("file_name")
-            .csv(out_dir)
+            .csv(staging)
         )
-    return header_lists
+    fs = FileSystem(rows.sparkSession)
+    fs.mkdirs(staging)
+    current = latest_version(fs, out_dir, "version")
+    target = f"{out_dir.rstrip('/')}/version={0 if current is None else current + 1}"
+    fs.rename(staging, target)
+    return target
+
+
+def latest_staged(spark, out_dir: str) -> str:
+    """The newest published version of a staging folder."""
+    from hirebook.sources.warehouse import FileSystem, latest_version
+
+    current = latest_version(FileSystem(spark), out_dir, "version")
+    if current is None:
+        raise LookupError(f"nothing staged under {out_dir}")
+    return f"{out_dir.rstrip('/')}/version={current}"
 
 
 def read_staged(spark, out_dir: str, headers: list[str], file_names: list[str] | None = None) -> DataFrame:
-    """Read staged files that share ``headers`` as string columns plus ``file_name``."""
+    """Read the newest staged files that share ``headers`` as string columns
+    plus ``file_name``."""
     from pyspark.sql import types as T
 
     schema = T.StructType([T.StructField(h, T.StringType()) for h in headers])
-    df = spark.read.schema(schema).options(**STAGED_CSV_OPTIONS).csv(out_dir)
+    df = spark.read.schema(schema).options(**STAGED_CSV_OPTIONS).csv(latest_staged(spark, out_dir))
     return df.where(F.col("file_name").isin(file_names)) if file_names is not None else df
 
 

@@ -23,7 +23,7 @@ from hirebook.operators.numbering import number_rows
 from hirebook.operators.validation import Validation, first_failures, receipts, rule_failures, validate
 from hirebook.schemas import DEPARTMENTS, ENDPOINT_TABLES, HIRED_EMPLOYEES, JOBS
 from hirebook.sources.requests import decode_requests, distinct_requests, expand_copies
-from hirebook.sources.warehouse import Warehouse
+from hirebook.sources.warehouse import Warehouse, write_once
 
 # Columns of the insert log: one row per inserted record of any table.
 INSERT_LOG_COLUMNS = ["table_name", "request_id", "pos", "new_id", "label", "hire_date", "department_id", "job_id"]
@@ -94,9 +94,9 @@ def apply_requests(
     ``departments`` and ``jobs`` are the dimensions the id checks use.  The
     decoded requests are written once to the warehouse's ``_decoded`` area
     so that validation, receipts and inserts read one materialised copy.
-    ``token`` names the commits (a stream passes one per micro-batch, making
-    a replay overwrite its own commits); the next ids then ignore that
-    token's earlier commit.  Every failure is written to the warehouse's
+    ``token`` names the commits (a stream passes one per micro-batch, so a
+    replay finds its own finished commits and writes nothing twice); the next
+    ids then ignore that token's earlier commit.  Every failure is written to the warehouse's
     ``rejects`` area under the same token.
     """
     if endpoints is not None:
@@ -105,19 +105,19 @@ def apply_requests(
 
     token = token or uuid.uuid4().hex
     decoded_path = f"{warehouse.root}/_decoded/commit={token}"
-    decode_requests(distinct_requests(requests)).write.mode("overwrite").parquet(decoded_path)
+    write_once(decode_requests(distinct_requests(requests)), decoded_path)
     decoded = spark.read.parquet(decoded_path)
     v = validate(decoded, departments, jobs)
     targets = [ENDPOINT_TABLES[ep].name for ep in (endpoints or list(ENDPOINT_TABLES))]
     next_ids = {t: warehouse.next_id(t, exclude_commit=token) for t in targets}
     log = accepted_inserts(v, next_ids, endpoints)
     log_path = f"{warehouse.root}/{log_table}/commit={token}"
-    log.write.mode("overwrite").parquet(log_path)
+    write_once(log, log_path)
     written = spark.read.parquet(log_path)
     for t in targets:
         warehouse.append(t, table_rows(written, t), token)
     rejects_path = f"{warehouse.root}/{rejects_table}/commit={token}"
-    rule_failures(v).write.mode("overwrite").parquet(rejects_path)
+    write_once(rule_failures(v), rejects_path)
     return InsertRun(written, receipts(v), spark.read.parquet(rejects_path), first_failures(v))
 
 

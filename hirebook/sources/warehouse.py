@@ -7,7 +7,7 @@ A table lives in ``<root>/<table>/`` as generations of commits::
 Reads take the highest generation and every commit in it; appends add a new
 commit to it, so a writer never rewrites rows it did not produce.  A commit
 token is chosen by the writer: a stream uses ``<query id>-<batch id>``, so a
-replayed micro-batch overwrites its own commit and adds no row twice.
+replayed micro-batch finds its own commit finished and adds no row twice.
 
 A table may sit on a read-only *base*, a Parquet path whose rows form the
 table's first generation (a data set delivered by another system, for
@@ -66,6 +66,21 @@ class FileSystem:
             raise OSError(f"could not rename {src} to {dst}")
 
 
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` as Parquet to ``path`` unless an earlier attempt finished it.
+
+    A finished write leaves a ``_SUCCESS`` marker; a replayed attempt then
+    writes nothing, so a replay never removes or doubles committed files.  A
+    failed attempt leaves only its ``_temporary`` folder, which readers skip,
+    and the new attempt adds its files beside it.  Returns True when written.
+    """
+    fs = FileSystem(df.sparkSession)
+    if fs.exists(f"{path}/_SUCCESS"):
+        return False
+    df.write.mode("append").parquet(path)
+    return True
+
+
 def latest_version(fs: FileSystem, path: str, prefix: str) -> int | None:
     pattern = re.compile(rf"^{re.escape(prefix)}=(\d+)$")
     found = [int(m.group(1)) for name in fs.list_dirs(path) if (m := pattern.match(name))]
@@ -150,13 +165,13 @@ class Warehouse:
 
     # -- writes ---------------------------------------------------------
     def _write(self, df: DataFrame, path: str) -> None:
-        df.write.mode("overwrite").parquet(path)
+        write_once(df, path)
 
     def append(self, name: str, df: DataFrame, token: str | None = None) -> str:
         """Append rows by column name; returns the commit token.
 
-        Writing the same token again replaces that commit only, which makes
-        a replayed append idempotent.
+        Writing the same token again leaves a finished commit as it is, which
+        makes a replayed append idempotent (the replay computes the same rows).
         """
         token = token or uuid.uuid4().hex
         spec = self.specs.get(name)

@@ -4,14 +4,17 @@ Requests are read as a file stream and each micro-batch runs the batch
 insert plan (:func:`apply_requests`) in ``foreachBatch``.  Commits are named
 ``<query id>-<batch id>``:
 
-* a micro-batch replayed after a failure overwrites its own commits, so no
-  row is added twice, and its base ids are read without that commit, so the
-  replay numbers exactly as the first attempt did;
+* a micro-batch replayed after a failure finds its finished commits and
+  writes them no second time, and its base ids are read without that commit,
+  so the replay numbers exactly as the first attempt did;
 * the query id comes from the checkpoint, so a restart with the same
   checkpoint resumes where it stopped, while a new checkpoint gets a new id
   and can never overwrite commits of an earlier query (micro-batch ids
   restart at 0).
 
+Nothing is overwritten or removed: every write goes to a new folder or is
+skipped when an earlier attempt finished it.
+
 Every request is gated on its own records, never on its micro-batch, and id
 checks use the dimension tables as given.
 """
@@ -27,7 +30,7 @@ from hirebook.operators.validation import validate
 from hirebook.plans.ingest import apply_requests
 from hirebook.schemas import API_REQUESTS
 from hirebook.sources.requests import decode_requests, distinct_requests
-from hirebook.sources.warehouse import Warehouse
+from hirebook.sources.warehouse import Warehouse, write_once
 
 
 def checkpoint_query_id(spark: SparkSession, checkpoint: str) -> str:
@@ -111,7 +114,7 @@ def run_reject_counts(
         decoded = decode_requests(distinct_requests(batch))
         first = validate(decoded, departments, jobs).first_failures
         counts = first.groupBy("endpoint", "rule").agg(F.sum("copies").alias("requests"))
-        counts.write.mode("overwrite").parquet(f"{counts_dir}/commit={qid}-{batch_id}")
+        write_once(counts, f"{counts_dir}/commit={qid}-{batch_id}")
 
     query = (
         request_stream(spark, source, max_files_per_trigger, file_glob)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hirebook.functions.dates import in_year
 from hirebook.schemas import HIRED_EMPLOYEES
-from hirebook.sources.warehouse import FileSystem, latest_version
+from hirebook.sources.warehouse import FileSystem, latest_version, write_once
 
 
 def hire_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
@@ -32,7 +32,7 @@ def hire_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
 
 def _run_complete(agg: DataFrame, finish, checkpoint: str, out_dir: str):
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(f"{out_dir}/epoch={batch_id}")
+        write_once(finish(batch), f"{out_dir}/epoch={batch_id}")
 
     query = (
         agg.writeStream.outputMode("complete")
