@@ -283,22 +283,36 @@ def load_status(scan: HistoryScan) -> DataFrame:
     )
 
 
-@dataclass
 class HistoricalLoad:
-    status: DataFrame
-    dropped: DataFrame
-    null_profile: DataFrame
-    staged: DataFrame
+    """What a historical load produced; each member is built when first used."""
+
+    def __init__(self, scan: HistoryScan):
+        self.scan = scan
+
+    @property
+    def status(self) -> DataFrame:
+        return load_status(self.scan)
+
+    @property
+    def dropped(self) -> DataFrame:
+        return self.scan.dropped
+
+    @property
+    def null_profile(self) -> DataFrame:
+        return null_profile(self.scan)
+
+    @property
+    def staged(self) -> DataFrame:
+        many = self.scan.manifest.count() > BROADCAST_FILE_LIMIT
+        return staged_text(self.scan, broadcast_offsets=not many)
 
 
 def historical_load(manifest: DataFrame, lines: DataFrame, stage_dir: str | None = None) -> HistoricalLoad:
     """Run the whole load; when ``stage_dir`` is given, write the staged files."""
     scan = scan_history(manifest, lines)
-    many = manifest.count() > BROADCAST_FILE_LIMIT
-    staged = staged_text(scan, broadcast_offsets=not many)
     if stage_dir is not None:
         write_staged(scan, stage_dir)
-    return HistoricalLoad(load_status(scan), scan.dropped, null_profile(scan), staged)
+    return HistoricalLoad(scan)
 
 
 def history_tables(scan: HistoryScan) -> dict[str, DataFrame]:
