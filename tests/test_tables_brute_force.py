@@ -223,3 +223,43 @@ def test_staged_files_load_back_exactly(spark, data_dir):
     direct = Counter(tuple(r)[2:] for r in jobs.load_history_employees(spark, data_dir).collect())
     staged = Counter(tuple(r)[1:] for r in jobs.load_staged_history_employees(spark, data_dir).collect())
     assert staged == direct
+
+
+def test_rebuild_from_history_and_requests(spark, data_dir):
+    manifest, lines = _files(data_dir)
+    loaded = {"departments": [], "jobs": [], "hired_employees": []}
+    for m in manifest:
+        _, kept, _ = bf.scan(m["headers"], lines[m["file_name"]])
+        for fields in kept.values():
+            f = dict(zip(m["headers"], fields))
+            if m["destination"] == "hired_employees":
+                loaded["hired_employees"].append((bf.whole_long(f.get("employee_id")), f.get("name"),
+                                                  bf.history_ts(f.get("hire_date")),
+                                                  bf.whole_long(f.get("department_id")), bf.whole_long(f.get("job_id"))))
+            elif m["destination"] == "departments":
+                loaded["departments"].append(bf.whole_long(f.get("department_id")))
+            elif m["destination"] == "jobs":
+                loaded["jobs"].append(bf.whole_long(f.get("job_id")))
+    dept_ids = {i for i in loaded["departments"] if i is not None}
+    job_ids = {i for i in loaded["jobs"] if i is not None}
+    emp_ids = [r[0] for r in loaded["hired_employees"] if r[0] is not None]
+    nxt = {"departments": max(dept_ids, default=0) + 1, "jobs": max(job_ids, default=0) + 1,
+           "hired_employees": max(emp_ids, default=0) + 1}
+    reqs = _rows(data_dir, "api_requests")
+    inserted = [(x[3], x[4], x[5], x[6], x[7]) for x in bf.inserts(reqs, dept_ids, job_ids, nxt)
+                if x[0] == "hired_employees"]
+    expected = Counter(loaded["hired_employees"] + inserted)
+    assert Counter(tuple(r) for r in jobs.rebuild_hired_employees(spark, data_dir).collect()) == expected
+
+
+def test_append_departments_without_ids(spark, data_dir):
+    expected = Counter((r["department_id"], r["department_name"]) for r in _rows(data_dir, "departments"))
+    for r in _rows(data_dir, "api_requests"):
+        kind, elems = bf.body_kind(r["body"])
+        if r["endpoint"] != "departments" or kind != "array":
+            continue
+        for e in elems:
+            if isinstance(e, dict) and bf.json_type(e.get("department_name")) == "string":
+                expected[(None, e["department_name"])] += 1
+    got = Counter(tuple(r) for r in jobs.append_departments_without_ids(spark, data_dir).collect())
+    assert got == expected
