@@ -326,34 +326,47 @@ def restore_table(spark: SparkSession, data_dir: str, table: str = HIRED_EMPLOYE
 
 # -- streams -----------------------------------------------------------------
 
+def _stream_source(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str | None]:
+    """Where a file stream finds a table: its own folder of part files, or the
+    data folder filtered to the table's single file."""
+    from hirebook.sources.warehouse import FileSystem
+
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    if FileSystem(spark).is_dir(path):
+        return path, None
+    return data_dir, f"{table}.parquet"
+
+
 def stream_validated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = new_workspace(spark, "ingest-stream")
     wh = _warehouse(spark, data_dir, "ingest-stream")
     _, d, j = _tables(spark, data_dir)
-    ingest_stream.run_validated_ingest(spark, wh, data_dir, d, j, f"{ws}/checkpoint",
-                                       file_glob="api_requests.parquet")
+    source, glob = _stream_source(spark, data_dir, "api_requests")
+    ingest_stream.run_validated_ingest(spark, wh, source, d, j, f"{ws}/checkpoint", file_glob=glob)
     return ingest_stream.insert_log(spark, wh)
 
 
 def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = new_workspace(spark, "reject-stream")
     _, d, j = _tables(spark, data_dir)
-    ingest_stream.run_reject_counts(spark, data_dir, d, j, f"{ws}/checkpoint", f"{ws}/counts",
-                                    file_glob="api_requests.parquet")
+    source, glob = _stream_source(spark, data_dir, "api_requests")
+    ingest_stream.run_reject_counts(spark, source, d, j, f"{ws}/checkpoint", f"{ws}/counts", file_glob=glob)
     return ingest_stream.reject_counts(spark, f"{ws}/counts")
 
 
 def stream_hires_by_quarter(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     ws = new_workspace(spark, "quarter-stream")
     _, d, j = _tables(spark, data_dir)
-    report_stream.run_hires_by_quarter(spark, data_dir, d, j, f"{ws}/checkpoint", f"{ws}/result", year,
-                                       file_glob="hired_employees.parquet")
+    source, glob = _stream_source(spark, data_dir, "hired_employees")
+    report_stream.run_hires_by_quarter(spark, source, d, j, f"{ws}/checkpoint", f"{ws}/result", year,
+                                       file_glob=glob)
     return report_stream.latest_result(spark, f"{ws}/result")
 
 
 def stream_departments_above_mean(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     ws = new_workspace(spark, "top-stream")
     _, d, _ = _tables(spark, data_dir)
-    report_stream.run_departments_above_mean(spark, data_dir, d, f"{ws}/checkpoint", f"{ws}/result", year,
-                                             file_glob="hired_employees.parquet")
+    source, glob = _stream_source(spark, data_dir, "hired_employees")
+    report_stream.run_departments_above_mean(spark, source, d, f"{ws}/checkpoint", f"{ws}/result", year,
+                                             file_glob=glob)
     return report_stream.latest_result(spark, f"{ws}/result")
