@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the queries it describes.
+"""Expected-result SQL kept beside the queries it describes.
 
 Some jobs have a plain SQL statement of what they return, written for
 DuckDB over the input tables registered as views under their own names.
@@ -13,8 +13,8 @@ from pathlib import Path
 _ROOT = Path(__file__).resolve().parent
 
 
-def reference_sql() -> dict[str, str]:
-    """Map each job name with a reference statement to its SQL text."""
+def expected_sql() -> dict[str, str]:
+    """Map each job name with an expected-result statement to its SQL text."""
     out: dict[str, str] = {}
     for path in sorted(_ROOT.rglob("*.sql")):
         out[path.stem] = path.read_text(encoding="utf-8")
