@@ -109,7 +109,7 @@ def apply_requests(
     decoded = spark.read.parquet(decoded_path)
     v = validate(decoded, departments, jobs)
     targets = [ENDPOINT_TABLES[ep].name for ep in (endpoints or list(ENDPOINT_TABLES))]
-    next_ids = {t: warehouse.next_id(t, exclude_commit=token) for t in targets}
+    next_ids = warehouse.next_ids(targets, exclude_commit=token)
     log = accepted_inserts(v, next_ids, endpoints)
     log_path = f"{warehouse.root}/{log_table}/commit={token}"
     write_once(log, log_path)
