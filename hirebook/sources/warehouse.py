@@ -200,19 +200,6 @@ class Warehouse:
         self.fs.rename(staging, self.generation_dir(name, new_gen))
         return new_gen
 
-    def next_ids(self, names: list[str], exclude_commit: str | None = None) -> dict[str, int]:
-        """Next ids of several tables, read in one Spark job (scalars only)."""
-        parts = [
-            self.read(n, exclude_commit).agg(F.max(self.specs[n].id_column).cast("long").alias("m"))
-            .select(F.lit(n).alias("t"), "m")
-            for n in names
-        ]
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        found = {r["t"]: r["m"] for r in union.collect()}
-        return {n: 1 if found.get(n) is None else int(found[n]) + 1 for n in names}
-
     def next_id(self, name: str, exclude_commit: str | None = None) -> int:
         """One more than the table's highest id, or 1 (read once, on the driver)."""
         spec = self.specs[name]
