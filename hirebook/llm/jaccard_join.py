@@ -18,7 +18,8 @@ The steps, each distributed and stored in the shared scratch folder:
 2. A second scan emits signatures.  Sets that share one become candidates:
    all pairs of a short list; for a long list only pairs with its first
    member, and the list itself is kept.
-3. Candidates are compared exactly, and links give connected components.
+3. Each set is compared with its first candidate, and links give connected
+   components; then every candidate pair that lies in two components is compared.
 4. In a long list that fell into several components, the sets outside its
    largest component are compared with all others, which leaves no pair of the
    list both uncompared and unconnected.
@@ -40,7 +41,9 @@ from hirebook.session import new_workspace, shuffle_partitions
 FREQUENCY_SLOTS = 1 << 18
 _SLICES = 16
 SHORT_LIST = 8
+WANTED_SLOTS = 1 << 23
 _FLUSH = 1 << 20
+_FLUSH_SETS = 1 << 15  # so that they count in 16 bits
 
 
 def set_hash(shingles: np.ndarray) -> int:
@@ -79,6 +82,18 @@ def _sum_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         "seen": pa.array([np.minimum(v, 2**32 - 1).astype(np.uint32).tobytes() for v in total.values()], pa.binary())})
 
 
+def _pack(values: np.ndarray, first: int, last: int) -> bytes:
+    """Bytes ``first`` to ``last`` of 64-bit values, lowest byte first."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8)[:, first:last].tobytes()
+
+
+def _unpack(packed: pa.BinaryScalar, first: int, last: int) -> np.ndarray:
+    raw = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, last - first)
+    out = np.zeros((len(raw), 8), np.uint8)
+    out[:, first:last] = raw
+    return out.view(np.uint64).reshape(-1)
+
+
 def signatures(own: np.ndarray, seen: np.ndarray) -> np.ndarray:
     """The signatures of one non-empty sorted shingle set."""
     size, out = len(own), []
@@ -143,10 +158,14 @@ def _emit(batches: Iterator[pa.RecordBatch], width: int, seen: np.ndarray, parts
         sigs, of = sigs[keep], of[keep]
         part = ((sigs >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         cut = np.searchsorted(part, np.arange(parts + 1))
-        rows = [(p, sigs[a:b].tobytes(), of[a:b].tobytes(), b"") for p, (a, b) in enumerate(zip(cut[:-1], cut[1:])) if a < b]
-        rows += [(i, b"", b"", x.tobytes()) for i, x in enumerate(np.array_split(links, parts)) if len(x)]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
-                                         ["part", "sigs", "ids", "links"])
+        rows = []
+        for p, (a, b) in enumerate(zip(cut[:-1], cut[1:])):
+            if a < b:
+                own, at = np.unique(of[a:b], return_inverse=True)
+                rows.append((p, _pack(sigs[a:b], 0, 6), at.astype(np.uint16).tobytes(), own.tobytes(), b""))
+        rows += [(i, b"", b"", b"", x.tobytes()) for i, x in enumerate(np.array_split(links, parts)) if len(x)]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 4)],
+                                         ["part", "sigs", "at", "ids", "links"])
 
     for _, data, offsets in text_chunks(batches, "text"):
         for own in shingle_sets(scanner, data, offsets, width):
@@ -155,9 +174,9 @@ def _emit(batches: Iterator[pa.RecordBatch], width: int, seen: np.ndarray, parts
                 names.append(signatures(own, seen))
                 ids.append(name)
                 held += len(names[-1])
-        if held >= _FLUSH:
-            yield from flush()
-            names, ids, held = [], [], 0
+            if held >= _FLUSH or len(ids) == _FLUSH_SETS:
+                yield from flush()
+                names, ids, held = [], [], 0
         if len(known) > 1 << 20:
             known.clear()
     if names:
@@ -168,9 +187,9 @@ def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Candidate pairs (a, b) of one partition of signatures; ``sig`` is set where the pair comes from a long list."""
     sigs, ids, links = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros((0, 3), np.int64)]
     for batch in batches:
-        for s, i, x in zip(batch.column(1), batch.column(2), batch.column(3)):
-            sigs.append(np.frombuffer(s.as_buffer(), np.uint64))
-            ids.append(np.frombuffer(i.as_buffer(), np.int64))
+        for s, at, i, x in zip(*(batch.column(k) for k in range(1, 5))):
+            sigs.append(_unpack(s, 0, 6))
+            ids.append(np.frombuffer(i.as_buffer(), np.int64)[np.frombuffer(at.as_buffer(), np.uint16)])
             links.append(np.frombuffer(x.as_buffer(), np.int64).reshape(-1, 3))
     sigs, ids, start, length = _lists(np.concatenate(sigs), np.concatenate(ids))
     long = length > SHORT_LIST
@@ -186,24 +205,23 @@ def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
          pa.concat_arrays([pa.nulls(len(pairs), pa.int64()), pa.array(links[:, 2])])], ["a", "b", "sig"])
 
 
-def _prints(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """The sets of the texts whose hash is the wanted one."""
+def _prints(batches: Iterator[pa.RecordBatch], width: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The shingles, to 40 bits, of the texts whose slot is wanted."""
     scanner = Scanner()
-    for rows, data, offsets in text_chunks(batches, "text"):
-        wanted = rows.column(rows.schema.get_field_index("set_id")).to_pylist()
-        docs = rows.column(rows.schema.get_field_index("doc_id")).to_pylist()
-        out = [(w, d, own.tobytes()) for w, d, own in zip(wanted, docs, shingle_sets(scanner, data, offsets, width))
-               if len(own) and set_hash(own) == w]
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.binary()))],
-                                             ["set_id", "doc_id", "shingles"])
+    for batch in batches:
+        batch = batch.filter(pa.array(wanted[batch.column(1).to_numpy()]))
+        for _, data, offsets in text_chunks(iter([batch]), "text"):
+            sets = [(set_hash(own), _pack(own, 3, 8)) for own in shingle_sets(scanner, data, offsets, width) if len(own)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x[0] for x in sets], pa.int64()), pa.array([x[1] for x in sets], pa.binary())], ["set_id", "shingles"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose sets (columns x and y) have a similarity of 3/4 or more."""
     for batch in batches:
-        u, v, linked = batch.column(0), batch.column(1), []
+        linked = []
         for x, y in zip(batch.column(2), batch.column(3)):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            x, y = _unpack(x, 3, 8), _unpack(y, 3, 8)
             if 4 * min(len(x), len(y)) < 3 * max(len(x), len(y)):
                 linked.append(False)
                 continue
@@ -211,7 +229,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             common = int((both[1:] == both[:-1]).sum())
             linked.append(100 * common >= 75 * (len(x) + len(y) - common))
         keep = pa.array(linked, pa.bool_())
-        yield pa.RecordBatch.from_arrays([u.filter(keep), v.filter(keep)], ["u", "v"])
+        yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)], ["a", "b"])
 
 
 def similar_documents(docs: DataFrame, width: int = 5) -> DataFrame:
@@ -245,43 +263,66 @@ def similar_documents(docs: DataFrame, width: int = 5) -> DataFrame:
 
     parts = shuffle_partitions(spark)
     emitted = docs.select("text").mapInArrow(
-        lambda b: _emit(b, width, frequency.value, parts), "part int, sigs binary, ids binary, links binary")
+        lambda b: _emit(b, width, frequency.value, parts), "part int, sigs binary, at binary, ids binary, links binary")
     found = stored(emitted.repartitionById(parts, "part").mapInArrow(_pair_up, "a bigint, b bigint, sig bigint"), "candidates")
-    pairs = found.where("a <> b").select("a", "b").distinct()
-
+    pairs = stored(found.where("a <> b").select("a", "b").distinct(), "pairs")
     named = stored(sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "classes")
-    wanted = found.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(named, "set_id")
-    prints = stored(docs.join(wanted, "doc_id").select("doc_id", "text", "set_id").mapInArrow(
-        lambda b: _prints(b, width), "set_id bigint, doc_id bigint, shingles binary"), "shingles")
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        one, other = (prints.select(F.col("set_id").alias(k), F.col("doc_id").alias(d), F.col("shingles").alias(s))
-                      for k, d, s in (("a", "u", "x"), ("b", "v", "y")))
-        return pairs.join(other, "b").join(one, "a").select("u", "v", "x", "y").mapInArrow(_compare, "u bigint, v bigint")
 
-    links = stored(linked(pairs), "links")
-    roots = stored(components(links, f"{ws}/components"), "roots")
+    # Candidates are a small part of the documents.  A bitmap of fixed size, whatever the input, marks
+    # their slots, so that the third scan only carries on the texts it marks.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(WANTED_SLOTS))
+    marks = (
+        pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(named, "set_id")
+        .groupBy(F.bitmap_bucket_number(slot + 1).alias("bucket"))  # bitmaps count from 1
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot + 1)).alias("bits"))
+    )
+    wanted = np.zeros(WANTED_SLOTS, bool)
+    for row in marks.collect():
+        bits = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
+        wanted[(row.bucket - 1) * len(bits) + np.flatnonzero(bits)] = True
+    marked = spark.sparkContext.broadcast(wanted)
+    prints = stored(docs.where("doc_id IS NOT NULL").select("text", slot.cast("int").alias("slot")).mapInArrow(
+        lambda b: _prints(b, width, marked.value), "set_id bigint, shingles binary"), "shingles")
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs that link, as the smallest documents ``u`` and ``v`` of their classes."""
+        one, other = (prints.select(F.col("set_id").alias(k), F.col("shingles").alias(s)) for k, s in (("a", "x"), ("b", "y")))
+        close = pairs.join(other, "b").join(one, "a").select("a", "b", "x", "y").mapInArrow(_compare, "a bigint, b bigint")
+        u, v = (named.select(F.col("set_id").alias(k), F.col("doc_id").alias(d)) for k, d in (("a", "u"), ("b", "v")))
+        return stored(close.join(u, "a").join(v, "b").select("u", "v"), name)
+
+    def placed(links: DataFrame, name: str) -> DataFrame:
+        """The component of every class."""
+        roots = components(links, f"{ws}/{name}-steps")
+        return stored(named.join(roots, F.col("doc_id") == F.col("vertex"), "left")
+                      .select("set_id", F.coalesce("root", "doc_id").alias("root")), name)
+
+    # Most candidates are in one component once each set is compared with its first candidate.
+    first = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    links = linked(first, "first-links")
+    roots = placed(links, "first-roots")
+    ra, rb = (roots.select(F.col("set_id").alias(k), F.col("root").alias(r)) for k, r in (("a", "ra"), ("b", "rb")))
+    apart = pairs.join(first, ["a", "b"], "left_anti").join(ra, "a").join(rb, "b").where("ra <> rb").select("a", "b")
+    more = linked(apart, "more-links")
+    if not more.isEmpty():
+        links = links.unionAll(more)
+        roots = placed(links, "more-roots")
 
     lists = found.where("sig IS NOT NULL").select("sig", F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    placed = (
-        lists.join(named, "set_id").join(roots, F.col("doc_id") == F.col("vertex"), "left")
-        .select("sig", "set_id", F.coalesce("root", "doc_id").alias("root"))
-    )
-    placed = stored(placed, "lists")
-    counts = placed.groupBy("sig", "root").agg(F.count(F.lit(1)).alias("n"))
+    lists = stored(lists.join(roots, "set_id"), "lists")
+    counts = lists.groupBy("sig", "root").agg(F.count(F.lit(1)).alias("n"))
     split = counts.groupBy("sig").agg(F.max(F.struct("n", "root")).alias("top"), F.count(F.lit(1)).alias("k")).where("k > 1")
     split = stored(split.select("sig", F.col("top.root").alias("main")), "split-lists")
     if not split.isEmpty():
-        rest = placed.join(split, "sig")
+        rest = lists.join(split, "sig")
         outside = rest.where("root <> main").select("sig", F.col("set_id").alias("a"), F.col("root").alias("ra"))
         inside = rest.select("sig", F.col("set_id").alias("b"), F.col("root").alias("rb"), "main")
-        more = outside.join(inside, "sig").where("ra <> rb AND (rb = main OR a < b)")
-        more = more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        more = stored(linked(more.join(pairs, ["a", "b"], "left_anti")), "more-links")
+        across = outside.join(inside, "sig").where("ra <> rb AND (rb = main OR a < b)")
+        across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        more = linked(across.join(pairs, ["a", "b"], "left_anti"), "list-links")
         if not more.isEmpty():
-            roots = stored(components(links.unionAll(more), f"{ws}/more-components"), "more-roots")
+            roots = placed(links.unionAll(more), "list-roots")
 
-    classes = stored(named.join(roots, F.col("doc_id") == F.col("vertex"), "left").select(
-        F.col("set_id").alias("class_id"), F.coalesce("root", "doc_id").alias("component_id")), "components-by-class")
-    return sets.join(classes, sets.set_id == classes.class_id, "left").select(
+    roots = roots.select(F.col("set_id").alias("class_id"), F.col("root").alias("component_id"))
+    return sets.join(roots, sets.set_id == roots.class_id, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
