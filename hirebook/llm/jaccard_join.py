@@ -15,14 +15,11 @@ The steps, each distributed and stored in the shared scratch folder:
 
 1. One scan gives each document's set size and set hash, and a table of
    shingle frequencies of fixed size.  Equal sets are one class from here on.
-2. A second scan emits signatures.  Sets that share one become candidates:
-   all pairs of a short list; for a long list only pairs with its first
-   member, and the list itself is kept.
-3. Each set is compared with its first candidate, and links give connected
-   components; then every candidate pair that lies in two components is compared.
-4. In a long list that fell into several components, the sets outside its
-   largest component are compared with all others, which leaves no pair of the
-   list both uncompared and unconnected.
+2. A second scan emits signatures.  Every set is tied to the first set that
+   shares one of them, and ties give families; similar sets are always in one.
+3. Families are compared exactly, in blocks of a bounded number of shingles:
+   inverted lists count the common shingles of all pairs of a block at once, and only
+   links that join something are returned.  Links give the components.
 """
 
 from __future__ import annotations
@@ -35,14 +32,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirebook.llm.components import components
-from hirebook.llm.textscan import Scanner, mix, ragged, shingle_sets, text_chunks
+from hirebook.llm.textscan import Scanner, mix, ragged, shingle_sets, small_batches, text_chunks
 from hirebook.session import new_workspace, shuffle_partitions
 
 FREQUENCY_SLOTS = 1 << 18
 _SLICES = 16
 SHORT_LIST = 8
 WANTED_SLOTS = 1 << 23
-_FLUSH = 1 << 20
+BLOCK = 1 << 19
+_FLUSH = 1 << 19
 _FLUSH_SETS = 1 << 15  # so that they count in 16 bits
 
 
@@ -138,10 +136,10 @@ def _lists(sigs: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return sigs, ids, start, np.diff(np.append(start, len(sigs)))
 
 
-def _long_links(sigs, ids, start, length) -> np.ndarray:
-    """Rows (first member, other member, signature) of the lists given."""
-    at = ragged(start, length)
-    return np.stack((np.repeat(ids[start], length), ids[at], sigs[at].astype(np.int64)), 1)
+def _to_first(ids: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Distinct rows (first member, other member) of the lists given."""
+    pairs = np.stack((np.repeat(ids[start], length - 1), ids[ragged(start + 1, length - 1)]), 1)
+    return np.unique(pairs, axis=0)
 
 
 def _emit(batches: Iterator[pa.RecordBatch], width: int, seen: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
@@ -152,7 +150,7 @@ def _emit(batches: Iterator[pa.RecordBatch], width: int, seen: np.ndarray, parts
         of = np.repeat(np.array(ids, np.int64), [len(x) for x in names])
         sigs, of, start, length = _lists(np.concatenate(names), of)
         long = length > SHORT_LIST
-        links = _long_links(sigs, of, start[long], length[long])
+        links = _to_first(of, start[long], length[long])
         keep = np.ones(len(sigs), bool)
         keep[ragged(start[long] + 1, length[long] - 1)] = False
         sigs, of = sigs[keep], of[keep]
@@ -184,25 +182,16 @@ def _emit(batches: Iterator[pa.RecordBatch], width: int, seen: np.ndarray, parts
 
 
 def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs (a, b) of one partition of signatures; ``sig`` is set where the pair comes from a long list."""
-    sigs, ids, links = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros((0, 3), np.int64)]
+    """Ties each set of one partition of signatures to the first set that shares a signature with it."""
+    sigs, ids, links = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros((0, 2), np.int64)]
     for batch in batches:
         for s, at, i, x in zip(*(batch.column(k) for k in range(1, 5))):
             sigs.append(_unpack(s, 0, 6))
             ids.append(np.frombuffer(i.as_buffer(), np.int64)[np.frombuffer(at.as_buffer(), np.uint16)])
-            links.append(np.frombuffer(x.as_buffer(), np.int64).reshape(-1, 3))
-    sigs, ids, start, length = _lists(np.concatenate(sigs), np.concatenate(ids))
-    long = length > SHORT_LIST
-    links = np.concatenate([*links, _long_links(sigs, ids, start[long], length[long])])
-    pairs = [np.zeros((0, 2), np.int64)]
-    for gap in range(1, SHORT_LIST):
-        few = (length > gap) & ~long
-        at = ragged(start[few], length[few] - gap)
-        pairs.append(np.stack((ids[at], ids[at + gap]), 1))
-    pairs = np.unique(np.concatenate(pairs), axis=0)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate((pairs[:, 0], links[:, 0]))), pa.array(np.concatenate((pairs[:, 1], links[:, 1]))),
-         pa.concat_arrays([pa.nulls(len(pairs), pa.int64()), pa.array(links[:, 2])])], ["a", "b", "sig"])
+            links.append(np.frombuffer(x.as_buffer(), np.int64).reshape(-1, 2))
+    _, ids, start, length = _lists(np.concatenate(sigs), np.concatenate(ids))
+    links = np.unique(np.concatenate([*links, _to_first(ids, start, length)]), axis=0)
+    yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["u", "v"])
 
 
 def _prints(batches: Iterator[pa.RecordBatch], width: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -216,20 +205,33 @@ def _prints(batches: Iterator[pa.RecordBatch], width: int, wanted: np.ndarray) -
                 [pa.array([x[0] for x in sets], pa.int64()), pa.array([x[1] for x in sets], pa.binary())], ["set_id", "shingles"])
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs whose sets (columns x and y) have a similarity of 3/4 or more."""
-    for batch in batches:
-        linked = []
-        for x, y in zip(batch.column(2), batch.column(3)):
-            x, y = _unpack(x, 3, 8), _unpack(y, 3, 8)
-            if 4 * min(len(x), len(y)) < 3 * max(len(x), len(y)):
-                linked.append(False)
-                continue
-            both = np.sort(np.concatenate((x, y)), kind="stable")
-            common = int((both[1:] == both[:-1]).sum())
-            linked.append(100 * common >= 75 * (len(x) + len(y) - common))
-        keep = pa.array(linked, pa.bool_())
-        yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)], ["a", "b"])
+def _compare(group: pa.Table) -> pa.Table:
+    """Links inside one group of sets, as few as keep the linked sets connected.
+
+    A group is one block of a family (i = j), where all sets are compared, or
+    two blocks, where each set of block i is compared with those of block j.
+    """
+    ids, block, i, j = (group.column(c).to_numpy() for c in ("set_id", "block", "i", "j"))
+    sets = [_unpack(x, 3, 8) for x in group.column("shingles")]
+    size = np.array([len(x) for x in sets])
+    name, code = np.unique(np.concatenate(sets), return_inverse=True)
+    start = np.cumsum(size) - size
+    holder = np.repeat(np.arange(len(sets)), size)
+    across = i[0] != j[0]
+    listed = (block == j[0])[holder] if across else np.ones(len(holder), bool)
+    order = np.flatnonzero(listed)[np.argsort(code[listed], kind="stable")]
+    posting, found = holder[order], np.bincount(code[listed], minlength=len(name))
+    first = np.cumsum(found) - found
+    part, links = np.arange(len(sets)), []
+    for x in np.flatnonzero(block == i[0]) if across else range(len(sets)):
+        own = code[start[x] : start[x] + size[x]]
+        common = np.bincount(posting[ragged(first[own], found[own])], minlength=len(sets))
+        near = np.flatnonzero((100 * common >= 75 * (size[x] + size - common)) & (part != part[x]))
+        joined, at = np.unique(part[near], return_index=True)
+        if len(joined):
+            links += [(ids[x], ids[y]) for y in near[at]]
+            part[np.isin(part, joined)] = part[x]
+    return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
 
 
 def similar_documents(docs: DataFrame, width: int = 5) -> DataFrame:
@@ -246,7 +248,7 @@ def similar_documents(docs: DataFrame, width: int = 5) -> DataFrame:
     """
     spark = docs.sparkSession
     ws = new_workspace(spark, "similar")
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
+    docs = small_batches(docs).select(F.col("doc_id").cast("bigint"), "text")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{ws}/{name}")
@@ -264,65 +266,43 @@ def similar_documents(docs: DataFrame, width: int = 5) -> DataFrame:
     parts = shuffle_partitions(spark)
     emitted = docs.select("text").mapInArrow(
         lambda b: _emit(b, width, frequency.value, parts), "part int, sigs binary, at binary, ids binary, links binary")
-    found = stored(emitted.repartitionById(parts, "part").mapInArrow(_pair_up, "a bigint, b bigint, sig bigint"), "candidates")
-    pairs = stored(found.where("a <> b").select("a", "b").distinct(), "pairs")
-    named = stored(sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "classes")
-
-    # Candidates are a small part of the documents.  A bitmap of fixed size, whatever the input, marks
-    # their slots, so that the third scan only carries on the texts it marks.
+    found = emitted.repartitionById(parts, "part").mapInArrow(_pair_up, "u bigint, v bigint")
+    family = stored(components(found, f"{ws}/family-steps").withColumnsRenamed({"vertex": "set_id", "root": "family"}), "families")
+
+    # Blocks of about BLOCK shingles: small families share one, a large one is cut and its blocks meet in pairs.
+    named = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"))
+    named = stored(named, "classes")
+    members = stored(family.join(named, "set_id"), "members")
+    blocks = members.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))
+    shared = 1 + (members.agg(F.sum("n")).first()[0] or 0) // BLOCK
+    mine = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    others = F.transform(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1),
+                         lambda o: F.struct(F.least(o, F.col("block")).alias("i"), F.greatest(o, F.col("block")).alias("j")))
+    members = stored(members.join(stored(blocks, "blocks"), "family").withColumn("block", mine).select(
+        "set_id", "doc_id", "block", others.alias("meets"),
+        F.when(F.col("blocks") > 1, F.col("family")).otherwise(F.pmod(F.xxhash64("family"), F.lit(shared))).alias("meeting"),
+        (F.col("blocks") > 1).alias("large")), "members-in-blocks")
+
+    # A bitmap of fixed size, whatever the input, marks the documents that stand for these sets, so that
+    # the third scan only carries on the texts it marks.
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(WANTED_SLOTS))
     marks = (
-        pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(named, "set_id")
-        .groupBy(F.bitmap_bucket_number(slot + 1).alias("bucket"))  # bitmaps count from 1
+        members.groupBy(F.bitmap_bucket_number(slot + 1).alias("bucket"))  # bitmaps count from 1
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot + 1)).alias("bits"))
     )
     wanted = np.zeros(WANTED_SLOTS, bool)
-    for row in marks.collect():
+    for row in marks.where("bucket IS NOT NULL").collect():
         bits = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
         wanted[(row.bucket - 1) * len(bits) + np.flatnonzero(bits)] = True
     marked = spark.sparkContext.broadcast(wanted)
-    prints = stored(docs.where("doc_id IS NOT NULL").select("text", slot.cast("int").alias("slot")).mapInArrow(
-        lambda b: _prints(b, width, marked.value), "set_id bigint, shingles binary"), "shingles")
-
-    def linked(pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs that link, as the smallest documents ``u`` and ``v`` of their classes."""
-        one, other = (prints.select(F.col("set_id").alias(k), F.col("shingles").alias(s)) for k, s in (("a", "x"), ("b", "y")))
-        close = pairs.join(other, "b").join(one, "a").select("a", "b", "x", "y").mapInArrow(_compare, "a bigint, b bigint")
-        u, v = (named.select(F.col("set_id").alias(k), F.col("doc_id").alias(d)) for k, d in (("a", "u"), ("b", "v")))
-        return stored(close.join(u, "a").join(v, "b").select("u", "v"), name)
-
-    def placed(links: DataFrame, name: str) -> DataFrame:
-        """The component of every class."""
-        roots = components(links, f"{ws}/{name}-steps")
-        return stored(named.join(roots, F.col("doc_id") == F.col("vertex"), "left")
-                      .select("set_id", F.coalesce("root", "doc_id").alias("root")), name)
-
-    # Most candidates are in one component once each set is compared with its first candidate.
-    first = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = linked(first, "first-links")
-    roots = placed(links, "first-roots")
-    ra, rb = (roots.select(F.col("set_id").alias(k), F.col("root").alias(r)) for k, r in (("a", "ra"), ("b", "rb")))
-    apart = pairs.join(first, ["a", "b"], "left_anti").join(ra, "a").join(rb, "b").where("ra <> rb").select("a", "b")
-    more = linked(apart, "more-links")
-    if not more.isEmpty():
-        links = links.unionAll(more)
-        roots = placed(links, "more-roots")
-
-    lists = found.where("sig IS NOT NULL").select("sig", F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    lists = stored(lists.join(roots, "set_id"), "lists")
-    counts = lists.groupBy("sig", "root").agg(F.count(F.lit(1)).alias("n"))
-    split = counts.groupBy("sig").agg(F.max(F.struct("n", "root")).alias("top"), F.count(F.lit(1)).alias("k")).where("k > 1")
-    split = stored(split.select("sig", F.col("top.root").alias("main")), "split-lists")
-    if not split.isEmpty():
-        rest = lists.join(split, "sig")
-        outside = rest.where("root <> main").select("sig", F.col("set_id").alias("a"), F.col("root").alias("ra"))
-        inside = rest.select("sig", F.col("set_id").alias("b"), F.col("root").alias("rb"), "main")
-        across = outside.join(inside, "sig").where("ra <> rb AND (rb = main OR a < b)")
-        across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        more = linked(across.join(pairs, ["a", "b"], "left_anti"), "list-links")
-        if not more.isEmpty():
-            roots = placed(links.unionAll(more), "list-roots")
-
-    roots = roots.select(F.col("set_id").alias("class_id"), F.col("root").alias("component_id"))
+    prints = docs.where("doc_id IS NOT NULL").select("text", slot.cast("int").alias("slot")).mapInArrow(
+        lambda b: _prints(b, width, marked.value), "set_id bigint, shingles binary")
+
+    met = prints.join(members, "set_id").select("set_id", "shingles", "block", "large", "meeting", F.inline("meets"))
+    links = stored(met.groupBy("large", "meeting", "i", "j").applyInArrow(_compare, "a bigint, b bigint"), "links")
+    u, v = (named.select(F.col("set_id").alias(k), F.col("doc_id").alias(d)) for k, d in (("a", "u"), ("b", "v")))
+    roots = components(links.join(u, "a").join(v, "b").select("u", "v"), f"{ws}/component-steps")
+    roots = stored(named.join(roots, F.col("doc_id") == F.col("vertex"), "left").select(
+        F.col("set_id").alias("class_id"), F.coalesce("root", "doc_id").alias("component_id")), "components")
     return sets.join(roots, sets.set_id == roots.class_id, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

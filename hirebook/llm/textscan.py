@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -53,11 +53,18 @@ def text_chunks(
             first = last
 
 
+def small_batches(df: DataFrame) -> DataFrame:
+    """Have Spark hand rows to Python in batches of 500 at most, so that long texts fit a worker's memory."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    return df
+
+
 def text_rows(docs: DataFrame, keep: tuple[str, ...], text: str) -> tuple[DataFrame, str]:
     """The columns that a scan reads, and the name of the text among them.
 
     ``text`` may lie inside a kept struct (``row.text``); it is then not read twice.
     """
+    small_batches(docs)
     if text.split(".")[0] in keep:
         return docs.select(*keep), text
     return docs.select(*keep, F.col(text).alias("_text")), "_text"
