@@ -5,10 +5,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirebook.llm import language, packing, quality, secrets, toxicity
+from hirebook.llm import byte_bpe, html_text, language, neighbours, packing, quality, secrets, toxicity
 from hirebook.llm.jaccard_join import similar_documents
 from hirebook.session import new_workspace, scratch_root
 
@@ -88,3 +90,26 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches of the documents for a byte-level model: one token a byte, and one that ends the text."""
     return packing.pack(_table(spark, data_dir, "documents"), F.octet_length("text") + 1)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page; the model learns from pages that mark up their article."""
+    pages = _table(spark, data_dir, "pages")
+    return html_text.extract(pages, html_text.train(pages))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for each one whose id is divisible by 20."""
+    return neighbours.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Token count of every document, and digests of its ids and of the text decoded from them.
+
+    ``tokenizers`` is the folder that holds the rank file; the environment variable TOKENIZER_DIR by default.
+    """
+    vocabulary = byte_bpe.read_vocabulary(spark, f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    coded = byte_bpe.decode(byte_bpe.encode(_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    return coded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
