@@ -35,11 +35,11 @@ from hirebook.llm.components import components
 from hirebook.llm.textscan import Scanner, mix, ragged, shingle_sets, small_batches, text_chunks
 from hirebook.session import new_workspace, shuffle_partitions
 
-FREQUENCY_SLOTS = 1 << 18
+FREQUENCY_SLOTS = 1 << 22
 _SLICES = 16
 SHORT_LIST = 8
 WANTED_SLOTS = 1 << 23
-BLOCK = 1 << 19
+BLOCK = 1 << 20
 _FLUSH = 1 << 19
 _FLUSH_SETS = 1 << 15  # so that they count in 16 bits
 
@@ -104,7 +104,7 @@ def signatures(own: np.ndarray, seen: np.ndarray) -> np.ndarray:
             break
         k = (size + min(widest, 4 * floor - 1)) // 7
         m = 2 if floor < 16 else 1
-        ranges = 2 * floor + 2
+        ranges = 4 * floor + 2
         cell = ((own >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1])))
         content = np.add.reduceat(mix(own), first)
