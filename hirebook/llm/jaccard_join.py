@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirebook.llm.components import components
@@ -39,7 +39,7 @@ FREQUENCY_SLOTS = 1 << 22
 _SLICES = 16
 SHORT_LIST = 8
 WANTED_SLOTS = 1 << 23
-BLOCK = 1 << 20
+BLOCK = 3 << 19
 _FLUSH = 1 << 19
 _FLUSH_SETS = 1 << 15  # so that they count in 16 bits
 
@@ -215,17 +215,18 @@ def _compare(group: pa.Table) -> pa.Table:
     sets = [_unpack(x, 3, 8) for x in group.column("shingles")]
     size = np.array([len(x) for x in sets])
     name, code = np.unique(np.concatenate(sets), return_inverse=True)
-    start = np.cumsum(size) - size
-    holder = np.repeat(np.arange(len(sets)), size)
+    del sets
+    code, start = code.astype(np.int32), np.cumsum(size) - size
+    holder = np.repeat(np.arange(len(size), dtype=np.int32), size)
     across = i[0] != j[0]
     listed = (block == j[0])[holder] if across else np.ones(len(holder), bool)
     order = np.flatnonzero(listed)[np.argsort(code[listed], kind="stable")]
     posting, found = holder[order], np.bincount(code[listed], minlength=len(name))
     first = np.cumsum(found) - found
-    part, links = np.arange(len(sets)), []
-    for x in np.flatnonzero(block == i[0]) if across else range(len(sets)):
+    part, links = np.arange(len(size)), []
+    for x in np.flatnonzero(block == i[0]) if across else range(len(size)):
         own = code[start[x] : start[x] + size[x]]
-        common = np.bincount(posting[ragged(first[own], found[own])], minlength=len(sets))
+        common = np.bincount(posting[ragged(first[own], found[own])], minlength=len(size))
         near = np.flatnonzero((100 * common >= 75 * (size[x] + size - common)) & (part != part[x]))
         joined, at = np.unique(part[near], return_index=True)
         if len(joined):
@@ -269,19 +270,32 @@ def similar_documents(docs: DataFrame, width: int = 5) -> DataFrame:
     found = emitted.repartitionById(parts, "part").mapInArrow(_pair_up, "u bigint, v bigint")
     family = stored(components(found, f"{ws}/family-steps").withColumnsRenamed({"vertex": "set_id", "root": "family"}), "families")
 
-    # Blocks of about BLOCK shingles: small families share one, a large one is cut and its blocks meet in pairs.
+    # Small families share a block of about BLOCK shingles.  A large one is cut by size class, then by
+    # hash; linked sets lie in the same or in neighbouring size classes, so only those blocks meet.
     named = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"))
     named = stored(named, "classes")
-    members = stored(family.join(named, "set_id"), "members")
-    blocks = members.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))
+    size_class = F.floor(F.log(F.col("n")) / F.log(F.lit(1.34))).cast("bigint")
+    members = stored(family.join(named, "set_id").withColumn("size_class", size_class), "members")
+    blocks = members.groupBy("family", "size_class").agg(F.sum("n").alias("n")).groupBy("family").agg(
+        F.sum("n").alias("total"),
+        F.map_from_entries(F.collect_list(F.struct("size_class", F.ceil(F.col("n") / BLOCK).alias("blocks")))).alias("blocks"))
     shared = 1 + (members.agg(F.sum("n")).first()[0] or 0) // BLOCK
-    mine = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    others = F.transform(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1),
-                         lambda o: F.struct(F.least(o, F.col("block")).alias("i"), F.greatest(o, F.col("block")).alias("j")))
-    members = stored(members.join(stored(blocks, "blocks"), "family").withColumn("block", mine).select(
-        "set_id", "doc_id", "block", others.alias("meets"),
-        F.when(F.col("blocks") > 1, F.col("family")).otherwise(F.pmod(F.xxhash64("family"), F.lit(shared))).alias("meeting"),
-        (F.col("blocks") > 1).alias("large")), "members-in-blocks")
+
+    def units(step: int) -> Column:
+        c = F.col("size_class") + step
+        n = F.coalesce(F.try_element_at("blocks", c), F.lit(0).cast("bigint"))
+        return F.when(n > 0, F.transform(F.sequence(F.lit(1).cast("bigint"), n), lambda o: c * 2**32 + o)).otherwise(F.array().cast("array<bigint>"))
+
+    own = F.col("size_class") * 2**32 + F.pmod(F.xxhash64("set_id"), F.try_element_at("blocks", F.col("size_class"))) + 1
+    large = F.col("total") > BLOCK
+    alone = F.array(F.lit(0).cast("bigint"))
+    members = stored(members.join(stored(blocks, "blocks"), "family").select(
+        "set_id", "doc_id", large.alias("large"),
+        F.when(large, F.col("family")).otherwise(F.pmod(F.xxhash64("family"), F.lit(shared))).alias("meeting"),
+        F.when(large, own).otherwise(F.lit(0)).cast("bigint").alias("block"),
+        F.when(large, F.concat(units(-1), units(0), units(1))).otherwise(alone).alias("others"),
+    ).withColumn("meets", F.transform("others", lambda o: F.struct(F.least(o, F.col("block")).alias("i"), F.greatest(o, F.col("block")).alias("j")))
+    ).drop("others"), "members-in-blocks")
 
     # A bitmap of fixed size, whatever the input, marks the documents that stand for these sets, so that
     # the third scan only carries on the texts it marks.
