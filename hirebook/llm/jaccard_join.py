@@ -92,6 +92,17 @@ def _unpack(packed: pa.BinaryScalar, first: int, last: int) -> np.ndarray:
     return out.view(np.uint64).reshape(-1)
 
 
+def _print_of(own: np.ndarray) -> bytes:
+    """A sorted set cut to 32 bits a shingle, as differences with like bytes together, which compress well."""
+    cut = (own >> np.uint64(32)).astype(np.uint32)
+    return np.diff(cut, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _read_print(packed: pa.BinaryScalar) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed.as_buffer(), np.uint8).reshape(4, -1).T).view(np.uint32).reshape(-1)
+    return np.cumsum(steps, dtype=np.uint32)
+
+
 def signatures(own: np.ndarray, seen: np.ndarray) -> np.ndarray:
     """The signatures of one non-empty sorted shingle set."""
     size, out = len(own), []
@@ -195,12 +206,12 @@ def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _prints(batches: Iterator[pa.RecordBatch], width: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The shingles, to 40 bits, of the texts whose slot is wanted."""
+    """The shingles, to 32 bits, of the texts whose slot is wanted."""
     scanner = Scanner()
     for batch in batches:
         batch = batch.filter(pa.array(wanted[batch.column(1).to_numpy()]))
         for _, data, offsets in text_chunks(iter([batch]), "text"):
-            sets = [(set_hash(own), _pack(own, 3, 8)) for own in shingle_sets(scanner, data, offsets, width) if len(own)]
+            sets = [(set_hash(own), _print_of(own)) for own in shingle_sets(scanner, data, offsets, width) if len(own)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[0] for x in sets], pa.int64()), pa.array([x[1] for x in sets], pa.binary())], ["set_id", "shingles"])
 
@@ -212,7 +223,7 @@ def _compare(group: pa.Table) -> pa.Table:
     two blocks, where each set of block i is compared with those of block j.
     """
     ids, block, i, j = (group.column(c).to_numpy() for c in ("set_id", "block", "i", "j"))
-    sets = [_unpack(x, 3, 8) for x in group.column("shingles")]
+    sets = [_read_print(x) for x in group.column("shingles")]
     size = np.array([len(x) for x in sets])
     name, code = np.unique(np.concatenate(sets), return_inverse=True)
     del sets

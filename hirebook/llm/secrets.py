@@ -125,8 +125,8 @@ def redact(docs: DataFrame, secrets: DataFrame, text: str = "text", mark: str =
     """
     has = F.coalesce(F.col(text).rlike(CANDIDATE), F.lit(False))
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    by_text = secrets.groupBy("text_key").agg(F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a)).alias("_values"))
+    by_text = secrets.select(F.col("text_key").alias("_of"), "value").groupBy("_of").agg(F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a)).alias("_values"))
     clean = F.aggregate("_values", F.col(text), lambda t, v: F.replace(t, v, F.lit(mark)))
-    hit = docs.where(has).withColumn("_key", F.xxhash64(text)).join(by_text, F.col("_key") == F.col("text_key"), "left")
+    hit = docs.where(has).withColumn("_key", F.xxhash64(text)).join(by_text, F.col("_key") == F.col("_of"), "left")
     hit = hit.select(*[F.coalesce(clean, F.col(text)).alias(text) if name == text else c for name, c in zip(docs.columns, columns)])
     return docs.where(~has).unionAll(hit)
