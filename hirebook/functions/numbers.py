@@ -13,33 +13,49 @@ DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 INTEGER_LITERAL = r"^-?\d+\z"
 
 
+_PARTS = r"^([+-]?)(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?\z"
+
+
+def _digits(text: Column) -> tuple[Column, Column]:
+    """All digits of a decimal number, and how many of them, exponent included, stand behind the point."""
+    fraction, exponent = F.regexp_extract(text, _PARTS, 3), F.regexp_extract(text, _PARTS, 4)
+    far = F.when(exponent.startswith("-"), F.lit(-(10**12))).otherwise(F.lit(10**12))
+    shift = F.when(exponent == "", F.lit(0).cast("bigint")).otherwise(F.coalesce(exponent.try_cast("int").cast("bigint"), far))
+    return F.concat(F.regexp_extract(text, _PARTS, 2), fraction), F.length(fraction) - shift
+
+
+def _is_whole(digits: Column, behind: Column) -> Column:
+    """True when every digit behind the point is a zero; nothing is rounded."""
+    kept = F.length(F.regexp_replace(digits, r"0+\z", ""))
+    return (kept == 0) | (F.length(digits) - kept >= behind)
+
+
 def whole_long(text: Column) -> Column:
     """The 64-bit integer a text holds, or null.
 
     Surrounding spaces are ignored.  ``'12'``, ``'12.0'`` and ``'1e2'`` give
-    12, 12 and 100; ``'3.5'``, ``'abc'``, an empty text, null and values beyond
-    the signed 64-bit range give null.  The value goes through a decimal so
-    that fractions are seen, then through ``try_cast`` so that nothing raises
-    under ANSI mode.
+    12, 12 and 100; ``'3.5'``, ``'1e-30'``, ``'abc'``, an empty text, null and
+    values beyond the signed 64-bit range give null.  The value is decided from
+    its digits and exponent, however many there are.
     """
     trimmed = F.trim(text)
-    dec = trimmed.try_cast("decimal(38,18)")
-    return F.when(
-        trimmed.rlike(DECIMAL_TEXT) & (dec == F.floor(dec)),
-        dec.try_cast("bigint"),
+    digits, behind = _digits(trimmed)
+    size = F.length(digits) - behind
+    whole = (
+        F.when(F.regexp_replace(digits, "0+", "") == "", F.lit("0"))
+        .when(size > 400, F.lit(None).cast("string"))
+        .otherwise(F.rpad(digits, size.cast("int"), "0"))
+    )
+    return F.when(trimmed.rlike(r"^[+-]?\d+\z"), trimmed.try_cast("bigint")).when(
+        trimmed.rlike(DECIMAL_TEXT) & _is_whole(digits, behind),
+        F.concat(F.regexp_extract(trimmed, _PARTS, 1), whole).try_cast("bigint"),
     )
 
 
 def is_whole_number_text(text: Column) -> Column:
-    """True when a JSON number's text has no fractional part (``3.0``, ``1e2``).
+    """True when a JSON number's text has no fractional part (``3.0``, ``1e2``, ``1e30``).
 
-    Numbers too large for a decimal fall back to a double test, so a huge
-    integer is still recognised as whole.
+    Numbers beyond the range of a double are not whole numbers.
     """
-    dec = text.try_cast("decimal(38,18)")
-    dbl = text.try_cast("double")
-    return F.coalesce(
-        F.when(dec.isNotNull(), dec == F.floor(dec)),
-        text.rlike(INTEGER_LITERAL)
-        | (dbl.isNotNull() & ~F.isnan(dbl) & (F.abs(dbl) < F.lit(float("inf"))) & (dbl == F.floor(dbl))),
-    )
+    return text.rlike(INTEGER_LITERAL) | (
+        text.rlike(DECIMAL_TEXT) & _is_whole(*_digits(text)) & (F.abs(text.try_cast("double")) < F.lit(float("inf"))))

@@ -25,10 +25,6 @@ from hirebook.sources.history import ScannedLines, detect_delimiters, header_fie
 ID_COLUMNS = ["employee_id", "department_id", "job_id"]
 FOREIGN_KEYS = ["department_id", "job_id"]
 
-# Above this many manifest files the per-file numbering offsets are joined
-# without a broadcast hint.
-BROADCAST_FILE_LIMIT = 100_000
-
 
 @dataclass
 class HistoryScan:
@@ -150,7 +146,7 @@ def unparsed_dates(scan: HistoryScan) -> DataFrame:
     )
 
 
-def staged_text(scan: HistoryScan, broadcast_offsets: bool = True) -> DataFrame:
+def staged_text(scan: HistoryScan) -> DataFrame:
     """The staged CSV lines of each detected file: a header row (row 0), then
     the kept lines in line order, numbered from 1."""
     quoted = F.array(*[csv_quote(F.get(F.col("staged"), F.lit(i))) for i in range(max(scan.widest, 1))])
@@ -160,7 +156,7 @@ def staged_text(scan: HistoryScan, broadcast_offsets: bool = True) -> DataFrame:
         F.array_join(F.slice(quoted, 1, F.greatest(F.size("staged"), F.lit(1))), ",").alias("text"),
     )
     numbered = number_rows(body, ["line_no"], groups=["file_name"], out="row_no",
-                           broadcast_offsets=broadcast_offsets).select("file_name", "row_no", "text")
+                           broadcast_offsets=False).select("file_name", "row_no", "text")
     header = scan.delimiters.where(F.col("delimiter").isNotNull()).select(
         "file_name", F.lit(0).cast("bigint").alias("row_no"), F.array_join("headers", ",").alias("text")
     )
@@ -303,8 +299,7 @@ class HistoricalLoad:
 
     @property
     def staged(self) -> DataFrame:
-        many = self.scan.manifest.count() > BROADCAST_FILE_LIMIT
-        return staged_text(self.scan, broadcast_offsets=not many)
+        return staged_text(self.scan)
 
 
 def historical_load(manifest: DataFrame, lines: DataFrame, stage_dir: str | None = None) -> HistoricalLoad:

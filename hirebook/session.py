@@ -29,6 +29,8 @@ def scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that every executor reaches")
     if not root:
         root = tempfile.mkdtemp(prefix="hirebook-")
         spark.conf.set(CHECKPOINT_CONF, root)
@@ -45,16 +47,3 @@ def new_workspace(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def spread(df):
-    """Give CPU-heavy per-row work at least one partition per core.
-
-    A small table stored as one Parquet split is read by one task; parsing
-    its rows would then use one core.  When a frame has fewer partitions than
-    the cluster's default parallelism it is spread round-robin; a large input
-    already has more splits than cores and is left as it is, so no shuffle is
-    added at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirebook.functions.csv import CANDIDATE_DELIMITERS, clean_field, field_count, split_by
-from hirebook.session import spread
 
 
 def detect_delimiters(manifest: DataFrame, lines: DataFrame) -> DataFrame:
@@ -95,7 +94,7 @@ def scan_lines(delimiters: DataFrame, lines: DataFrame, widest: int | None = Non
     if widest is None:
         widest = max_width(delimiters)
     detected = delimiters.where(F.col("delimiter").isNotNull())
-    split = spread(lines).where(F.col("text") != "").join(detected, "file_name")
+    split = lines.where(F.col("text") != "").join(detected, "file_name")
     # Each expensive value is produced once, as the output of a one-element
     # generator: filters above it then refer to a plain column instead of
     # inlining (and re-running) the splitting expression.

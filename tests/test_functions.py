@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import brute_force as bf
 from hirebook.functions.csv import clean_field, field_count, split_raw
 from hirebook.functions.dates import history_timestamp, request_timestamp
-from hirebook.functions.numbers import whole_long
+from hirebook.functions.numbers import is_whole_number_text, whole_long
 from hirebook.functions.text import is_blank
 
 
@@ -28,6 +28,12 @@ def test_whole_long(spark):
     assert got[7:11] == [None, None, None, None]
 
 
+def test_numbers_are_decided_by_their_digits(spark):
+    values = ["1e-30", "3.0000000000000000001", "1e22", "1e30", "123456789012345678901234.0", "0e-99", "1200e-2", "-0.0", "1e99999999999"]
+    assert _eval(spark, values, whole_long) == [None, None, None, None, None, 0, 12, 0, None]
+    assert _eval(spark, values, is_whole_number_text) == [False, False, True, True, True, True, True, True, False]
+
+
 def test_request_dates(spark):
     accepted = ["2021-07-27", "2021-07-27T16:02:08", "2021-07-27T16:02:08Z", "2021-7-4", "2021-1-2T3:4:5Z"]
     rejected = ["2021-02-30", "2021-07-27 16:02:08", "2021-07-27T16:02:08.5Z", "2021-07-27T16:02:08+02:00",
