@@ -360,7 +360,7 @@ def stream_hires_by_quarter(spark: SparkSession, data_dir: str, year: int = DEFA
     source, glob = _stream_source(spark, data_dir, "hired_employees")
     report_stream.run_hires_by_quarter(spark, source, d, j, f"{ws}/checkpoint", f"{ws}/result", year,
                                        file_glob=glob)
-    return report_stream.latest_result(spark, f"{ws}/result")
+    return report_stream.latest_result(spark, f"{ws}/checkpoint", f"{ws}/result")
 
 
 def stream_departments_above_mean(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -369,4 +369,4 @@ def stream_departments_above_mean(spark: SparkSession, data_dir: str, year: int
     source, glob = _stream_source(spark, data_dir, "hired_employees")
     report_stream.run_departments_above_mean(spark, source, d, f"{ws}/checkpoint", f"{ws}/result", year,
                                              file_glob=glob)
-    return report_stream.latest_result(spark, f"{ws}/result")
+    return report_stream.latest_result(spark, f"{ws}/checkpoint", f"{ws}/result")

@@ -178,9 +178,15 @@ SELECT id, name, hired FROM counts WHERE hired > (SELECT avg(hired) FROM counts)
 
 
 def create_report_views(spark, hires_sql: str, departments_sql: str, jobs_sql: str, year: int = 2021,
-                        quarter_view: str = QUARTER_VIEW, top_view: str = DEPARTMENTS_TOP_VIEW) -> tuple[str, str]:
-    """Create or replace both report views over the given table SQL sources."""
+                        quarter_view: str = QUARTER_VIEW, top_view: str = DEPARTMENTS_TOP_VIEW,
+                        in_catalog: bool = False) -> tuple[str, str]:
+    """Create or replace both report views over the given table SQL sources.
+
+    The views end with the session, or, with ``in_catalog``, stay in the
+    session's catalog, where other sessions and dashboards can read them.
+    """
+    kind = "VIEW" if in_catalog else "TEMP VIEW"
     params = dict(hires=hires_sql, departments=departments_sql, jobs=jobs_sql, year=year, next_year=year + 1)
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW `{quarter_view}` AS {QUARTER_VIEW_SQL.format(**params)}")
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW `{top_view}` AS {DEPARTMENTS_TOP_VIEW_SQL.format(**params)}")
+    spark.sql(f"CREATE OR REPLACE {kind} `{quarter_view}` AS {QUARTER_VIEW_SQL.format(**params)}")
+    spark.sql(f"CREATE OR REPLACE {kind} `{top_view}` AS {DEPARTMENTS_TOP_VIEW_SQL.format(**params)}")
     return quarter_view, top_view

@@ -1,8 +1,9 @@
 """Avro snapshots of whole tables.
 
-Each table has one current snapshot under ``<snapshot_root>/<table>/``.  A
-backup writes a new version beside the old one and publishes it with a
-folder rename, so a failed backup leaves the previous snapshot in place.
+Each table has one snapshot, the folder ``<snapshot_root>/<table>``.  A backup
+writes beside it and takes its place by a folder rename, so a failed backup
+leaves the previous snapshot as it was.  The replaced snapshot moves to
+``<snapshot_root>/_replaced``: deleting it is for the owner of the folder.
 Avro files carry their schema; timestamps are written as microsecond
 instants, so rows and types survive the round trip.
 
@@ -18,7 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirebook.sources.warehouse import FileSystem, Warehouse, latest_version
+from hirebook.sources.warehouse import FileSystem, Warehouse
 
 # The built-in short name needs the spark-avro package on the class path; the
 # data source's class name works wherever its classes are present.
@@ -38,47 +39,49 @@ def _avro_format(spark: SparkSession) -> str:
         return AVRO_FORMATS[0]
 
 
-def snapshot_dir(snapshot_root: str, table: str, fs: FileSystem) -> str | None:
-    base = f"{snapshot_root.rstrip('/')}/{table}"
-    v = latest_version(fs, base, "snapshot")
-    return None if v is None else f"{base}/snapshot={v}"
+def snapshot_dir(snapshot_root: str, table: str) -> str:
+    return f"{snapshot_root.rstrip('/')}/{table}"
 
 
 def backup_table(spark: SparkSession, warehouse: Warehouse, table: str, snapshot_root: str) -> str:
-    """Export the whole table to a new Avro snapshot; returns its folder.
+    """Export the whole table to its Avro snapshot, replacing the earlier one; returns its folder.
 
     A table that does not exist raises :class:`LookupError` and writes nothing.
     """
     if not warehouse.exists(table):
         raise LookupError(f"table {table!r} does not exist")
     fs = warehouse.fs
-    base = f"{snapshot_root.rstrip('/')}/{table}"
-    current = latest_version(fs, base, "snapshot")
-    staging = f"{base}/_staging-{uuid.uuid4().hex}"
+    target = snapshot_dir(snapshot_root, table)
+    attempt = uuid.uuid4().hex
+    staging = f"{snapshot_root.rstrip('/')}/_staging-{table}-{attempt}"
     warehouse.read(table).write.format(_avro_format(spark)).save(staging)
-    target = f"{base}/snapshot={0 if current is None else current + 1}"
+    if fs.exists(target):
+        replaced = f"{snapshot_root.rstrip('/')}/_replaced"
+        fs.mkdirs(replaced)
+        fs.rename(target, f"{replaced}/{table}-{attempt}")
     fs.rename(staging, target)
     return target
 
 
 def read_snapshot(spark: SparkSession, snapshot_root: str, table: str) -> DataFrame:
-    """The current snapshot of a table, checked to be complete and readable."""
-    fs = FileSystem(spark)
-    path = snapshot_dir(snapshot_root, table, fs)
-    if path is None:
+    """The snapshot of a table, checked to be complete and readable."""
+    return _counted_snapshot(spark, snapshot_root, table)[0]
+
+
+def _counted_snapshot(spark: SparkSession, snapshot_root: str, table: str) -> tuple[DataFrame, int]:
+    path = snapshot_dir(snapshot_root, table)
+    if not FileSystem(spark).exists(path):
         raise SnapshotError(f"no snapshot of {table!r} under {snapshot_root}")
     try:
         df = spark.read.format(_avro_format(spark)).load(path)
-        df.count()
+        return df, df.count()
     except Exception as exc:
         raise SnapshotError(f"snapshot of {table!r} at {path} cannot be read: {exc}") from exc
-    return df
 
 
 def restore_table(spark: SparkSession, warehouse: Warehouse, table: str, snapshot_root: str) -> DataFrame:
     """Replace a table with its snapshot's rows; returns the restored table."""
-    snap = read_snapshot(spark, snapshot_root, table)
-    expected = snap.count()
+    snap, expected = _counted_snapshot(spark, snapshot_root, table)
 
     def verify(staged: DataFrame) -> None:
         if staged.count() != expected:

@@ -3,7 +3,10 @@
 A table lives in ``<root>/<table>/`` as generations of commits::
 
     <root>/<table>/gen=<g>/commit=<token>/part-*.parquet
+    <root>/<table>/gen=<g>/_number/value=<g>/part-*.parquet
 
+The second folder holds the generation's number in one row, so that a view
+can find the newest generation, even an empty one, each time it is queried.
 Reads take the highest generation and every commit in it; appends add a new
 commit to it, so a writer never rewrites rows it did not produce.  A commit
 token is chosen by the writer: a stream uses ``<query id>-<batch id>``, so a
@@ -70,17 +73,19 @@ class FileSystem:
 
 
 def write_once(df: DataFrame, path: str) -> bool:
-    """Write ``df`` as Parquet to ``path`` unless an earlier attempt finished it.
+    """Write ``df`` as Parquet to ``path`` unless an earlier attempt published it.
 
-    A finished write leaves a ``_SUCCESS`` marker; a replayed attempt then
-    writes nothing, so a replay never removes or doubles committed files.  A
-    failed attempt leaves only its ``_temporary`` folder, which readers skip,
-    and the new attempt adds its files beside it.  Returns True when written.
+    Each attempt writes to a folder of its own, which readers skip, and is
+    published by renaming that folder.  ``path`` therefore holds all rows of
+    one attempt or doesn't exist: a stopped attempt leaves nothing in it, and
+    a replay neither removes nor doubles rows.  Returns True when written.
     """
     fs = FileSystem(df.sparkSession)
-    if fs.exists(f"{path}/_SUCCESS"):
+    if fs.exists(path):
         return False
-    df.write.mode("append").parquet(path)
+    attempt = f"{path.rsplit('/', 1)[0]}/_attempt-{uuid.uuid4().hex}"
+    df.write.parquet(attempt)
+    fs.rename(attempt, path)
     return True
 
 
@@ -119,7 +124,9 @@ class Warehouse:
         """Create an empty first generation (idempotent)."""
         if self.generation(name) is None:
             schema = schema or self.specs[name].schema
-            self._write(self.spark.createDataFrame([], schema), f"{self.generation_dir(name, 0)}/commit=init")
+            staging = f"{self.table_dir(name)}/_staging-{uuid.uuid4().hex}"
+            self._write(self.spark.createDataFrame([], schema), f"{staging}/commit=init")
+            self._publish(name, staging, 0)
 
     # -- reads ----------------------------------------------------------
     def read(self, name: str, exclude_commit: str | None = None) -> DataFrame:
@@ -152,24 +159,31 @@ class Warehouse:
         return conform(out, spec) if spec is not None else out
 
     def sql_source(self, name: str) -> str:
-        """SQL text that reads the table's current generation.
+        """SQL text that reads the table's current rows.
 
-        A view defined over this text lists the files again at each query, so
-        it sees commits appended after it was created.
+        A view defined over this text lists the files and picks the newest
+        generation at each query, so it sees later appends and restores.
         """
         spec = self.specs[name]
         cols = ", ".join(f"`{c}`" for c in spec.columns)
         if self.generation(name) is None:
             self.create(name)
-        parts = [f"SELECT {cols} FROM parquet.`{self.generation_dir(name)}`"]
+        newest = f"(SELECT max(generation) FROM parquet.`{self.table_dir(name)}/gen=*/_number/value=*`)"
+        parts = [f"SELECT {cols} FROM parquet.`{self.table_dir(name)}` WHERE gen = {newest}"]
         if self.generation(name) == 0 and name in self.bases:
-            parts.append(f"SELECT {cols} FROM parquet.`{self.bases[name]}`")
+            parts.append(f"SELECT {cols} FROM parquet.`{self.bases[name]}` WHERE {newest} = 0")
         return " UNION ALL ".join(parts)
 
     # -- writes ---------------------------------------------------------
     def _write(self, df: DataFrame, path: str) -> None:
         write_once(df, path)
 
+    def _publish(self, name: str, staging: str, gen: int) -> None:
+        """Make a staged folder the table's generation ``gen``."""
+        number = self.spark.range(1).select(F.lit(gen).alias("generation")).coalesce(1)
+        self._write(number, f"{staging}/_number/value={gen}")
+        self.fs.rename(staging, self.generation_dir(name, gen))
+
     def append(self, name: str, df: DataFrame, token: str | None = None) -> str:
         """Append rows by column name; returns the commit token.
 
@@ -179,7 +193,7 @@ class Warehouse:
         token = token or uuid.uuid4().hex
         spec = self.specs.get(name)
         rows = conform(df, spec) if spec is not None else df
-        if self.generation(name) is None and name not in self.bases:
+        if self.generation(name) is None:
             self.create(name, rows.schema)
         self._write(rows, f"{self.generation_dir(name)}/commit={token}")
         return token
@@ -197,7 +211,7 @@ class Warehouse:
         staged = self.spark.read.option("basePath", staging).parquet(staging).drop("commit")
         if verify is not None:
             verify(staged)
-        self.fs.rename(staging, self.generation_dir(name, new_gen))
+        self._publish(name, staging, new_gen)
         return new_gen
 
     def next_id(self, name: str, exclude_commit: str | None = None) -> int:

@@ -39,6 +39,15 @@ def checkpoint_query_id(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(text)["id"]
 
 
+def start_stream(writer, checkpoint: str, available_now: bool):
+    """Start a stream; with ``available_now``, return once it has read all its input."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
 def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
                    file_glob: str | None = None) -> DataFrame:
     """Request rows as a stream of Parquet files arriving in ``source``.
@@ -80,12 +89,8 @@ def run_validated_ingest(
         if after_batch is not None:
             after_batch(batch_id, run)
 
-    writer = request_stream(spark, source, max_files_per_trigger, file_glob).writeStream.foreachBatch(each_batch).option(
-        "checkpointLocation", checkpoint)
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    requests = request_stream(spark, source, max_files_per_trigger, file_glob)
+    return start_stream(requests.writeStream.foreachBatch(each_batch), checkpoint, available_now)
 
 
 def insert_log(spark: SparkSession, warehouse: Warehouse, log_table: str = "insert_log") -> DataFrame:
@@ -102,6 +107,7 @@ def run_reject_counts(
     counts_dir: str,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
+    available_now: bool = True,
 ):
     """Count rejected requests per endpoint and reported rule, as they arrive.
 
@@ -116,15 +122,8 @@ def run_reject_counts(
         counts = first.groupBy("endpoint", "rule").agg(F.sum("copies").alias("requests"))
         write_once(counts, f"{counts_dir}/commit={qid}-{batch_id}")
 
-    query = (
-        request_stream(spark, source, max_files_per_trigger, file_glob)
-        .writeStream.foreachBatch(each_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
+    requests = request_stream(spark, source, max_files_per_trigger, file_glob)
+    return start_stream(requests.writeStream.foreachBatch(each_batch), checkpoint, available_now)
 
 
 def reject_counts(spark: SparkSession, counts_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from helpers import departments_df, employee, hires_df, jobs_df, requests_df
 from hirebook.plans import ingest, reports
 from hirebook.sources import snapshots
-from hirebook.sources.warehouse import Warehouse
+from hirebook.sources.warehouse import FileSystem, Warehouse
 
 
 @pytest.fixture()
@@ -98,6 +98,7 @@ def test_backup_append_restore_round_trip(spark, tmp_dir):
     ingest.generate_employees(spark, wh, 2)
     snapshots.backup_table(spark, wh, "hired_employees", snaps)
     assert snapshots.read_snapshot(spark, snaps, "hired_employees").count() == 5
+    assert [d for d in wh.fs.list_dirs(snaps) if not d.startswith("_")] == ["hired_employees"]
 
 
 def test_failed_restore_leaves_table_unchanged(spark, tmp_dir):
@@ -106,7 +107,7 @@ def test_failed_restore_leaves_table_unchanged(spark, tmp_dir):
     with pytest.raises(snapshots.SnapshotError):
         snapshots.restore_table(spark, wh, "jobs", f"{tmp_dir}/none")
     # A snapshot folder holding a file that is not Avro is made up for the test.
-    bad = f"{tmp_dir}/bad/jobs/snapshot=0"
+    bad = f"{tmp_dir}/bad/jobs"
     spark.createDataFrame([("not avro",)], "v string").write.text(bad)
     with pytest.raises(snapshots.SnapshotError):
         snapshots.restore_table(spark, wh, "jobs", f"{tmp_dir}/bad")
@@ -140,6 +141,51 @@ def test_views_see_later_appends(spark, tmp_dir):
     assert [tuple(r) for r in spark.table(tv).collect()] == [(2, "Legal", 2)]
 
 
+def test_views_follow_restores_and_live_in_the_catalog(spark, tmp_dir):
+    base = f"{tmp_dir}/departments"
+    departments_df(spark, [(1, "Sales")]).write.parquet(base)
+    wh = Warehouse(spark, f"{tmp_dir}/wh", {"departments": base})
+    wh.append("jobs", jobs_df(spark, [(1, "Analyst")]))
+    wh.append("hired_employees", hires_df(spark, [(1, "A", dt.datetime(2021, 2, 1), 1, 1)]))
+    sources = [wh.sql_source(t) for t in ("hired_employees", "departments", "jobs")]
+    temp, _ = reports.create_report_views(spark, *sources, 2021, "restored_quarter", "restored_top")
+    kept, _ = reports.create_report_views(spark, *sources, 2021, "kept_quarter", "kept_top", in_catalog=True)
+    snapshots.backup_table(spark, wh, "hired_employees", f"{tmp_dir}/snaps")
+    wh.append("hired_employees", hires_df(spark, [(2, "B", dt.datetime(2021, 5, 1), 1, 1)]))
+    snapshots.restore_table(spark, wh, "hired_employees", f"{tmp_dir}/snaps")
+    wh.append("hired_employees", hires_df(spark, [(3, "C", dt.datetime(2021, 8, 1), 1, 1)]))
+    other = spark.newSession()
+    other.conf.set("spark.sql.session.timeZone", "UTC")
+    for view in (spark.table(temp), other.table(kept)):
+        assert [tuple(r) for r in view.collect()] == [("Sales", "Analyst", 1, 0, 1, 0)]
+    # A restore to no rows empties the report, and a replaced base is no longer read.
+    wh.replace("hired_employees", hires_df(spark, []))
+    assert spark.table(temp).count() == 0
+    wh.append("hired_employees", hires_df(spark, [(4, "D", dt.datetime(2021, 2, 1), 1, 1)]))
+    wh.replace("departments", departments_df(spark, [(1, "Legal")]))
+    assert [r.department_name for r in other.table(kept).collect()] == ["Legal"]
+    for view in ("kept_quarter", "kept_top"):
+        spark.sql(f"DROP VIEW {view}")
+
+
+def test_a_stopped_commit_leaves_no_rows_behind(spark, tmp_dir, monkeypatch):
+    wh = Warehouse(spark, f"{tmp_dir}/wh")
+    rows = jobs_df(spark, [(1, "A"), (2, "B"), (3, "C")])
+    wh.create("jobs")
+
+    def stopped(self, src, dst):
+        raise OSError("stopped before publishing")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(FileSystem, "rename", stopped)
+        with pytest.raises(OSError):
+            wh.append("jobs", rows, "batch-1")
+    assert wh.read("jobs").count() == 0
+    wh.append("jobs", rows, "batch-1")
+    wh.append("jobs", rows, "batch-1")
+    assert _ids(wh.read("jobs"), "job_id") == [1, 2, 3]
+
+
 def test_names_only_departments(spark):
     decoded_rows = requests_df(spark, [(1, "departments", [{"department_name": "A"}, {"department_name": 5}, {}], 0),
                                        (2, "jobs", [{"department_name": "B"}], 0)])

@@ -71,10 +71,37 @@ def test_live_reports_equal_batch_reports(spark, tmp_dir):
     all_hires = hires_df(spark, [r for b in batches for r in b])
     report_stream.run_hires_by_quarter(spark, inbox, d, j, f"{tmp_dir}/c1", f"{tmp_dir}/r1", 2021,
                                        max_files_per_trigger=1)
-    got = sorted(tuple(r) for r in report_stream.latest_result(spark, f"{tmp_dir}/r1").collect())
+    got = sorted(tuple(r) for r in report_stream.latest_result(spark, f"{tmp_dir}/c1", f"{tmp_dir}/r1").collect())
     assert got == sorted(tuple(r) for r in reports.hires_by_quarter(all_hires, d, j, 2021).collect())
     report_stream.run_departments_above_mean(spark, inbox, d, f"{tmp_dir}/c2", f"{tmp_dir}/r2", 2021,
                                              max_files_per_trigger=1)
-    got = sorted(tuple(r) for r in report_stream.latest_result(spark, f"{tmp_dir}/r2").collect())
+    got = sorted(tuple(r) for r in report_stream.latest_result(spark, f"{tmp_dir}/c2", f"{tmp_dir}/r2").collect())
     assert got == sorted(tuple(r) for r in reports.departments_above_mean(all_hires, d, 2021).collect())
     assert got == [(2, "Legal", 3)]
+
+
+def test_reports_restart_after_a_stop_behind_the_result(spark, tmp_dir):
+    d, j = departments_df(spark, [(1, "Sales"), (2, "Legal")]), jobs_df(spark, [(1, "Analyst")])
+    inbox, out = f"{tmp_dir}/hires", f"{tmp_dir}/out"
+    for i, department in enumerate([1, 2, 2]):
+        hires_df(spark, [(i, "A", dt.datetime(2021, 1, 5), department, 1)]).coalesce(1).write.mode("append").parquet(inbox)
+
+    def stop(batch_id):
+        if batch_id == 1:
+            raise RuntimeError("simulated stop after the result is written")
+
+    def quarters(ckpt, **more):
+        report_stream.run_hires_by_quarter(spark, inbox, d, j, ckpt, f"{out}/quarter", max_files_per_trigger=1, **more)
+
+    def top(ckpt, **more):
+        report_stream.run_departments_above_mean(spark, inbox, d, ckpt, f"{out}/top", max_files_per_trigger=1, **more)
+
+    for run, name, expected in ((quarters, "quarter", [("Legal", "Analyst", 2, 0, 0, 0), ("Sales", "Analyst", 1, 0, 0, 0)]),
+                                (top, "top", [(2, "Legal", 2)])):
+        first, second = f"{tmp_dir}/{name}-1", f"{tmp_dir}/{name}-2"
+        with pytest.raises(StreamingQueryException):
+            run(first, after_batch=stop)
+        run(first)
+        run(second)  # a new checkpoint counts anew, beside the results of the first
+        for ckpt in (first, second):
+            assert sorted(tuple(r) for r in report_stream.latest_result(spark, ckpt, f"{out}/{name}").collect()) == expected
