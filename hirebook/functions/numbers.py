@@ -5,29 +5,39 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number: optional sign, digits with an optional point (or a
-# leading point), and an optional exponent.
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+# An integer literal: optional sign and digits only.
+_INTEGER = r"^[+-]?\d+\z"
 
 # A JSON integer literal: optional minus and digits only.
 INTEGER_LITERAL = r"^-?\d+\z"
 
+# A decimal number without an exponent whose digits behind the point are zeros.
+_ZERO_FRACTION = r"^[+-]?(?:\d+\.?0*|\.0+)\z"
 
-_PARTS = r"^([+-]?)(\d*)\.?(\d*)(?:[eE]([+-]?\d+))?\z"
+# A decimal number with an exponent.
+_WITH_EXPONENT = r"^[+-]?(?:\d+\.?\d*|\.\d+)[eE][+-]?\d+\z"
 
+# A number whose digits are all zeros.
+_ZERO = r"^[+-]?[0.]+(?:[eE]|\z)"
 
-def _digits(text: Column) -> tuple[Column, Column]:
-    """All digits of a decimal number, and how many of them, exponent included, stand behind the point."""
-    fraction, exponent = F.regexp_extract(text, _PARTS, 3), F.regexp_extract(text, _PARTS, 4)
-    far = F.when(exponent.startswith("-"), F.lit(-(10**12))).otherwise(F.lit(10**12))
-    shift = F.when(exponent == "", F.lit(0).cast("bigint")).otherwise(F.coalesce(exponent.try_cast("int").cast("bigint"), far))
-    return F.concat(F.regexp_extract(text, _PARTS, 2), fraction), F.length(fraction) - shift
 
+def _exponent_makes_whole(text: Column) -> Column:
+    """True when a number's exponent leaves no digit but zeros behind the point."""
+    exponent = F.regexp_extract(text, r"[eE](.+)\z", 1)
+    beyond = F.when(exponent.startswith("-"), F.lit(-(2**31))).otherwise(F.lit(2**31))
+    moved = F.coalesce(exponent.try_cast("int").cast("bigint"), beyond.cast("bigint"))
+    behind = F.length(F.regexp_extract(text, r"\.(\d*[1-9])?0*[eE]", 1))
+    spare = F.length(F.regexp_extract(text, r"(0*)(?:\.0*)?[eE]", 1))
+    return F.when(behind > 0, moved >= behind).otherwise(moved >= -spare) | text.rlike(_ZERO)
 
-def _is_whole(digits: Column, behind: Column) -> Column:
-    """True when every digit behind the point is a zero; nothing is rounded."""
-    kept = F.length(F.regexp_replace(digits, r"0+\z", ""))
-    return (kept == 0) | (F.length(digits) - kept >= behind)
+
+def _is_whole(text: Column) -> Column:
+    """True for a decimal number without a fractional part.
+
+    Exponents are rare, so a number without one costs a single match.
+    """
+    return F.when(text.rlike(_ZERO_FRACTION), F.lit(True)).otherwise(
+        text.rlike(_WITH_EXPONENT) & _exponent_makes_whole(text))
 
 
 def whole_long(text: Column) -> Column:
@@ -35,20 +45,14 @@ def whole_long(text: Column) -> Column:
 
     Surrounding spaces are ignored.  ``'12'``, ``'12.0'`` and ``'1e2'`` give
     12, 12 and 100; ``'3.5'``, ``'1e-30'``, ``'abc'``, an empty text, null and
-    values beyond the signed 64-bit range give null.  The value is decided from
-    its digits and exponent, however many there are.
+    values beyond the signed 64-bit range give null.  Whether a value is whole
+    is decided from its digits and exponent, however many there are.
     """
     trimmed = F.trim(text)
-    digits, behind = _digits(trimmed)
-    size = F.length(digits) - behind
-    whole = (
-        F.when(F.regexp_replace(digits, "0+", "") == "", F.lit("0"))
-        .when(size > 400, F.lit(None).cast("string"))
-        .otherwise(F.rpad(digits, size.cast("int"), "0"))
-    )
-    return F.when(trimmed.rlike(r"^[+-]?\d+\z"), trimmed.try_cast("bigint")).when(
-        trimmed.rlike(DECIMAL_TEXT) & _is_whole(digits, behind),
-        F.concat(F.regexp_extract(trimmed, _PARTS, 1), whole).try_cast("bigint"),
+    return F.when(trimmed.rlike(_INTEGER), trimmed.try_cast("bigint")).when(
+        _is_whole(trimmed),
+        F.when(trimmed.rlike(_ZERO), F.lit(0).cast("bigint")).otherwise(
+            trimmed.try_cast("decimal(38,0)").try_cast("bigint")),
     )
 
 
@@ -57,5 +61,4 @@ def is_whole_number_text(text: Column) -> Column:
 
     Numbers beyond the range of a double are not whole numbers.
     """
-    return text.rlike(INTEGER_LITERAL) | (
-        text.rlike(DECIMAL_TEXT) & _is_whole(*_digits(text)) & (F.abs(text.try_cast("double")) < F.lit(float("inf"))))
+    return text.rlike(INTEGER_LITERAL) | (_is_whole(text) & (F.abs(text.try_cast("double")) < F.lit(float("inf"))))

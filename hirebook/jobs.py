@@ -237,19 +237,19 @@ def malformed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_type_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return val.record_type_errors(_validation(spark, data_dir))
+    return val.record_type_errors(val.validate(_decoded(spark, data_dir)))
 
 
 def blank_text_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return val.blank_text_records(_validation(spark, data_dir))
+    return val.blank_text_records(val.validate(_decoded(spark, data_dir)))
 
 
 def employee_batch_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return val.employee_batch_sizes(_validation(spark, data_dir))
+    return val.employee_batch_sizes(_decoded(spark, data_dir))
 
 
 def request_hire_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return val.request_hire_dates(_validation(spark, data_dir))
+    return val.request_hire_dates(val.validate(_decoded(spark, data_dir)))
 
 
 def record_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:

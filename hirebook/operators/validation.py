@@ -169,12 +169,16 @@ class Validation:
 
 def validate(
     decoded: DataFrame,
-    departments: DataFrame,
-    jobs: DataFrame,
+    departments: DataFrame | None = None,
+    jobs: DataFrame | None = None,
     min_records: int = DEFAULT_MIN_RECORDS,
     max_records: int = DEFAULT_MAX_RECORDS,
 ) -> Validation:
-    """Attach every rule to the decoded rows of :func:`decode_requests`."""
+    """Attach the rules to the decoded rows of :func:`decode_requests`.
+
+    Without ``departments`` or ``jobs``, the rule that looks ids up there is
+    left out and its table isn't read.
+    """
     ep = F.col("endpoint")
     pos = F.col("pos")
     is_element = pos.isNotNull()
@@ -218,15 +222,14 @@ def validate(
                                         integer_value(F.col("job_id__type"), F.col("job_id__value"))))
     )
 
-    dept_ids = departments.where(F.col("department_id").isNotNull()).select(
-        F.col("department_id").alias("_dept_id")).distinct().withColumn("_dept_found", F.lit(True))
-    job_ids = jobs.where(F.col("job_id").isNotNull()).select(
-        F.col("job_id").alias("_job_id")).distinct().withColumn("_job_found", F.lit(True))
-    df = (
-        df.join(dept_ids, F.col("department_value") == F.col("_dept_id"), "left")
-        .join(job_ids, F.col("job_value") == F.col("_job_id"), "left")
-        .drop("_dept_id", "_job_id")
-    )
+    if departments is not None:
+        dept_ids = departments.where(F.col("department_id").isNotNull()).select(
+            F.col("department_id").alias("_dept_id")).distinct().withColumn("_dept_found", F.lit(True))
+        df = df.join(dept_ids, F.col("department_value") == F.col("_dept_id"), "left").drop("_dept_id")
+    if jobs is not None:
+        job_ids = jobs.where(F.col("job_id").isNotNull()).select(
+            F.col("job_id").alias("_job_id")).distinct().withColumn("_job_found", F.lit(True))
+        df = df.join(job_ids, F.col("job_value") == F.col("_job_id"), "left").drop("_job_id")
 
     rules: list[Column] = [
         F.when(F.col("body_kind") != "array", _failure(1, F.lit(None), 0, 0, None, "payload")),
@@ -249,14 +252,14 @@ def validate(
                            _failure(2, pos, order, 1, field, "blank", detail=value))
                 )
     here = emp & is_element & is_object
-    rules += [
-        F.when(here & type_ok("hire_date", "text") & F.col("hire_ts").isNull(),
-               _failure(4, pos, 0, 0, "hire_date", "date")),
-        F.when(here & type_ok("department_id", "integer") & F.col("_dept_found").isNull(),
-               _failure(4, pos, 1, 0, "department_id", "department")),
-        F.when(here & type_ok("job_id", "integer") & F.col("_job_found").isNull(),
-               _failure(4, pos, 2, 0, "job_id", "job")),
-    ]
+    rules.append(F.when(here & type_ok("hire_date", "text") & F.col("hire_ts").isNull(),
+                        _failure(4, pos, 0, 0, "hire_date", "date")))
+    if departments is not None:
+        rules.append(F.when(here & type_ok("department_id", "integer") & F.col("_dept_found").isNull(),
+                            _failure(4, pos, 1, 0, "department_id", "department")))
+    if jobs is not None:
+        rules.append(F.when(here & type_ok("job_id", "integer") & F.col("_job_found").isNull(),
+                            _failure(4, pos, 2, 0, "job_id", "job")))
     # Rules that do not apply leave nulls in the array; ``array_min`` and the
     # null filter after exploding skip them.  (A higher-order ``filter`` here
     # would take the whole projection out of whole-stage code generation.)
@@ -299,10 +302,15 @@ def blank_text_records(v: Validation) -> DataFrame:
     return expand_copies(f).select("request_id", "endpoint", "pos", "field", F.col("detail").alias("value"))
 
 
-def employee_batch_sizes(v: Validation, min_records: int = DEFAULT_MIN_RECORDS,
+def employee_batch_sizes(decoded: DataFrame, min_records: int = DEFAULT_MIN_RECORDS,
                          max_records: int = DEFAULT_MAX_RECORDS) -> DataFrame:
-    """Record counts of employee requests with an array body, per copy."""
-    r = v.requests.where((F.col("endpoint") == "employees") & (F.col("body_kind") == "array"))
+    """Record counts of employee requests with an array body, per copy.
+
+    Every decoded row carries its request's count, so one row of each
+    request answers this without grouping.
+    """
+    r = decoded.where((F.col("endpoint") == "employees") & (F.col("body_kind") == "array")
+                      & (F.coalesce(F.col("pos"), F.lit(0)) == 0))
     return expand_copies(r).select(
         "request_id",
         F.col("n_elements").cast("int").alias("records"),

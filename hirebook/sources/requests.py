@@ -26,6 +26,7 @@ or ``not_array``) and ``n_elements``.
 from __future__ import annotations
 
 import json
+import json.scanner
 import sys
 from collections.abc import Iterator
 
@@ -105,49 +106,81 @@ def _json_value(value) -> str | None:
     return None
 
 
+_JSON_OPTIONS = {"parse_int": _Number, "parse_float": _Number, "parse_constant": _reject_constant}
+
+
+def _load_nested(body: str):
+    """Read JSON of any nesting depth.
+
+    The usual reader gives up at a fixed depth.  The one written in Python
+    nests only interpreter frames, whose limit is raised to the body's depth.
+    """
+    decoder = json.JSONDecoder(**_JSON_OPTIONS)
+    decoder.scan_once = json.scanner.py_make_scanner(decoder)
+    limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(limit + 3 * (body.count("[") + body.count("{")))
+    try:
+        return decoder.decode(body)
+    finally:
+        sys.setrecursionlimit(limit)
+
+
 def parse_body(body: str | None) -> tuple[str, list | None]:
     """Classify a body and return its elements when it is a JSON array."""
     if body is None or body.strip() == "":
         return "empty", None
     try:
-        value = json.loads(body, parse_int=_Number, parse_float=_Number, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
+        try:
+            value = json.loads(body, **_JSON_OPTIONS)
+        except RecursionError:
+            value = _load_nested(body)
+    except ValueError:
         return "invalid_json", None
     if not isinstance(value, list):
         return "not_array", None
     return "array", value
 
 
-def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = [f.name for f in DECODED_SCHEMA.fields]
-    for pdf in batches:
-        out: dict[str, list] = {n: [] for n in names}
+def _element_rows(body: str | None) -> Iterator[tuple]:
+    """The decoded columns of one body, from ``body_kind`` on."""
+    kind, elements = parse_body(body)
+    n = len(elements) if elements is not None else None
+    if not elements:
+        yield kind, n, None, None, None, None, None
+        return
+    for pos, element in enumerate(elements):
+        etype = _json_type(element)
+        if etype == "object":
+            vals = list(element.values())
+            yield (kind, n, pos, etype, [_utf8(k) for k in element],
+                   [_json_type(v) for v in vals], [_json_value(v) for v in vals])
+        else:
+            yield kind, n, pos, etype, None, None, None
+
+
+# Decoded rows handed back to Spark at a time, which bounds a task's memory
+# however many records a batch of bodies holds.
+_CHUNK_ROWS = 10_000
+
 
-        def emit(rid, ep, ts, copies, kind, n, pos, etype, keys, types, values):
-            for col, v in zip(names, (rid, ep, ts, copies, kind, n, pos, etype, keys, types, values)):
-                out[col].append(v)
+def _frame(rows: list[tuple]) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=[f.name for f in DECODED_SCHEMA.fields])
+    return frame.astype({"n_elements": "Int32", "pos": "Int32"})
 
-        for rid, ep, ts, copies, body in zip(
+
+def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    rows: list[tuple] = []
+    for pdf in batches:
+        for *request, body in zip(
             pdf["request_id"], pdf["endpoint"], pdf["received_at"], pdf["copies"], pdf["body"]
         ):
-            kind, elements = parse_body(body)
-            n = len(elements) if elements is not None else None
-            if not elements:
-                emit(rid, ep, ts, copies, kind, n, None, None, None, None, None)
-                continue
-            for pos, element in enumerate(elements):
-                etype = _json_type(element)
-                if etype == "object":
-                    keys = [_utf8(k) for k in element]
-                    vals = list(element.values())
-                    emit(rid, ep, ts, copies, kind, n, pos, etype, keys,
-                         [_json_type(v) for v in vals], [_json_value(v) for v in vals])
-                else:
-                    emit(rid, ep, ts, copies, kind, n, pos, etype, None, None, None)
-        frame = pd.DataFrame(out, columns=names)
-        frame["n_elements"] = frame["n_elements"].astype("Int32")
-        frame["pos"] = frame["pos"].astype("Int32")
-        yield frame
+            for row in _element_rows(body):
+                rows.append((*request, *row))
+                if len(rows) == _CHUNK_ROWS:
+                    yield _frame(rows)
+                    rows = []
+    if rows:
+        yield _frame(rows)
 
 
 # The decoder is shipped to the Python workers with its code, so executors

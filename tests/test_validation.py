@@ -75,7 +75,7 @@ def test_batch_size(spark, dims):
     assert got[1000] == ("ok", 1000, None)
     assert got[1001] == ("rejected", 0, "batch_size")
     assert got[5] == ("ok", 0, None) and got[6] == ("ok", 0, None)
-    sizes = {(r.request_id, r.records, r.within_limit) for r in val.employee_batch_sizes(_validate(spark, dims, rows)).collect()}
+    sizes = {(r.request_id, r.records, r.within_limit) for r in val.employee_batch_sizes(decode_requests(distinct_requests(requests_df(spark, rows)))).collect()}
     assert sizes == {(0, 0, False), (1, 1, True), (1000, 1000, True), (1001, 1001, False)}
 
 
