@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from hirebook.operators import quality
 from hirebook.operators import validation as val
 from hirebook.plans import history_load as hl
-from hirebook.plans import ingest, reports
+from hirebook.plans import ingest, repair, reports
 from hirebook.schemas import DEPARTMENTS, HIRED_EMPLOYEES, JOBS, TABLES, read_table
-from hirebook.session import new_workspace, use_utc
+from hirebook.session import new_workspace, store, use_utc
 from hirebook.sources import requests as rq
 from hirebook.sources import snapshots
 from hirebook.sources.warehouse import Warehouse, write_once
@@ -65,6 +65,11 @@ def hires_by_year_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hires_by_year_quarter(h, d, j)
 
 
+def hires_by_quarter_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
+    h, d, j = _tables(spark, data_dir)
+    return reports.hires_by_quarter_cumulative(h, d, j)
+
+
 def departments_above_mean_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
     h, d, _ = _tables(spark, data_dir)
     return reports.departments_above_mean_all_years(h, d)
@@ -193,7 +198,7 @@ def history_unparsed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    scan = _scan(spark, data_dir)
+    scan = _scan(spark, data_dir).stored()
     hl.write_staged(scan, f"{new_workspace(spark, 'staged')}/files")
     return hl.staged_text(scan)
 
@@ -201,10 +206,9 @@ def stage_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_staged_history_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the employee history files as headed CSV, then load the staged
     files back into typed hire rows (the route an external loader takes)."""
-    scan = _scan(spark, data_dir)
+    scan = _scan(spark, data_dir).stored()
     out = f"{new_workspace(spark, 'staged')}/files"
-    emp = [r.file_name for r in scan.delimiters.where(
-        (F.col("destination") == HIRED_EMPLOYEES.name) & F.col("delimiter").isNotNull()).select("file_name").collect()]
+    emp = scan.delimiters.where((F.col("destination") == HIRED_EMPLOYEES.name) & F.col("delimiter").isNotNull())
     hl.write_staged(scan, out)
     return hl.load_staged(spark, out, HIRED_EMPLOYEES.name, HIRED_EMPLOYEES.columns, emp)
 
@@ -264,6 +268,31 @@ def insert_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     return val.receipts(_validation(spark, data_dir))
 
 
+def insert_rejects_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    return val.rejects_by_field(_validation(spark, data_dir), _senders(spark, data_dir))
+
+
+def _senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who sent each request: ``request_id, client_id, employee_ids``."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/request_senders.parquet")
+
+
+def history_vs_inserted_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, d, j = _tables(spark, data_dir)
+    decoded = store(_decoded(spark, data_dir), "requests")
+    return repair.history_vs_inserted_overlap(
+        hl.load_employees(_scan(spark, data_dir)), decoded, _senders(spark, data_dir), val.validate(decoded, d, j))
+
+
+def recover_rejected_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    checked = store(_validation(spark, data_dir).checked.select(*ingest.CHECKED_COLUMNS), "checked")
+    return repair.recover_rejected_employees(spark, val.Validation(checked), new_workspace(spark, "recovery")).records
+
+
+def repair_employee_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repair.repair_employee_ids(spark, _warehouse(spark, data_dir, "repair"))
+
+
 def _insert(spark: SparkSession, data_dir: str, endpoint: str) -> ingest.InsertRun:
     wh = _warehouse(spark, data_dir, f"insert-{endpoint}")
     _, d, j = _tables(spark, data_dir)
@@ -301,7 +330,7 @@ def append_departments_without_ids(spark: SparkSession, data_dir: str) -> DataFr
 
 def rebuild_hired_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, data_dir, "rebuild", with_base=False)
-    for table, rows in hl.history_tables(_scan(spark, data_dir)).items():
+    for table, rows in hl.history_tables(_scan(spark, data_dir).stored()).items():
         wh.append(table, rows, "history")
     ingest.apply_requests(spark, wh, read_table(spark, data_dir, "api_requests"), wh.read(DEPARTMENTS.name),
                           wh.read(JOBS.name))
@@ -354,6 +383,23 @@ def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_stream.reject_counts(spark, f"{ws}/counts")
 
 
+def live_hiring_dashboard(spark: SparkSession, data_dir: str, available_now: bool = True) -> DataFrame:
+    """Insert employee requests as they arrive, under catalog views of the
+    hiring reports, and count the rejected requests meanwhile."""
+    ws = new_workspace(spark, "dashboard")
+    wh = _warehouse(spark, data_dir, "dashboard")
+    _, d, j = _tables(spark, data_dir)
+    tables = [wh.sql_source(t) for t in (HIRED_EMPLOYEES.name, DEPARTMENTS.name, JOBS.name)]
+    reports.create_report_views(spark, *tables, DEFAULT_YEAR, in_catalog=True)
+    view = reports.create_all_years_view(spark, *tables)
+    source, glob = _stream_source(spark, data_dir, "api_requests")
+    ingest_stream.run_validated_ingest(spark, wh, source, d, j, f"{ws}/inserts", available_now, file_glob=glob,
+                                       endpoints=["employees"])
+    ingest_stream.run_reject_counts(spark, source, d, j, f"{ws}/rejects", f"{ws}/counts", file_glob=glob,
+                                    available_now=available_now)
+    return spark.table(f"`{view}`")
+
+
 def stream_hires_by_quarter(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     ws = new_workspace(spark, "quarter-stream")
     _, d, j = _tables(spark, data_dir)

@@ -333,6 +333,19 @@ def rule_failures(v: Validation) -> DataFrame:
     return expand_copies(v.failures).select("request_id", "endpoint", "pos", "field", "rule")
 
 
+def rejects_by_field(v: Validation, senders: DataFrame) -> DataFrame:
+    """Failing records and requests per client, day, endpoint, rule and field.
+
+    Failures are counted per request first, so a client that sends most of
+    the requests costs a partial aggregate.
+    """
+    per_request = v.failures.groupBy("request_id", "endpoint", "received_at", "copies", "rule", "field").agg(
+        F.count("pos").alias("elements"))
+    return per_request.join(senders.select("request_id", "client_id"), "request_id", "left").groupBy(
+        "client_id", F.to_date("received_at").alias("day"), "endpoint", "rule", "field"
+    ).agg(F.sum(F.col("elements") * F.col("copies")).alias("records"), F.sum("copies").alias("requests"))
+
+
 def first_failures(v: Validation) -> DataFrame:
     """The reported failure of each rejected request, per copy."""
     return expand_copies(v.first_failures).select("request_id", "endpoint", "received_at", "pos", "field", "rule")

@@ -9,7 +9,7 @@ all files at once: nothing loops over files on the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from hirebook.functions.dates import history_timestamp
 from hirebook.functions.numbers import whole_long
 from hirebook.operators.numbering import number_rows
 from hirebook.schemas import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
-from hirebook.session import scratch_root
+from hirebook.session import store
 from hirebook.sources.history import ScannedLines, detect_delimiters, header_field, max_width, scan_lines
 
 ID_COLUMNS = ["employee_id", "department_id", "job_id"]
@@ -41,16 +41,20 @@ class HistoryScan:
     def dropped(self) -> DataFrame:
         return self.scanned.dropped
 
+    def stored(self) -> HistoryScan:
+        """The same scan over a written copy of its parsed lines, for jobs
+        that read them more than once."""
+        return replace(self, scanned=ScannedLines(store(self.scanned.lines, "history-lines")))
+
 
 def scan_history(manifest: DataFrame, lines: DataFrame) -> HistoryScan:
     """Detect every file's delimiter once and prepare the line scan.
 
-    The per-file result (one row per manifest file) is checkpointed, so the
+    The per-file result (one row per manifest file) is written once, so the
     jobs that read it several times (the scan, the null profile's headers,
     the staged header rows, the status) do not detect again.
     """
-    scratch_root(manifest.sparkSession)
-    delimiters = detect_delimiters(manifest, lines).checkpoint(eager=True)
+    delimiters = store(detect_delimiters(manifest, lines), "delimiters")
     widest = max_width(manifest)
     return HistoryScan(manifest, delimiters, scan_lines(delimiters, lines, widest), widest)
 
@@ -164,12 +168,14 @@ def staged_text(scan: HistoryScan) -> DataFrame:
 
 
 # CSV options for staged files, written and read: a header in every part
-# file, quotes doubled inside quoted values, and no trimming of values.
+# file, quotes doubled inside quoted values, values that may hold line
+# breaks, and no trimming of values.
 STAGED_CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
@@ -228,18 +234,18 @@ def latest_staged(spark, out_dir: str) -> str:
     return f"{out_dir.rstrip('/')}/version={current}"
 
 
-def read_staged(spark, out_dir: str, headers: list[str], file_names: list[str] | None = None) -> DataFrame:
+def read_staged(spark, out_dir: str, headers: list[str], files: DataFrame | None = None) -> DataFrame:
     """Read the newest staged files that share ``headers`` as string columns
-    plus ``file_name``."""
+    plus ``file_name``; ``files`` lists the names to take (default: all)."""
     from pyspark.sql import types as T
 
-    schema = T.StructType([T.StructField(h, T.StringType()) for h in headers])
+    schema = T.StructType([T.StructField(h, T.StringType()) for h in [*headers, "file_name"]])
     df = spark.read.schema(schema).options(**STAGED_CSV_OPTIONS).csv(latest_staged(spark, out_dir))
-    return df.where(F.col("file_name").isin(file_names)) if file_names is not None else df
+    return df.join(files.select("file_name"), "file_name", "left_semi") if files is not None else df
 
 
 def load_staged(spark, out_dir: str, destination: str, headers: list[str],
-                file_names: list[str] | None = None) -> DataFrame:
+                files: DataFrame | None = None) -> DataFrame:
     """Type staged rows for one destination table.
 
     Every id column goes through the whole-integer coercion, so ids staged as
@@ -249,7 +255,7 @@ def load_staged(spark, out_dir: str, destination: str, headers: list[str],
     from hirebook.schemas import TABLES
 
     spec = TABLES[destination]
-    raw = read_staged(spark, out_dir, headers, file_names)
+    raw = read_staged(spark, out_dir, headers, files)
     typed = []
     for f in spec.schema.fields:
         if f.name not in headers:
@@ -304,7 +310,7 @@ class HistoricalLoad:
 
 def historical_load(manifest: DataFrame, lines: DataFrame, stage_dir: str | None = None) -> HistoricalLoad:
     """Run the whole load; when ``stage_dir`` is given, write the staged files."""
-    scan = scan_history(manifest, lines)
+    scan = scan_history(manifest, lines).stored()
     if stage_dir is not None:
         write_staged(scan, stage_dir)
     return HistoricalLoad(scan)

@@ -28,6 +28,10 @@ from hirebook.sources.warehouse import Warehouse, write_once
 # Columns of the insert log: one row per inserted record of any table.
 INSERT_LOG_COLUMNS = ["table_name", "request_id", "pos", "new_id", "label", "hire_date", "department_id", "job_id"]
 
+# What verdicts, inserts and rejects need of a checked record.
+CHECKED_COLUMNS = ["request_id", "endpoint", "received_at", "copies", "body_kind", "n_elements", "pos", "label",
+                   "hire_ts", "department_value", "job_value", "failures", "ranks"]
+
 ARRIVAL_ORDER = ["received_at", "request_id", "copy", "pos"]
 
 
@@ -92,8 +96,8 @@ def apply_requests(
     """Validate request rows, then append accepted records to the warehouse.
 
     ``departments`` and ``jobs`` are the dimensions the id checks use.  The
-    decoded requests are written once to the warehouse's ``_decoded`` area
-    so that validation, receipts and inserts read one materialised copy.
+    checked records are written once to the warehouse's ``_checked`` area, so
+    that verdicts, inserts and rejects never decode or check a body again.
     ``token`` names the commits (a stream passes one per micro-batch, so a
     replay finds its own finished commits and writes nothing twice); the next
     ids then ignore that token's earlier commit.  Every failure is written to the warehouse's
@@ -104,10 +108,10 @@ def apply_requests(
     import uuid
 
     token = token or uuid.uuid4().hex
-    decoded_path = f"{warehouse.root}/_decoded/commit={token}"
-    write_once(decode_requests(distinct_requests(requests)), decoded_path)
-    decoded = spark.read.parquet(decoded_path)
-    v = validate(decoded, departments, jobs)
+    checked_path = f"{warehouse.root}/_checked/commit={token}"
+    checked = validate(decode_requests(distinct_requests(requests)), departments, jobs).checked
+    write_once(checked.select(*CHECKED_COLUMNS), checked_path)
+    v = Validation(spark.read.parquet(checked_path))
     targets = [ENDPOINT_TABLES[ep].name for ep in (endpoints or list(ENDPOINT_TABLES))]
     next_ids = {t: warehouse.next_id(t, exclude_commit=token) for t in targets}
     log = accepted_inserts(v, next_ids, endpoints)

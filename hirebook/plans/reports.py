@@ -29,6 +29,7 @@ from hirebook.functions.dates import in_year
 
 QUARTER_VIEW = "vw_hiring_quarter_2021"
 DEPARTMENTS_TOP_VIEW = "vw_departaments_top_2021"
+ALL_YEARS_VIEW = "vw_hiring_quarter_all_years"
 
 
 def _quarter_counts(quarter: Column) -> list[Column]:
@@ -99,6 +100,16 @@ def departments_above_mean(hires: DataFrame, departments: DataFrame, year: int =
     return out.orderBy(F.desc("hired"), F.asc("id"), F.asc_nulls_first("name")) if sort else out
 
 
+def hires_by_quarter_cumulative(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Year-to-date hires per department and job at the end of each quarter."""
+    totals, so_far = [], F.lit(0).cast("bigint")
+    for q in (1, 2, 3, 4):
+        so_far = so_far + F.col(f"Q{q}")
+        totals.append(F.struct(F.lit(q).alias("quarter"), so_far.alias("hired_to_date")))
+    return hires_by_year_quarter(hires, departments, jobs).select(
+        "year", "department", "job", F.inline(F.array(*totals)))
+
+
 def departments_above_mean_all_years(hires: DataFrame, departments: DataFrame) -> DataFrame:
     """The above-mean report for every year, each year against its own mean."""
     pairs = departments.select("department_id", "department_name").join(
@@ -165,6 +176,19 @@ WHERE e.hire_date >= TIMESTAMP'{year}-01-01 00:00:00 UTC' AND e.hire_date < TIME
 GROUP BY d.department_name, j.job_title
 """
 
+ALL_YEARS_VIEW_SQL = """
+SELECT year(e.hire_date) AS year, d.department_name AS department, j.job_title AS job,
+       CAST(count_if(quarter(e.hire_date) = 1) AS BIGINT) AS Q1,
+       CAST(count_if(quarter(e.hire_date) = 2) AS BIGINT) AS Q2,
+       CAST(count_if(quarter(e.hire_date) = 3) AS BIGINT) AS Q3,
+       CAST(count_if(quarter(e.hire_date) = 4) AS BIGINT) AS Q4
+FROM ({hires}) e
+JOIN ({departments}) d ON e.department_id = d.department_id
+JOIN ({jobs}) j ON e.job_id = j.job_id
+WHERE e.hire_date IS NOT NULL
+GROUP BY year(e.hire_date), d.department_name, j.job_title
+"""
+
 DEPARTMENTS_TOP_VIEW_SQL = """
 WITH counts AS (
   SELECT d.department_id AS id, d.department_name AS name, count(e.employee_id) AS hired
@@ -190,3 +214,11 @@ def create_report_views(spark, hires_sql: str, departments_sql: str, jobs_sql: s
     spark.sql(f"CREATE OR REPLACE {kind} `{quarter_view}` AS {QUARTER_VIEW_SQL.format(**params)}")
     spark.sql(f"CREATE OR REPLACE {kind} `{top_view}` AS {DEPARTMENTS_TOP_VIEW_SQL.format(**params)}")
     return quarter_view, top_view
+
+
+def create_all_years_view(spark, hires_sql: str, departments_sql: str, jobs_sql: str,
+                          view: str = ALL_YEARS_VIEW) -> str:
+    """Create or replace the quarterly report of every year as a catalog view."""
+    text = ALL_YEARS_VIEW_SQL.format(hires=hires_sql, departments=departments_sql, jobs=jobs_sql)
+    spark.sql(f"CREATE OR REPLACE VIEW `{view}` AS {text}")
+    return view

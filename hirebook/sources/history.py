@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirebook.functions.csv import CANDIDATE_DELIMITERS, clean_field, field_count, split_by
+from hirebook.session import store
 
 
 def detect_delimiters(manifest: DataFrame, lines: DataFrame) -> DataFrame:
@@ -28,11 +29,12 @@ def detect_delimiters(manifest: DataFrame, lines: DataFrame) -> DataFrame:
     Columns: ``file_name, destination, headers, width, delimiter``.
     """
     # The lowest non-blank line number per file is a hash aggregate on a
-    # long with a map-side combine; the text is then fetched by a join whose
-    # build side holds one row per file.  (``min_by`` over a string would
-    # run as a sort aggregate over every line.)
+    # long with a map-side combine.  The numbers, one row per file, are
+    # written first: their real size then lets Spark broadcast them to the
+    # lines instead of shuffling every line's text.  (``min_by`` over a
+    # string would run as a sort aggregate over every line.)
     non_blank = lines.where(F.col("text") != "")
-    first_no = non_blank.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    first_no = store(non_blank.groupBy("file_name").agg(F.min("line_no").alias("line_no")), "first-lines")
     first = non_blank.join(first_no, ["file_name", "line_no"]).groupBy("file_name").agg(
         F.first("text").alias("first_line"))
     width = F.size("headers")

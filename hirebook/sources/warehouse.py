@@ -215,7 +215,39 @@ class Warehouse:
         return new_gen
 
     def next_id(self, name: str, exclude_commit: str | None = None) -> int:
-        """One more than the table's highest id, or 1 (read once, on the driver)."""
-        spec = self.specs[name]
-        row = self.read(name, exclude_commit).agg(F.max(spec.id_column).alias("m")).collect()[0]
-        return 1 if row["m"] is None else int(row["m"]) + 1
+        """One more than the table's highest id, or 1, optionally without one commit.
+
+        The highest id of every commit is kept in one row beside the table, so
+        that only commits added since the last call are read.
+        """
+        if not self.exists(name):
+            return 1
+        if self.generation(name) is None:
+            self.create(name)
+        folder = self.generation_dir(name)
+        ledger = f"{folder}/_highest_ids"
+        version = latest_version(self.fs, ledger, "version")
+        rows = [] if version is None else self.spark.read.parquet(f"{ledger}/version={version}").collect()
+        highest = {r["source"]: r["highest"] for r in rows}
+        added = self._highest_ids(name, folder, highest)
+        if added:
+            highest |= added
+            kept = self.spark.createDataFrame(list(highest.items()), "source string, highest bigint").coalesce(1)
+            self._write(kept, f"{ledger}/version={0 if version is None else version + 1}")
+        ids = [h for source, h in highest.items() if h is not None and source != f"commit={exclude_commit}"]
+        return max(ids, default=0) + 1
+
+    def _highest_ids(self, name: str, folder: str, known: dict[str, int | None]) -> dict[str, int | None]:
+        """The highest id of the base and of each commit that ``known`` lacks."""
+        id_column = self.specs[name].id_column
+        new = [d for d in self.fs.list_dirs(folder) if d.startswith("commit=") and d not in known]
+        out: dict[str, int | None] = dict.fromkeys(new)
+        if new:
+            schema = T.StructType([T.StructField(id_column, T.LongType()), T.StructField("commit", T.StringType())])
+            rows = self.spark.read.schema(schema).option("basePath", folder).parquet(*[f"{folder}/{d}" for d in new])
+            found = rows.groupBy("commit").agg(F.max(id_column).alias("highest")).collect()
+            out |= {f"commit={r['commit']}": r["highest"] for r in found}
+        if name in self.bases and self.generation(name) == 0 and "base" not in known:
+            base = conform(self.spark.read.parquet(self.bases[name]), self.specs[name])
+            out["base"] = base.agg(F.max(id_column)).first()[0]
+        return out

@@ -74,18 +74,20 @@ def run_validated_ingest(
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
     after_batch=None,
+    endpoints: list[str] | None = None,
 ):
     """Start (and, with ``available_now``, finish) the ingest stream.
 
     ``after_batch(batch_id, run)``, when given, is called after each
     micro-batch has written its commits and before Spark marks the batch
     done (for metrics or alerts); if it raises, the stream stops and the
-    batch is replayed on restart.
+    batch is replayed on restart.  ``endpoints`` limits the requests taken.
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         qid = checkpoint_query_id(batch.sparkSession, checkpoint)
-        run = apply_requests(batch.sparkSession, warehouse, batch, departments, jobs, token=f"{qid}-{batch_id}")
+        run = apply_requests(batch.sparkSession, warehouse, batch, departments, jobs, endpoints,
+                             token=f"{qid}-{batch_id}")
         if after_batch is not None:
             after_batch(batch_id, run)
 

@@ -263,3 +263,16 @@ def test_append_departments_without_ids(spark, data_dir):
                 expected[(None, e["department_name"])] += 1
     got = Counter(tuple(r) for r in jobs.append_departments_without_ids(spark, data_dir).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("table, key, label", [("departments", "department_id", "department_name"), ("jobs", "job_id", "job_title")])
+def test_history_dimension_values(spark, data_dir, table, key, label):
+    manifest, lines = _files(data_dir)
+    expected = Counter()
+    for m in manifest:
+        if m["destination"] == table:
+            for no, fields in bf.scan(m["headers"], lines[m["file_name"]])[1].items():
+                row = dict(zip(m["headers"], fields))
+                expected[m["file_name"], no, bf.whole_long(row.get(key)), row.get(label)] += 1
+    got = Counter(tuple(r) for r in getattr(jobs, f"load_history_{table}")(spark, data_dir).collect())
+    assert got == expected and got
