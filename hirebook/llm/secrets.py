@@ -16,8 +16,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_KEY_CHAR = "[A-Za-z0-9_+/=-]"
-CANDIDATE = rf"(?<!{_KEY_CHAR})(?=[A-Za-z_+/=-]*+[0-9]){_KEY_CHAR}{{16,}}+"
+_KEY_CHAR = "[A-Za-z0-9_+/-]"
+#: An equals sign ends a name or pads a key; a run that it assigns a value to is a name and no candidate.
+CANDIDATE = rf"(?<!{_KEY_CHAR})(?=[A-Za-z_+/-]*+[0-9]){_KEY_CHAR}{{16,}}+(?!=[\"'`]?[A-Za-z0-9_+/-])(?:={{1,2}}(?![=A-Za-z0-9_+/-]))?+"
 
 #: Words that name credentials, and words that name harmless identifiers.
 CREDENTIAL_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|bearer|credential)"
@@ -80,15 +81,26 @@ def features(found: DataFrame, words: list[str]) -> DataFrame:
 def conventional_labels(found: DataFrame) -> DataFrame:
     """Label the findings that plain conventions decide: 1 secret, 0 not; the others are left out.
 
-    A quoted value assigned to the name of a credential is a secret.  A value
-    of digits only, or one in running text without quotes, assignment or a
-    credential's name, is not.  Use reviewed findings instead where there are any.
+    A value of digits and other characters assigned to the name of a credential
+    is a secret, and stays one where it is pasted without its name: each is
+    also given without these surroundings, with another length and mixture, as
+    keys of other issuers have.  A value of digits only is none; nor is one in
+    running text that is mostly dictionary words or follows the name of an
+    identifier.  Other values in running text may be either.  Use reviewed
+    findings instead where there are any.
     """
+    context = ("credential_word", "assigned", "quoted")
+    named = sum(F.col(c) for c in context)
     label = (
-        F.when((F.col("credential_word") + F.col("assigned") + F.col("quoted") == 3) & (F.col("digit_rate") < 1), 1)
-        .when((F.col("digit_rate") == 1) | (F.col("credential_word") + F.col("assigned") + F.col("quoted") == 0), 0)
+        F.when((F.col("credential_word") + F.col("assigned") == 2) & F.col("digit_rate").between(1e-9, 1 - 1e-9), 1)
+        .when((F.col("digit_rate") == 1) | ((named == 0) & ((F.col("dictionary_rate") >= 0.5) | (F.col("identifier_word") == 1))), 0)
     )
-    return found.withColumn("label", label.cast("double")).where("label IS NOT NULL")
+    labelled = found.withColumn("label", label.cast("double")).where("label IS NOT NULL")
+    pasted = labelled.where("label = 1").withColumns({c: F.lit(0.0) for c in context} | {
+        "length": (12 + F.pmod(F.xxhash64("value"), F.lit(53))).cast("double"),
+        "change_rate": F.col("change_rate") * (1 + F.pmod(F.xxhash64("value", F.lit(1)), F.lit(10))) / 10,
+    })
+    return labelled.unionAll(pasted.select(labelled.columns))
 
 
 def train(labelled: DataFrame, max_rows: int = 20_000, trees: int = 20, depth: int = 6) -> PipelineModel | None:
