@@ -1,7 +1,7 @@
 """Secret scan: candidates found by pattern, false positives removed by a random forest.
 
-A candidate is a run of 16 or more characters of keys and tokens that holds a
-digit.  The forest sees its length, how often it changes between kinds of
+A candidate is any value assigned to the name of a credential, or a run of 16
+or more characters of keys and tokens that holds a digit.  The forest sees its length, how often it changes between kinds of
 characters, how much of it dictionary words cover, the path of its text and
 the words next to it.  Everything runs as Spark SQL expressions and Spark's
 own forest; no Python runs on the executors.
@@ -16,28 +16,47 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Words that name credentials, with the rest of such a name, and words that name harmless identifiers.
+CREDENTIAL_WORDS = (
+    r"(?:(?i:token|secret|passw(?:or)?d|passw|passphrase|pwd|api.?key|access.?key|private.?key|auth(?:orization)?|bearer|credential)"
+    r"(?:[sS]|[0-9]{1,4}|[_.-][A-Za-z0-9_.-]{1,32}|(?<=[a-z])[A-Z][A-Za-z0-9_]{0,32})?)")
+IDENTIFIER_WORDS = r"(?i)(sha|md5|hash|checksum|digest|commit|uuid|guid|isbn|order|invoice|phone|card|account|serial)"
+
 _KEY_CHAR = "[A-Za-z0-9_+/-]"
 #: An equals sign ends a name or pads a key; a run that it assigns a value to is a name and no candidate.
-CANDIDATE = rf"(?<!{_KEY_CHAR})(?=[A-Za-z_+/-]*+[0-9]){_KEY_CHAR}{{16,}}+(?!=[\"'`]?[A-Za-z0-9_+/-])(?:={{1,2}}(?![=A-Za-z0-9_+/-]))?+"
-
-#: Words that name credentials, and words that name harmless identifiers.
-CREDENTIAL_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|bearer|credential)"
-IDENTIFIER_WORDS = r"(?i)(sha|md5|hash|checksum|digest|commit|uuid|guid|isbn|order|invoice|phone|card|account|serial)"
+_KEY = rf"(?<!{_KEY_CHAR})(?=[A-Za-z_+/-]*+[0-9]){_KEY_CHAR}{{16,}}+(?!=[\"'`]?[A-Za-z0-9_+/-])(?:={{1,2}}(?![=A-Za-z0-9_+/-]))?+"
+_ASSIGNED = rf"{CREDENTIAL_WORDS}[\"'`\])]{{0,3}}[ \t]{{0,8}}(?::=|=>|[=:]{{1,3}})[ \t]{{0,8}}"
+#: A quoted value ends at its quote or line; a backslash keeps the next character in it.
+_QUOTED = "|".join(
+    rf"(?<={q})(?<={_ASSIGNED}{q})[^{q}\\\r\n]*+(?:\\.[^{q}\\\r\n]*+){{0,99}}+(?<!{q})" for q in "\"'`")
+#: Any other value ends at white space, a closing quote or tag, or the next name that gets a value.
+_UNQUOTED = (
+    rf"(?<=[=:> \t])(?<={_ASSIGNED}(?:(?i:bearer|basic|token) )?)(?!(?i:bearer|basic|token) )"
+    r"[^\s\"'`=:>,;)]\S*?(?=[\"'`,;.)\]}>]*(?:\s|\z)|[\"'`]\W|</|[&;,][A-Za-z0-9_.%-]+[=:])")
+#: The one or two characters before a value rule out most places before the long look back for a name.
+CANDIDATE = rf"(?<=[=:>\"'` \t])(?<![^=:>rRcCnN \t][ \t])(?:{_QUOTED}|{_UNQUOTED})|{_KEY}"
+#: Texts without such an assignment, most of all, need only the much faster search for ``_KEY``.
+_ASSIGNMENT = rf"[=:](?<={CREDENTIAL_WORDS}[\"'`\])]{{0,3}}[ \t]{{0,8}}[=:])"
 
 FEATURES = ["length", "change_rate", "digit_rate", "dictionary_rate", "credential_word", "identifier_word",
             "assigned", "quoted", "in_path", "test_path"]
 
 
+def _pattern(text: Column) -> Column:
+    """The pattern that finds all candidates of the text."""
+    return F.when(text.rlike(_ASSIGNMENT), F.lit(CANDIDATE)).otherwise(F.lit(_KEY))
+
+
 def candidates(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), text: str = "text", path: str | None = None) -> DataFrame:
     """One row per candidate: ``keep``, ``finding`` (its number in the text, from 1), ``value``, its surroundings and path.
 
     A null text has no candidates.  Only the 48 characters before and 8 after a candidate are carried along.
     """
     body = F.col(text)
-    cut = docs.where(body.rlike(CANDIDATE)).select(
+    cut = docs.where(body.rlike(_ASSIGNMENT) | body.rlike(_KEY)).select(
         *keep, (F.col(path).cast("string") if path else F.lit(None).cast("string")).alias("path"),
-        F.regexp_extract_all(body, F.lit(CANDIDATE), F.lit(0)).alias("values"),
-        F.transform(F.split(body, CANDIDATE), lambda x: F.struct(F.right(x, F.lit(48)).alias("l"), F.left(x, F.lit(8)).alias("r"))).alias("gaps"),
+        F.regexp_extract_all(body, _pattern(body), F.lit(0)).alias("values"),
+        F.transform(F.split(body, _pattern(body)), lambda x: F.struct(F.right(x, F.lit(48)).alias("l"), F.left(x, F.lit(8)).alias("r"))).alias("gaps"),
     )
     return cut.select(*keep, "path", "gaps", F.posexplode("values").alias("i", "value")).select(
         *keep, (F.col("i") + 1).alias("finding"), "value", "path",
@@ -56,7 +75,7 @@ def features(found: DataFrame, words: list[str]) -> DataFrame:
     """Add the columns ``FEATURES`` to candidates."""
     value = F.col("value")
     kinds = value
-    for pattern, kind in (("[a-z]+", "a"), ("[A-Z]+", "B"), ("[0-9]+", "0"), ("[_+/=-]+", "-")):
+    for pattern, kind in (("[a-z]+", "a"), ("[A-Z]+", "B"), ("[0-9]+", "0"), ("[^A-Za-z0-9]+", "-")):
         kinds = F.regexp_replace(kinds, pattern, kind)
     known = "|".join(sorted(words, key=lambda w: (-len(w), w))) or "(?!)"
     n = F.length("value")
@@ -133,12 +152,18 @@ def judge(found: DataFrame, model: PipelineModel | None) -> DataFrame:
 def redact(docs: DataFrame, secrets: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
     """Replace the values in ``secrets`` (``text_key`` = xxhash64 of the text, ``value``) in the texts that hold them.
 
+    A value is replaced where it is a candidate.  One of eight or more characters with a digit is replaced
+    wherever else the text holds it too; a shorter or plainer one may be a common word there.
     Texts without any candidate pass without a shuffle.  Columns and rows stay as they are.
     """
-    has = F.coalesce(F.col(text).rlike(CANDIDATE), F.lit(False))
+    has = F.coalesce(F.col(text).rlike(_ASSIGNMENT) | F.col(text).rlike(_KEY), F.lit(False))
     columns = [F.col(f"`{c}`") for c in docs.columns]
     by_text = secrets.select(F.col("text_key").alias("_of"), "value").groupBy("_of").agg(F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a)).alias("_values"))
-    clean = F.aggregate("_values", F.col(text), lambda t, v: F.replace(t, v, F.lit(mark)))
+    body = F.col(text)
+    found = F.transform(F.regexp_extract_all(body, _pattern(body), F.lit(0)), lambda v: F.when(F.array_contains("_values", v), F.lit(mark)).otherwise(v))
+    pieces = F.zip_with(F.split(body, _pattern(body), -1), found, lambda gap, v: F.concat(gap, F.coalesce(v, F.lit(""))))
+    distinct = F.filter("_values", lambda v: (F.length(v) >= 8) & v.rlike("[0-9]"))
+    clean = F.aggregate(distinct, F.array_join(pieces, ""), lambda t, v: F.replace(t, v, F.lit(mark)))
     hit = docs.where(has).withColumn("_key", F.xxhash64(text)).join(by_text, F.col("_key") == F.col("_of"), "left")
     hit = hit.select(*[F.coalesce(clean, F.col(text)).alias(text) if name == text else c for name, c in zip(docs.columns, columns)])
     return docs.where(~has).unionAll(hit)
