@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,18 +21,46 @@ from hirebook.llm.textscan import small_batches
 from hirebook.session import new_workspace
 
 RUN = 4096
+#: Blocks that one task reads.
+TASK_BLOCKS = 16
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """Open a file, named as Spark names it, for reads at any position."""
+    scheme, colon, rest = path.partition(":")
+    if not colon or scheme == "file":
+        return fs.LocalFileSystem().open_input_file("/" + (rest or path).lstrip("/"))
+    host, _, name = rest.removeprefix("//").partition("/")
+    store, root = fs.FileSystem.from_uri(f"{scheme}://{host}/")
+    return store.open_input_file(f"{root.rstrip('/')}/{name}")
 
 
 def read_blocks(spark: SparkSession, path: str, width: int = 2, block_tokens: int = 1 << 20) -> DataFrame:
     """Files of ``width``-byte ids under ``path`` as rows ``file``, ``block`` (from 0) and ``tokens`` (raw bytes).
 
-    Spark reads a file whole, so each must stay under 2 GB.
+    Each task opens the files and reads only its own blocks, so a file may have any length.
+    In a store that only Spark can open, files are read whole and must each stay under 2 GB.
     """
     size = width * block_tokens
-    files = spark.read.format("binaryFile").load(path).select("path", "length", "content").where("length > 0")
-    block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("length") - 1) / size)))
-    return files.select(F.col("path").alias("file"), "content", block.alias("block")).select(
-        "file", "block", F.expr(f"substring(content, int(block * {size} + 1), {size})").alias("tokens"))
+    files = spark.read.format("binaryFile").load(path).where("length > 0")
+    number = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("length") - 1) / size))).alias("block")
+    first = files.select("path").first()
+    try:
+        if first:
+            open_file(first.path).close()
+    except (OSError, ValueError):
+        return files.select(F.col("path").alias("file"), "content", number).select(
+            "file", "block", F.expr(f"substring(content, int(block * {size} + 1), {size})").alias("tokens"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                with open_file(row["file"]) as f:
+                    f.seek(row["block"] * size)
+                    yield pa.RecordBatch.from_pydict({"file": [row["file"]], "block": pa.array([row["block"]], pa.int64()), "tokens": pa.array([f.read(size)], pa.binary())})
+
+    blocks = files.select(F.col("path").alias("file"), number)
+    return blocks.repartition(1 + blocks.count() // TASK_BLOCKS).mapInArrow(read, "file string, block bigint, tokens binary")
 
 
 def prefix(rows: DataFrame, total: Column, combine, out: str) -> DataFrame:
