@@ -1,7 +1,9 @@
 """Approximate nearest neighbours by inner product with multiprobe p-stable hashing.
 
-Vectors are scaled and given one more component so that the largest inner
-product is the smallest Euclidean distance.  Each of several hash tables cuts
+Vectors are dealt into bands of similar length.  Those of a band are scaled by
+its longest and given one more component, so that the largest inner product is
+the smallest Euclidean distance; a few very long vectors thus don't press the
+others together.  In every band, each of several hash tables cuts
 Gaussian projections into intervals; a query visits its own bucket and then
 perturbed ones in the order of their estimated chance of success, by a
 template computed once.  Candidates of all tables are merged and ranked by
@@ -24,6 +26,8 @@ from pyspark.sql import functions as F
 from hirebook.llm.textscan import ragged
 
 BLOCK = 4096
+#: Bands of fewer rows are compared with every query instead of hashed.
+SMALL_BAND = 128
 
 
 def probe_template(m: int, probes: int) -> list[tuple[int, ...]]:
@@ -49,17 +53,9 @@ def probe_template(m: int, probes: int) -> list[tuple[int, ...]]:
     return out
 
 
-def _search(group: pa.Table, k: int, largest: float, tables: int, m: int, width: float, probes: int) -> pa.Table:
-    """The ``k`` best found candidates of every query in one pair of blocks."""
-    is_query = group.column("is_query").to_numpy(zero_copy_only=False)
-    ids = group.column("id").to_numpy()
-    flat = group.column("vector").combine_chunks()
-    vectors = flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(ids), -1)
-    queries, rows, query_ids, row_ids = vectors[is_query], vectors[~is_query], ids[is_query], ids[~is_query]
-    empty = pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-    if not len(queries) or not len(rows):
-        return empty
-    norms = np.linalg.norm(rows, axis=1)
+def _probe(queries: np.ndarray, rows: np.ndarray, norms: np.ndarray, tables: int, m: int, width: float, probes: int) -> np.ndarray:
+    """Which rows share a visited bucket with which query in any table."""
+    largest = norms.max()
     placed = np.c_[rows / largest, np.sqrt(np.maximum(0, 1 - (norms / largest) ** 2))]
     asked = np.c_[queries / np.linalg.norm(queries, axis=1)[:, None], np.zeros(len(queries))]
     template = probe_template(m, probes)
@@ -82,7 +78,29 @@ def _search(group: pa.Table, k: int, largest: float, tables: int, m: int, width:
         first = np.searchsorted(ordered, visits, "left")
         many = np.searchsorted(ordered, visits, "right") - first
         found[np.repeat(np.repeat(np.arange(len(queries)), len(template)), many), order[ragged(first, many)]] = True
-    found &= query_ids[:, None] != row_ids[None, :]
+    return found
+
+
+def _search(group: pa.Table, k: int, tables: int, m: int, width: float, probes: int) -> pa.Table:
+    """The ``k`` best found candidates of every query in one pair of blocks."""
+    is_query = group.column("is_query").to_numpy(zero_copy_only=False)
+    ids = group.column("id").to_numpy()
+    flat = group.column("vector").combine_chunks()
+    vectors = flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(ids), -1)
+    queries, rows, query_ids, row_ids = vectors[is_query], vectors[~is_query], ids[is_query], ids[~is_query]
+    empty = pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+    if not len(queries) or not len(rows):
+        return empty
+    norms = np.linalg.norm(rows, axis=1)
+    band = np.floor(np.log2(norms.max()) - np.log2(norms) + 1e-6)
+    found = np.zeros((len(queries), len(rows)), bool)
+    for b in np.unique(band):
+        own = np.flatnonzero(band == b)
+        found[:, own] = True if len(own) < SMALL_BAND else _probe(queries, rows[own], norms[own], tables, m, width, probes)
+    others = query_ids[:, None] != row_ids[None, :]
+    found &= others
+    few = found.sum(1) < k
+    found[few] = others[few]  # probes widened to every bucket
     scores = np.where(found, queries @ rows.T, -np.inf)
     out = []
     for i, score in enumerate(scores):
@@ -111,10 +129,9 @@ def nearest(
     rows = vectors.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("vector"), is_query.alias("asks"))
     bad = F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = rows.where(F.col("id").isNotNull() & v.isNotNull() & ~bad & F.exists(v, lambda x: x != 0))
-    sizes = rows.groupBy(F.size(v).alias("size")).agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x)).alias("most"))
+    sizes = rows.groupBy(F.size(v).alias("size")).agg(F.count(F.lit(1)).alias("n"))
     common = sizes.orderBy(F.desc("n"), "size").limit(1).collect()
-    size, n, most = common[0] if common else (0, 0, 1.0)
+    size, n = common[0] if common else (0, 0)
     rows = rows.where(F.size(v) == size)
     asking = rows.where("asks").groupBy("id").agg(F.min("vector").alias("vector"))
     row_blocks, query_blocks = 1 + n // BLOCK, 1 + asking.count() // BLOCK
@@ -126,8 +143,7 @@ def nearest(
 
     met = dealt(rows, "row_block", row_blocks, "query_block", query_blocks, False).unionByName(
         dealt(asking, "query_block", query_blocks, "row_block", row_blocks, True))
-    largest = float(most) ** 0.5
     best = met.groupBy("row_block", "query_block").applyInArrow(
-        lambda t: _search(t, k, largest, tables, projections, width, probes), "query_id bigint, vec_id bigint, score double")
+        lambda t: _search(t, k, tables, projections, width, probes), "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

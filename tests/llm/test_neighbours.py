@@ -25,6 +25,17 @@ def test_recall_scores_and_odd_vectors(spark):
     assert len(got) == 450 and hits >= 0.9 * 450
 
 
+def test_one_long_vector_leaves_the_others_their_neighbours(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(900, 24))
+    x[7] *= 1000
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    assert nearest(vectors, F.col("vec_id") % 20 == 0, k=10, tables=1, probes=1).count() == 450
+    got = nearest(vectors, F.col("vec_id") % 20 == 0, k=10).collect()
+    hits = sum(r.vec_id in np.argsort(-np.where(np.arange(900) == r.query_id, -np.inf, x @ x[r.query_id]))[:10] for r in got)
+    assert len(got) == 450 and hits >= 0.9 * 450
+
+
 def test_probes_never_cross_both_borders():
     sets = probe_template(4, 60)
     assert len(set(sets)) == len(sets) == 60 and all(7 - r not in s for s in sets for r in s)
