@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirebook.llm import byte_bpe, html_text, language, neighbours, packing, quality, secrets, toxicity
+from hirebook.llm import byte_bpe, html_text, katz, language, neighbours, packing, quality, secrets, toxicity
 from hirebook.llm.jaccard_join import similar_documents
 from hirebook.session import new_workspace, scratch_root
 
@@ -113,3 +113,11 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizers: str | None = N
     return coded.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a language model of those that are not held out."""
+    docs = _table(spark, data_dir, "documents")
+    model = katz.train(docs.where(F.coalesce(_fold(7) != 2, F.lit(True))))
+    return katz.score(docs, model).select("doc_id", F.coalesce(_fold(7) == 2, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
+                                          "train_tokens", "base_score", "score")
