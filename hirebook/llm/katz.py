@@ -35,13 +35,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirebook.llm.steps import store_step
 from hirebook.llm.textscan import Scanner, mix, small_batches, text_chunks
 from hirebook.session import new_workspace, shuffle_partitions
 
 FREQUENT = 1 << 20
 DISCOUNTED = 5
 TOKENS_A_BUCKET = 1 << 21
-_CHUNK = 8 << 20
+_TOKENS = 1 << 20
 _END, _START = np.uint64(0x1D8E4E27C47D124F), np.uint64(0x2545F4914F6CDD1D)
 _RARE = np.uint64(1 << 63)
 _ESCAPE = 0xFFFFFF
@@ -67,6 +68,15 @@ def discounted(n: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return n * np.where(n <= DISCOUNTED, factors[np.minimum(n, DISCOUNTED)], 1.0)
 
 
+def _find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted key would be among the known ones, which are sorted and not empty; in order, so that
+    neighbouring lookups read neighbouring memory."""
+    order = np.argsort(wanted)
+    at = np.empty(len(wanted), np.int64)
+    at[order] = np.searchsorted(known, wanted[order])
+    return np.minimum(at, len(known) - 1)
+
+
 @dataclass
 class Facts:
     """What every task needs to know; its size is bounded."""
@@ -84,9 +94,7 @@ class Facts:
     weights: np.ndarray | None = None
 
     def code(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return hashes | _RARE
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        at = _find(self.hashes, hashes)
         return np.where(self.hashes[at] == hashes, at.astype(np.uint64), hashes | _RARE)
 
     def bucket(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -102,7 +110,7 @@ class KatzModel:
     words: DataFrame
     pairs: DataFrame
     contexts: DataFrame
-    facts: Broadcast
+    facts: Broadcast  # the fields of Facts, as tasks may lack this package
 
 
 def _pack(codes: np.ndarray) -> bytes:
@@ -122,42 +130,50 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 
 def _pack_counts(n: np.ndarray) -> bytes:
-    return np.ascontiguousarray(n, np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """As many bytes for each count as the largest one needs, like bytes together, after that number."""
+    width = (int(n.max(initial=0)).bit_length() + 7) // 8 or 1
+    return bytes([width]) + np.ascontiguousarray(n, np.uint64).view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def _unpack_counts(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.int64).reshape(-1)
+    planes = np.frombuffer(packed, np.uint8, -1, 1).reshape(packed[0], -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, : packed[0]] = planes.T
+    return out.view(np.int64).reshape(-1)
 
 
-def _tokens(scanner: Scanner, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the tokens of some texts, and the text that each belongs to."""
-    data = scanner.lower[data]
-    starts, ends, text_of = scanner.words(data, offsets)
-    last = np.searchsorted(text_of, np.arange(1, len(offsets)))
-    hashes = np.insert(scanner.spans(scanner.sums(data), starts, ends), last, _END)
-    return hashes, np.insert(text_of, last, np.arange(len(offsets) - 1))
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int | None]]:
+    """Hashes of about ``_TOKENS`` tokens of consecutive texts, the text that each belongs to, where each text
+    starts, and the first text's row number."""
+    scanner = Scanner()
+    held, size, texts, row = [], 0, 0, None
+
+    def block() -> tuple[np.ndarray, np.ndarray, np.ndarray, int | None]:
+        hashes, text_of = (np.concatenate(x) for x in zip(*held))
+        return hashes, text_of, np.searchsorted(text_of, np.arange(texts)), row
+
+    for rows, data, offsets in text_chunks(batches):
+        if not held and "_row" in rows.schema.names:
+            row = rows.column(rows.schema.get_field_index("_row"))[0].as_py()
+        data = scanner.lower[data]
+        starts, ends, text_of = scanner.words(data, offsets)
+        last = np.searchsorted(text_of, np.arange(1, len(offsets)))
+        hashes = np.insert(scanner.spans(scanner.sums(data), starts, ends), last, _END)
+        held.append((hashes, np.insert(text_of, last, np.arange(len(offsets) - 1)) + texts))
+        size, texts = size + len(hashes), texts + len(offsets) - 1
+        if size >= _TOKENS:
+            yield block()
+            held, size, texts = [], 0, 0
+    if held:
+        yield block()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    scanner = Scanner()
-    for _, data, offsets in text_chunks(_joined(batches), limit=_CHUNK):
-        words, n = np.unique(_tokens(scanner, data, offsets)[0], return_counts=True)
+    for hashes, *_ in _tokens(batches):
+        words, n = np.unique(hashes, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
-def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put small batches together until they hold a chunk of text."""
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= _CHUNK:
-            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-            held, size = [], 0
-    if size or any(b.num_rows for b in held):
-        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-
-
 def _add_equal(keys: tuple[np.ndarray, ...], *sums: np.ndarray) -> tuple[np.ndarray, ...]:
     """Sort rows by their keys, the first one most significant, and add up the other columns of equal ones."""
     order = np.lexsort(keys[::-1])
@@ -170,26 +186,42 @@ def _add_equal(keys: tuple[np.ndarray, ...], *sums: np.ndarray) -> tuple[np.ndar
     return *(k[first] for k in keys), *(np.add.reduceat(x[order], first) if len(first) else x[:0] for x in sums)
 
 
-def _emit_pairs(batches: Iterator[pa.RecordBatch], facts: Facts, by_text: bool) -> Iterator[pa.RecordBatch]:
-    """Counted pairs of neighbouring tokens, by partition; kept apart by text where texts are to be scored."""
-    scanner = Scanner()
-    for rows, data, offsets in text_chunks(_joined(batches), limit=_CHUNK):
-        hashes, text_of = _tokens(scanner, data, offsets)
+def _emit_pairs(batches: Iterator[pa.RecordBatch], facts: Facts, sums: list[pa.Table] | None = None) -> Iterator[pa.RecordBatch]:
+    """Counted pairs of neighbouring tokens, by partition.
+
+    Where texts are to be scored, pairs are kept apart by text, and ``sums`` receives what one scan tells of each text.
+    """
+    by_text = sums is not None
+    for hashes, text_of, starts, row in _tokens(batches):
         second = facts.code(hashes)
         first = np.roll(second, 1)
-        first[np.searchsorted(text_of, np.arange(len(offsets) - 1))] = facts.code(np.array([_START]))[0]
-        text = text_of.astype(np.uint32) if by_text else np.zeros(len(first), np.uint32)
-        part, first, second, text, n = _add_equal((facts.bucket(first, second), first, second, text), np.ones(len(first), np.int64))
-        cut = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
-        base = rows.column(rows.schema.get_field_index("_row"))[0].as_py() if by_text else None
+        first[starts] = facts.code(np.array([_START]))[0]
+        text = text_of if by_text else np.zeros(len(first), np.int64)
+        if by_text:
+            listed, n = second < _RARE, len(starts)
+            base = np.log10(facts.counts[second[listed].astype(np.int64)] + 1.0)
+            sums.append(pa.table({"row": np.arange(row, row + n), "tokens": np.bincount(text, minlength=n) * 1.0,
+                                  "known": np.bincount(text[listed], minlength=n) * 1.0, "base": np.bincount(text[listed], base, n)}))
+        part = facts.bucket(first, second)
+        # One key brings equal rows together and like first words next to each other, which packs well.  Where it
+        # doesn't tell two rows apart, an equal row may stay on its own; the reader adds them up.
+        like = np.where(first < _RARE, first, first >> np.uint64(34)) & np.uint64((1 << 30) - 1)
+        rest = mix(second + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
+        order = np.argsort((part.astype(np.uint64) << np.uint64(50)) | (like << np.uint64(20)) | rest)
+        part, first, second, text = (x[order] for x in (part, first, second, text))
+        new = np.ones(len(order), bool)
+        new[1:] = (first[1:] != first[:-1]) | (second[1:] != second[:-1]) | (text[1:] != text[:-1])
+        at = np.flatnonzero(new)
+        part, first, second, text, n = part[at], first[at], second[at], text[at], np.diff(at, append=len(order))
+        cut = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
         packed = [(int(part[a]), _pack(first[a:b]), _pack(second[a:b]), _pack_counts(n[a:b]),
-                   _pack_counts(text[a:b]) if by_text else None, base) for a, b in zip(cut[:-1], cut[1:])]
+                   _pack_counts(text[a:b]) if by_text else None, row) for a, b in zip(cut[:-1], cut[1:])]
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(zip(*packed), [pa.int32()] + [pa.binary()] * 4 + [pa.int64()])],
-            ["bucket", "first", "second", "n", "text", "base"])
+            ["bucket", "first", "second", "n", "text", "from_row"])
 
 
-_PAIRS = "bucket int, first binary, second binary, n binary, text binary, base bigint"
+_PAIRS = "bucket int, first binary, second binary, n binary, text binary, from_row bigint"
 
 
 def _add_up(group: pa.Table) -> pa.Table:
@@ -229,35 +261,30 @@ def _lookup(asked: pa.Table, model: pa.Table, facts: Facts) -> pa.Table:
     """
     first, second, n, text = (np.concatenate([read(x.as_py()) for x in asked.column(c)]) for c, read in (
         ("first", _unpack), ("second", _unpack), ("n", _unpack_counts), ("text", _unpack_counts)))
-    text = text + np.repeat(asked.column("base").to_numpy(), [int.from_bytes(x.as_py()[:8], "little") for x in asked.column("first")])
+    text = text + np.repeat(asked.column("from_row").to_numpy(), [int.from_bytes(x.as_py()[:8], "little") for x in asked.column("first")])
     times = np.zeros(len(first), np.int64)
     for f, s, c in zip(*(model.column(k) for k in ("first", "second", "n"))):
         known, follows, counted = _unpack(f.as_py()), _unpack(s.as_py()), _unpack_counts(c.as_py())
         keys = mix(mix(known) + follows)
         order = np.argsort(keys)
-        wanted = mix(mix(first) + second)
-        at = order[np.minimum(np.searchsorted(keys, wanted, sorter=order), len(order) - 1)]
+        at = order[_find(keys[order], mix(mix(first) + second))]
         hit = (known[at] == first) & (follows[at] == second)
         times[hit] = counted[at[hit]]
-    seen, score, base, found = times > 0, np.zeros(len(first)), np.zeros(len(first)), np.zeros(len(first), np.int64)
+    seen, score = times > 0, np.zeros(len(first))
     score[seen] = np.log10(discounted(times[seen], facts.pair_factors))
     a, b = first < _RARE, second < _RARE
     of, word = first[a].astype(np.int64), second[b].astype(np.int64)
     score[a] += np.where(seen[a], -np.log10(facts.totals[of]), np.log10(facts.weights[of]))
     own = discounted(facts.counts[word], facts.factors) / facts.base
     score[b] += np.where(seen[b], 0.0, np.log10(own))
-    base[b], found[b] = np.log10(facts.counts[word] + 1.0), 1
     rows, at = np.unique(text, return_inverse=True)
-    sums = [np.bincount(at, x * n, len(rows)) for x in (np.ones(len(n)), found, base, score)]
+    score = np.bincount(at, score * n, len(rows))
     t, w, *left = _add_equal(
         (np.concatenate((text[~b], text[~a])), np.concatenate((second[~b], first[~a]))),
         *(np.concatenate(x) for x in ((n[~b], 0 * n[~a]), ((n * ~seen)[~b], 0 * n[~a]),
                                       (0 * n[~b], (n * seen)[~a]), (0 * n[~b], (n * ~seen)[~a]))))
-    k, m = len(rows), len(t)
-    return pa.table({
-        "row": np.concatenate((rows, t)), "word": pa.array(np.concatenate((np.zeros(k, np.uint64), w)).view(np.int64), mask=np.arange(k + m) < k),
-        **{c: np.concatenate((x, np.zeros(m))) for c, x in zip(("tokens", "known", "base", "score"), sums)},
-        **{c: np.concatenate((np.zeros(k, np.int64), x)) for c, x in zip(("as_token", "as_unseen", "before_seen", "before_unseen"), left)}})
+    open_ = {"row": t, "word": w.view(np.int64), **dict(zip(("as_token", "as_unseen", "before_seen", "before_unseen"), left))}
+    return pa.concat_tables([pa.table({"row": rows, "score": score}), pa.table(open_)], promote_options="default")
 
 
 _SUMS = ("row bigint, word bigint, tokens double, known double, base double, score double, "
@@ -265,38 +292,41 @@ _SUMS = ("row bigint, word bigint, tokens double, known double, base double, sco
 
 
 def _ask(batches: Iterator[pa.RecordBatch], facts: Facts) -> Iterator[pa.RecordBatch]:
-    """The pairs of texts to be scored, and the kept columns of every row, dealt out over the partitions."""
+    """The pairs of texts to be scored; then what is known of each text, and the kept columns, dealt out over the partitions."""
+    sums: list[pa.Table] = []
     rows: list[pa.RecordBatch] = []
 
     def noted() -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows.append(batch)
+            rows.append(batch.select(["_row", "kept"]).rename_columns(["row", "kept"]))
             yield batch
 
-    def kept() -> Iterator[pa.RecordBatch]:
-        for x in rows:
-            row, values = (x.column(x.schema.get_field_index(c)) for c in ("_row", "kept"))
-            bucket = pa.array((row.to_numpy() % facts.buckets).astype(np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [bucket, *[pa.nulls(len(row), pa.binary())] * 4, pa.nulls(len(row), pa.int64()), row, values], names)
+    def filled(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        if "bucket" not in table.column_names:
+            table = table.append_column("bucket", pa.array((table.column("row").to_numpy() % facts.buckets).astype(np.int32)))
+        yield from pa.table([table.column(f.name) if f.name in table.column_names else pa.nulls(len(table), f.type) for f in schema],
+                            schema).to_batches()
+
+    for pairs in _emit_pairs(noted(), facts, sums):
+        kept = rows[0].schema.field("kept").type if rows else kept
+        schema = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("first", "second", "n", "text")), ("from_row", pa.int64()),
+                            ("row", pa.int64()), *((c, pa.float64()) for c in ("tokens", "known", "base")), ("kept", kept)])
+        for table in (pa.Table.from_batches([pairs]), *sums, *([pa.Table.from_batches(rows)] if rows else [])):
+            yield from filled(table)
+        sums.clear()
         rows.clear()
-
-    names = ["bucket", "first", "second", "n", "text", "base", "row", "kept"]
-    for pairs in _emit_pairs(noted(), facts, True):
-        n, type_ = pairs.num_rows, rows[0].schema.field("kept").type if rows else type_
-        yield pa.RecordBatch.from_arrays([*pairs.columns, pa.nulls(n, pa.int64()), pa.nulls(n, type_)], names)
-        yield from kept()
-    yield from kept()
+    if rows:
+        yield from filled(pa.Table.from_batches(rows))
 
 
 def _answer(asked: pa.Table, model: pa.Table, facts: Facts) -> pa.Table:
-    """Sums of the asked pairs, then the kept columns as they came."""
+    """Scores of the asked pairs, then the other rows as they came."""
     pairs = asked.filter(pc.is_valid(asked.column("first")))
-    kept = asked.filter(pc.is_null(asked.column("first"))).select(["row", "kept"])
-    out = pa.concat_tables([_lookup(pairs, model, facts), kept] if pairs.num_rows else [kept], promote_options="default")
+    others = asked.filter(pc.is_null(asked.column("first"))).select(["row", "tokens", "known", "base", "kept"])
+    out = pa.concat_tables([_lookup(pairs, model, facts), others] if pairs.num_rows else [others], promote_options="default")
     types = {c: pa.float64() if t == "double" else pa.int64() for c, t in (x.split() for x in _SUMS.split(", "))}
     return pa.table({c: out.column(c) if c in out.column_names else pa.nulls(len(out), t)
-                     for c, t in {**types, "kept": kept.schema.field("kept").type}.items()})
+                     for c, t in {**types, "kept": others.schema.field("kept").type}.items()})
 
 
 def train(docs: DataFrame, text: str = "text") -> KatzModel:
@@ -310,18 +340,18 @@ def train(docs: DataFrame, text: str = "text") -> KatzModel:
     docs = small_batches(docs).select(F.col(text).alias("text"))
 
     def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{ws}/{name}")
-        return spark.read.parquet(f"{ws}/{name}")
+        return store_step(df, f"{ws}/{name}")
 
     words = stored(docs.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "words")
     once = [F.count_if(F.col("n") == r) for r in range(1, DISCOUNTED + 2)]
     tokens, distinct, *seen = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), *once).first()
-    sizes = {r["size"]: r["count"] for r in words.groupBy(F.floor(F.log2("n")).alias("size")).count().collect()}  # 64 rows at most
-    least, listed = 64, 0
+    size = F.floor(8 * F.log2("n"))
+    sizes = {r["size"]: r["count"] for r in words.groupBy(size.alias("size")).count().collect()}  # 512 rows at most
+    least, listed = 512, 0
     while least and listed + sizes.get(least - 1, 0) <= FREQUENT:
         least -= 1
         listed += sizes.get(least, 0)
-    top = words.where(F.floor(F.log2("n")) >= least).toArrow()
+    top = words.where(size >= least).toArrow()
     hashes, counts = (top.column(c).to_numpy() for c in ("word", "n"))
     # The mark before a text is no token, but the first word of a pair as often as texts end.
     hashes = np.append(hashes.view(np.uint64), _START)
@@ -330,19 +360,21 @@ def train(docs: DataFrame, text: str = "text") -> KatzModel:
     factors = discounts(seen)
     left = sum(n * r * (1 - factors[r]) for r, n in enumerate(seen[:DISCOUNTED], 1))
     base = tokens if left else tokens + 1
-    facts = Facts(hashes[order], counts[order], tokens, distinct, 4 * shuffle_partitions(spark) + tokens // TOKENS_A_BUCKET,
+    facts = Facts(hashes[order], counts[order], tokens, distinct, shuffle_partitions(spark) + tokens // TOKENS_A_BUCKET,
                   factors, (left or 1) / base, base)
 
-    shared = spark.sparkContext.broadcast(facts)
-    pairs = docs.mapInArrow(lambda b: _emit_pairs(b, shared.value, False), _PAIRS).groupBy("bucket").applyInArrow(
+    shared = spark.sparkContext.broadcast(vars(facts))
+    pairs = docs.mapInArrow(lambda b: _emit_pairs(b, Facts(**shared.value)), _PAIRS).groupBy("bucket").applyInArrow(
         _add_up, "bucket int, first binary, second binary, n binary, seen array<bigint>")
     pairs = stored(pairs, "pairs")
+    shared.destroy()
     seen = pairs.agg(*[F.coalesce(F.sum(F.get("seen", F.lit(r))), F.lit(0)) for r in range(DISCOUNTED + 1)]).first()
     facts.pair_factors = discounts(list(seen))
 
-    counted = spark.sparkContext.broadcast(facts)
-    firsts = pairs.mapInArrow(lambda b: _first_words(b, counted.value), "context bigint, total bigint, left double, lower double, word bigint")
+    counted = spark.sparkContext.broadcast(vars(facts))
+    firsts = pairs.mapInArrow(lambda b: _first_words(b, Facts(**counted.value)), "context bigint, total bigint, left double, lower double, word bigint")
     firsts = stored(firsts, "first-words")
+    counted.destroy()
     rare = words.select(F.col("word").bitwiseOR(F.lit(-(1 << 63))).alias("word"), "n")
     taken = F.when(F.col("n") <= DISCOUNTED, F.get(F.array(*map(F.lit, factors.tolist())), F.col("n").cast("int"))).otherwise(1.0)
     rare = firsts.where("word IS NOT NULL").join(rare, "word").select(
@@ -360,7 +392,7 @@ def train(docs: DataFrame, text: str = "text") -> KatzModel:
     top = contexts.where("context >= 0").toArrow()
     at = top.column("context").to_numpy()
     facts.totals[at], facts.weights[at] = top.column("total").to_numpy(), top.column("weight").to_numpy()
-    return KatzModel(words, pairs, contexts, spark.sparkContext.broadcast(facts))
+    return KatzModel(words, pairs, contexts, spark.sparkContext.broadcast(vars(facts)))
 
 
 def score(docs: DataFrame, model: KatzModel, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
@@ -377,13 +409,12 @@ def score(docs: DataFrame, model: KatzModel, keep: tuple[str, ...] = ("doc_id",)
     # The kept columns travel with the pairs: one scan numbers the rows, so the numbers need not be repeatable.
     rows = rows.withColumn("_row", F.monotonically_increasing_id())
     kept = f"kept {rows.schema['kept'].dataType.simpleString()}"
-    asked = rows.mapInArrow(lambda b: _ask(b, facts.value), f"{_PAIRS}, row bigint, {kept}")
+    asked = rows.mapInArrow(lambda b: _ask(b, Facts(**facts.value)), f"{_PAIRS}, row bigint, tokens double, known double, base double, {kept}")
     found = asked.groupBy("bucket").cogroup(model.pairs.groupBy("bucket")).applyInArrow(
-        lambda left, right: _answer(left, right, facts.value), f"{_SUMS}, {kept}")
-    found.write.parquet(f"{ws}/found")
-    found = spark.read.parquet(f"{ws}/found")
+        lambda left, right: _answer(left, right, Facts(**facts.value)), f"{_SUMS}, {kept}")
+    found = store_step(found, f"{ws}/found")
 
-    known = facts.value
+    known = Facts(**facts.value)
     rare = F.lit(-(1 << 63))
     n, total = F.coalesce("n", F.lit(0)), F.coalesce("total", F.lit(1.0))
     taken = F.when(n <= DISCOUNTED, F.get(F.array(*map(F.lit, known.factors.tolist())), n.cast("int"))).otherwise(1.0)
@@ -395,7 +426,7 @@ def score(docs: DataFrame, model: KatzModel, keep: tuple[str, ...] = ("doc_id",)
         (F.col("as_token") * F.log10(n + 1)).alias("base"),
         (F.col("as_unseen") * F.log10(own) - F.col("before_seen") * F.log10(total)
          + F.col("before_unseen") * F.log10(F.coalesce("weight", F.lit(1.0)))).alias("score"))
-    sums = found.where("word IS NULL AND tokens IS NOT NULL").select("row", "tokens", "known", "base", "score").unionAll(late).groupBy("row").agg(
+    sums = found.where("word IS NULL AND kept IS NULL").select("row", "tokens", "known", "base", "score").unionAll(late).groupBy("row").agg(
         *[F.sum(c).alias(c) for c in ("tokens", "known", "base", "score")])
     tokens = F.col("tokens").cast("bigint")
     return found.where("kept IS NOT NULL").select("row", "kept").join(sums, "row").select(
