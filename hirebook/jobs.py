@@ -12,14 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirebook.operators import quality
+from hirebook.operators import names, people, quality
 from hirebook.operators import validation as val
 from hirebook.plans import history_load as hl
-from hirebook.plans import ingest, repair, reports
+from hirebook.plans import ingest, repair, report_refresh, reports, unlabelled_files
 from hirebook.schemas import DEPARTMENTS, HIRED_EMPLOYEES, JOBS, TABLES, read_table
 from hirebook.session import new_workspace, store, use_utc
 from hirebook.sources import requests as rq
 from hirebook.sources import snapshots
+from hirebook.sources.text_files import read_text_files
 from hirebook.sources.warehouse import Warehouse, write_once
 from hirebook.streaming import ingest_stream, report_stream
 
@@ -85,6 +86,16 @@ def hires_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hires_enriched(h, d, j)
 
 
+def refresh_hiring_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert the employee requests, then bring the stored report up to date; returns the figures that changed."""
+    wh = _warehouse(spark, data_dir, "refresh")
+    _, d, j = _tables(spark, data_dir)
+    report = report_refresh.StoredReport(wh, d, j)
+    report.refresh()
+    ingest.apply_requests(spark, wh, read_table(spark, data_dir, "api_requests"), d, j, endpoints=["employees"])
+    return report.refresh()
+
+
 def _views(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     wh = _warehouse(spark, data_dir, "views")
     return reports.create_report_views(
@@ -129,6 +140,16 @@ def department_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.department_name_collisions(d)
 
 
+def suggest_intended_names(spark: SparkSession, data_dir: str, farthest: int = 2) -> DataFrame:
+    _, d, j = _tables(spark, data_dir)
+    return names.suggest_intended_names(read_table(spark, data_dir, "staff_export"), d, j, farthest)
+
+
+def people_with_several_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return people.people_with_several_ids(read_table(spark, data_dir, "staff_export"))
+
+
 def approx_distinct_employees_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
     h, _, _ = _tables(spark, data_dir)
     return quality.approx_distinct_employees_per_department(h)
@@ -220,6 +241,21 @@ def historical_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.status
 
 
+def map_file_columns(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Which column of each employee file in ``folder`` holds which field."""
+    _, d, j = _tables(spark, data_dir)
+    return unlabelled_files.map_columns(unlabelled_files.scan_unlabelled(read_text_files(spark, folder)), d, j)
+
+
+def load_unlabelled_files(spark: SparkSession, data_dir: str, folder: str) -> unlabelled_files.UnlabelledLoad:
+    """Load employee files of unknown encoding, delimiter and column order, and append their rows to the hires."""
+    _, d, j = _tables(spark, data_dir)
+    load = unlabelled_files.load_unlabelled(read_text_files(spark, folder), d, j)
+    load.rows = store(load.rows, "unlabelled-rows")
+    _warehouse(spark, data_dir, "unlabelled").append(HIRED_EMPLOYEES.name, load.rows.drop("file_name", "line_no"))
+    return load
+
+
 # -- insert requests ---------------------------------------------------------
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
