@@ -35,14 +35,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirebook.llm.steps import store_step
+from hirebook.llm.steps import drop_step, store_step
 from hirebook.llm.textscan import Scanner, mix, small_batches, text_chunks
 from hirebook.session import new_workspace, shuffle_partitions
 
-FREQUENT = 1 << 20
+FREQUENT = 1 << 19
 DISCOUNTED = 5
-TOKENS_A_BUCKET = 1 << 21
-_TOKENS = 1 << 20
+TOKENS_A_BUCKET = 1 << 20
+_TOKENS = 1 << 18
 _END, _START = np.uint64(0x1D8E4E27C47D124F), np.uint64(0x2545F4914F6CDD1D)
 _RARE = np.uint64(1 << 63)
 _ESCAPE = 0xFFFFFF
@@ -386,6 +386,7 @@ def train(docs: DataFrame, text: str = "text") -> KatzModel:
     # Rounding may take the sum past what an unknown word has at least.
     rest = F.greatest(1 - F.col("lower"), F.lit(facts.unknown))
     contexts = stored(contexts.select("context", total.alias("total"), (left / total / rest).alias("weight")), "contexts")
+    drop_step(spark, f"{ws}/first-words")
 
     # First words that are frequent: at most FREQUENT rows.
     facts.totals, facts.weights = np.ones(len(counts)), np.ones(len(counts))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def store_step(df: DataFrame, path: str) -> DataFrame:
@@ -14,3 +14,9 @@ def store_step(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.parquet(path)
+
+
+def drop_step(spark: SparkSession, path: str) -> None:
+    """Delete a table that ``store_step`` wrote in the same run and that nothing reads any more."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
