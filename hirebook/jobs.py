@@ -227,11 +227,9 @@ def stage_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_staged_history_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the employee history files as headed CSV, then load the staged
     files back into typed hire rows (the route an external loader takes)."""
-    scan = _scan(spark, data_dir).stored()
     out = f"{new_workspace(spark, 'staged')}/files"
-    emp = scan.delimiters.where((F.col("destination") == HIRED_EMPLOYEES.name) & F.col("delimiter").isNotNull())
-    hl.write_staged(scan, out)
-    return hl.load_staged(spark, out, HIRED_EMPLOYEES.name, HIRED_EMPLOYEES.columns, emp)
+    hl.write_staged(_scan(spark, data_dir).stored(), out)
+    return hl.load_staged(spark, out, HIRED_EMPLOYEES.name)
 
 
 def historical_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +258,7 @@ def load_unlabelled_files(spark: SparkSession, data_dir: str, folder: str) -> un
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return rq.decode_requests(rq.distinct_requests(read_table(spark, data_dir, "api_requests")))
+    return rq.decode_requests(read_table(spark, data_dir, "api_requests"))
 
 
 def _validation(spark: SparkSession, data_dir: str) -> val.Validation:

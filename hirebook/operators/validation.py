@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from hirebook.functions.dates import request_timestamp
 from hirebook.functions.numbers import is_whole_number_text, whole_long
 from hirebook.functions.text import is_blank
-from hirebook.sources.requests import expand_copies
 
 # Required fields per endpoint, in the service's field order, with their kind.
 REQUIRED_FIELDS = {
@@ -118,18 +117,18 @@ class Validation:
 
     @property
     def failures(self) -> DataFrame:
-        """One row per failure of a folded request (not yet per copy)."""
+        """One row per failure."""
         exploded = self.checked.select(
-            "request_id", "endpoint", "received_at", "copies", F.explode_outer("failures").alias("f")
+            "request_id", "endpoint", "received_at", "copy", F.explode_outer("failures").alias("f")
         )
         return exploded.where(F.col("f").isNotNull()).select(
-            "request_id", "endpoint", "received_at", "copies", "f", "f.*")
+            "request_id", "endpoint", "received_at", "copy", "f", "f.*")
 
     @property
     def per_request(self) -> DataFrame:
-        """One row per folded request: body kind, element count and the
+        """One row per request row: body kind, element count and the
         reported failure (``first``, null when accepted), in one aggregate."""
-        folded = self.checked.groupBy("request_id", "endpoint", "received_at", "copies", "body_kind").agg(
+        folded = self.checked.groupBy("request_id", "endpoint", "received_at", "copy", "body_kind").agg(
             F.max("n_elements").alias("n_elements"),
             F.min(F.array_min("ranks")).alias("first_rank"),
         )
@@ -137,24 +136,24 @@ class Validation:
 
     @property
     def first_failures(self) -> DataFrame:
-        """The reported failure of each rejected request (folded)."""
+        """The reported failure of each rejected request."""
         return self.per_request.where(F.col("first").isNotNull()).select(
-            "request_id", "endpoint", "received_at", "copies", "first.*")
+            "request_id", "endpoint", "received_at", "copy", "first.*")
 
     @property
     def requests(self) -> DataFrame:
-        """One row per folded request with its element count."""
-        return self.per_request.select("request_id", "endpoint", "received_at", "copies", "body_kind", "n_elements")
+        """One row per request row with its element count."""
+        return self.per_request.select("request_id", "endpoint", "received_at", "copy", "body_kind", "n_elements")
 
     @property
     def verdicts(self) -> DataFrame:
-        """Every folded request with ``status``, ``rows`` and reported ``rule``."""
+        """Every request row with ``status``, ``rows`` and reported ``rule``."""
         ok = F.col("first").isNull()
         return self.per_request.select(
             "request_id",
             "endpoint",
             "received_at",
-            "copies",
+            "copy",
             F.when(ok, "ok").otherwise("rejected").alias("status"),
             F.when(ok, F.coalesce(F.col("n_elements"), F.lit(0))).otherwise(F.lit(0)).cast("int").alias("rows"),
             F.col("first.rule").alias("rule"),
@@ -162,9 +161,9 @@ class Validation:
 
     @property
     def accepted_records(self) -> DataFrame:
-        """Element rows of accepted requests (folded), with typed values."""
-        accepted = self.per_request.where(F.col("first").isNull()).select("request_id")
-        return self.checked.where(F.col("pos").isNotNull()).join(accepted, "request_id", "left_semi")
+        """Element rows of accepted requests, with typed values."""
+        accepted = self.per_request.where(F.col("first").isNull()).select("request_id", "copy")
+        return self.checked.where(F.col("pos").isNotNull()).join(accepted, ["request_id", "copy"], "left_semi")
 
 
 def validate(
@@ -293,13 +292,13 @@ def decode_rank(rank: Column, endpoint: Column) -> Column:
 def record_type_errors(v: Validation) -> DataFrame:
     """Missing, null or wrongly typed required fields, per copy."""
     f = v.failures.where(F.col("rule") == "type")
-    return expand_copies(f).select("request_id", "endpoint", "pos", "field", "problem")
+    return f.select("request_id", "endpoint", "pos", "field", "problem")
 
 
 def blank_text_records(v: Validation) -> DataFrame:
     """Required names or titles that hold only white space, per copy."""
     f = v.failures.where(F.col("rule") == "blank")
-    return expand_copies(f).select("request_id", "endpoint", "pos", "field", F.col("detail").alias("value"))
+    return f.select("request_id", "endpoint", "pos", "field", F.col("detail").alias("value"))
 
 
 def employee_batch_sizes(decoded: DataFrame, min_records: int = DEFAULT_MIN_RECORDS,
@@ -311,7 +310,7 @@ def employee_batch_sizes(decoded: DataFrame, min_records: int = DEFAULT_MIN_RECO
     """
     r = decoded.where((F.col("endpoint") == "employees") & (F.col("body_kind") == "array")
                       & (F.coalesce(F.col("pos"), F.lit(0)) == 0))
-    return expand_copies(r).select(
+    return r.select(
         "request_id",
         F.col("n_elements").cast("int").alias("records"),
         F.col("n_elements").between(min_records, max_records).alias("within_limit"),
@@ -323,14 +322,14 @@ def request_hire_dates(v: Validation) -> DataFrame:
     r = v.checked.where(
         (F.col("endpoint") == "employees") & F.col("pos").isNotNull() & (F.col("hire_date__type") == "string")
     )
-    return expand_copies(r).select(
+    return r.select(
         "request_id", "pos", F.col("hire_date__value").alias("raw"), F.col("hire_ts").alias("hire_date")
     )
 
 
 def rule_failures(v: Validation) -> DataFrame:
     """Every failure as a rejects table, per copy."""
-    return expand_copies(v.failures).select("request_id", "endpoint", "pos", "field", "rule")
+    return v.failures.select("request_id", "endpoint", "pos", "field", "rule")
 
 
 def rejects_by_field(v: Validation, senders: DataFrame) -> DataFrame:
@@ -339,18 +338,18 @@ def rejects_by_field(v: Validation, senders: DataFrame) -> DataFrame:
     Failures are counted per request first, so a client that sends most of
     the requests costs a partial aggregate.
     """
-    per_request = v.failures.groupBy("request_id", "endpoint", "received_at", "copies", "rule", "field").agg(
+    per_request = v.failures.groupBy("request_id", "endpoint", "received_at", "copy", "rule", "field").agg(
         F.count("pos").alias("elements"))
     return per_request.join(senders.select("request_id", "client_id"), "request_id", "left").groupBy(
         "client_id", F.to_date("received_at").alias("day"), "endpoint", "rule", "field"
-    ).agg(F.sum(F.col("elements") * F.col("copies")).alias("records"), F.sum("copies").alias("requests"))
+    ).agg(F.sum("elements").alias("records"), F.count(F.lit(1)).alias("requests"))
 
 
 def first_failures(v: Validation) -> DataFrame:
     """The reported failure of each rejected request, per copy."""
-    return expand_copies(v.first_failures).select("request_id", "endpoint", "received_at", "pos", "field", "rule")
+    return v.first_failures.select("request_id", "endpoint", "received_at", "pos", "field", "rule")
 
 
 def receipts(v: Validation) -> DataFrame:
     """A receipt for every request, per copy."""
-    return expand_copies(v.verdicts).select("request_id", "endpoint", "received_at", "status", "rows", "rule")
+    return v.verdicts.select("request_id", "endpoint", "received_at", "status", "rows", "rule")

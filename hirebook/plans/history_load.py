@@ -13,13 +13,14 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirebook.functions.csv import csv_quote
 from hirebook.functions.dates import history_timestamp
 from hirebook.functions.numbers import whole_long
 from hirebook.operators.numbering import number_rows
-from hirebook.schemas import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
-from hirebook.session import store
+from hirebook.schemas import DEPARTMENTS, HIRED_EMPLOYEES, JOBS, TABLES
+from hirebook.session import shuffle_partitions, store
 from hirebook.sources.history import ScannedLines, detect_delimiters, header_field, max_width, scan_lines
 
 ID_COLUMNS = ["employee_id", "department_id", "job_id"]
@@ -182,42 +183,34 @@ STAGED_CSV_OPTIONS = {
 }
 
 
-def write_staged(scan: HistoryScan, out_dir: str) -> str:
+def write_staged(scan: HistoryScan, out_dir: str, encoding: str = "UTF-8") -> str:
     """Write each detected file as headed comma CSV; returns the folder written.
 
-    A run writes a complete set of staged files, one output per file under
-    ``file_name=<file>``, into a staging folder and publishes it as the next
-    ``version=<n>`` of ``out_dir`` with a rename, so the newest version
-    replaces the earlier ones for readers while nothing already written is
-    removed.  Rows are range-partitioned on (file, line) and sorted, so a
-    large file is spread over many tasks and its part files, read in name
-    order, hold its lines in order; every part file starts with the header.
-    One write runs per distinct header list (one per destination in
-    practice), since a CSV output has one set of columns.
+    Columns are found by header name and written in the order of the destination's table, under
+    ``<destination>/file_name=<file>``, so files whose headers come in another order are staged alike.  One write
+    runs per destination.  The set goes into a staging folder and is published as the next ``version=<n>`` of
+    ``out_dir`` with a rename: readers then take the newest version, and nothing already written is removed.  Rows
+    are range-partitioned on (file, line) and sorted, so a large file is spread over many tasks and its part files,
+    read in name order, hold its lines in order; every part file starts with the header.
     """
     import uuid
 
     from hirebook.sources.warehouse import FileSystem, latest_version
 
     rows = _coerced_fields(scan.kept, scan.widest)
-    header_lists = [list(r.headers) for r in
-                    scan.delimiters.where(F.col("delimiter").isNotNull()).select("headers").distinct().collect()]
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = shuffle_partitions(rows.sparkSession)
     staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    for headers in header_lists:
-        part = rows.where(F.col("headers") == F.array(*[F.lit(h) for h in headers]))
-        cols = [F.get(F.col("staged"), F.lit(i)).alias(h) for i, h in enumerate(headers)]
+    for spec in TABLES.values():
         (
-            part.repartitionByRange(n, "file_name", "line_no")
+            rows.where(F.col("destination") == spec.name)
+            .repartitionByRange(n, "file_name", "line_no")
             .sortWithinPartitions("file_name", "line_no")
-            .select("file_name", *cols)
-            .write.mode("append")
-            .options(**STAGED_CSV_OPTIONS)
+            .select("file_name", *[header_field(c, "staged").alias(c) for c in spec.columns])
+            .write.options(**STAGED_CSV_OPTIONS, encoding=encoding)
             .partitionBy("file_name")
-            .csv(staging)
+            .csv(f"{staging}/{spec.name}")
         )
     fs = FileSystem(rows.sparkSession)
-    fs.mkdirs(staging)
     current = latest_version(fs, out_dir, "version")
     target = f"{out_dir.rstrip('/')}/version={0 if current is None else current + 1}"
     fs.rename(staging, target)
@@ -234,39 +227,18 @@ def latest_staged(spark, out_dir: str) -> str:
     return f"{out_dir.rstrip('/')}/version={current}"
 
 
-def read_staged(spark, out_dir: str, headers: list[str], files: DataFrame | None = None) -> DataFrame:
-    """Read the newest staged files that share ``headers`` as string columns
-    plus ``file_name``; ``files`` lists the names to take (default: all)."""
-    from pyspark.sql import types as T
+def load_staged(spark, out_dir: str, destination: str, encoding: str = "UTF-8") -> DataFrame:
+    """Typed rows of the newest staged files of one destination, with their ``file_name``.
 
-    schema = T.StructType([T.StructField(h, T.StringType()) for h in [*headers, "file_name"]])
-    df = spark.read.schema(schema).options(**STAGED_CSV_OPTIONS).csv(latest_staged(spark, out_dir))
-    return df.join(files.select("file_name"), "file_name", "left_semi") if files is not None else df
-
-
-def load_staged(spark, out_dir: str, destination: str, headers: list[str],
-                files: DataFrame | None = None) -> DataFrame:
-    """Type staged rows for one destination table.
-
-    Every id column goes through the whole-integer coercion, so ids staged as
-    ``12`` or ``12.0`` load alike, and hire dates through the history date
-    rule; text stays as staged.
+    Every id column goes through the whole-integer coercion, so ids staged as ``12`` or ``12.0`` load alike, and
+    hire dates through the history date rule; text stays as staged.
     """
-    from hirebook.schemas import TABLES
-
     spec = TABLES[destination]
-    raw = read_staged(spark, out_dir, headers, files)
-    typed = []
-    for f in spec.schema.fields:
-        if f.name not in headers:
-            continue
-        c = F.col(f.name)
-        if f.name.endswith("_id"):
-            c = whole_long(c)
-        elif f.name == "hire_date":
-            c = history_timestamp(c)
-        typed.append(c.alias(f.name))
-    return raw.select("file_name", *typed)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*spec.columns, "file_name"]])
+    raw = spark.read.schema(schema).options(**STAGED_CSV_OPTIONS, encoding=encoding).csv(f"{latest_staged(spark, out_dir)}/{destination}")
+    typed = {c: whole_long(F.col(c)) if c.endswith("_id") else history_timestamp(F.col(c)) if c == "hire_date" else F.col(c)
+             for c in spec.columns}
+    return raw.select("file_name", *[value.alias(c) for c, value in typed.items()])
 
 
 def load_status(scan: HistoryScan) -> DataFrame:

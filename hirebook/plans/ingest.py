@@ -22,14 +22,15 @@ from pyspark.sql import functions as F
 from hirebook.operators.numbering import number_rows
 from hirebook.operators.validation import Validation, first_failures, receipts, rule_failures, validate
 from hirebook.schemas import DEPARTMENTS, ENDPOINT_TABLES, HIRED_EMPLOYEES, JOBS
-from hirebook.sources.requests import decode_requests, distinct_requests, expand_copies
+from hirebook.sources.requests import decode_requests
 from hirebook.sources.warehouse import Warehouse, write_once
 
-# Columns of the insert log: one row per inserted record of any table.
-INSERT_LOG_COLUMNS = ["table_name", "request_id", "pos", "new_id", "label", "hire_date", "department_id", "job_id"]
+# The insert log: one row per inserted record of any table.
+INSERT_LOG = ("table_name string, request_id bigint, pos int, new_id bigint, label string, hire_date timestamp, "
+              "department_id bigint, job_id bigint")
 
 # What verdicts, inserts and rejects need of a checked record.
-CHECKED_COLUMNS = ["request_id", "endpoint", "received_at", "copies", "body_kind", "n_elements", "pos", "label",
+CHECKED_COLUMNS = ["request_id", "endpoint", "received_at", "copy", "body_kind", "n_elements", "pos", "label",
                    "hire_ts", "department_value", "job_value", "failures", "ranks"]
 
 ARRIVAL_ORDER = ["received_at", "request_id", "copy", "pos"]
@@ -38,14 +39,14 @@ ARRIVAL_ORDER = ["received_at", "request_id", "copy", "pos"]
 def accepted_inserts(v: Validation, next_ids: dict[str, int], endpoints: list[str] | None = None) -> DataFrame:
     """Number the accepted records of each target table.
 
-    Returns insert-log rows (``INSERT_LOG_COLUMNS``).  ``next_ids`` maps a
+    Returns insert-log rows (``INSERT_LOG``).  ``next_ids`` maps a
     table name to its first new id.
     """
     records = v.accepted_records
     if endpoints is not None:
         records = records.where(F.col("endpoint").isin(endpoints))
     table = F.coalesce(*[F.when(F.col("endpoint") == ep, F.lit(spec.name)) for ep, spec in ENDPOINT_TABLES.items()])
-    records = expand_copies(records.withColumn("table_name", table).where(F.col("table_name").isNotNull()), copy="copy")
+    records = records.withColumn("table_name", table).where(F.col("table_name").isNotNull())
     start = F.coalesce(*[F.when(F.col("table_name") == t, F.lit(n)) for t, n in next_ids.items()])
     numbered = number_rows(records, ARRIVAL_ORDER, groups=["table_name"], start=start, out="new_id")
     emp = F.col("table_name") == HIRED_EMPLOYEES.name
@@ -109,7 +110,7 @@ def apply_requests(
 
     token = token or uuid.uuid4().hex
     checked_path = f"{warehouse.root}/_checked/commit={token}"
-    checked = validate(decode_requests(distinct_requests(requests)), departments, jobs).checked
+    checked = validate(decode_requests(requests), departments, jobs).checked
     write_once(checked.select(*CHECKED_COLUMNS), checked_path)
     v = Validation(spark.read.parquet(checked_path))
     targets = [ENDPOINT_TABLES[ep].name for ep in (endpoints or list(ENDPOINT_TABLES))]
@@ -158,8 +159,7 @@ def department_names_without_ids(decoded: DataFrame) -> DataFrame:
     gives one row; nothing else is checked.
     """
     idx = F.array_position(F.col("keys"), F.lit("department_name")).cast("int")
-    rows = decoded.where(
+    return decoded.where(
         (F.col("endpoint") == "departments") & (F.col("elem_type") == "object")
         & (F.get(F.col("types"), idx - 1) == "string")
-    ).select("copies", F.get(F.col("values"), idx - 1).alias("department_name"))
-    return expand_copies(rows).select(F.lit(None).cast("bigint").alias("department_id"), "department_name")
+    ).select(F.lit(None).cast("bigint").alias("department_id"), F.get(F.col("values"), idx - 1).alias("department_name"))

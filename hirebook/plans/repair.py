@@ -70,12 +70,15 @@ def recover_rejected_employees(spark: SparkSession, v: Validation, out_dir: str,
     retried request count once.
     """
     is_array = (F.col("endpoint") == "employees") & (F.col("body_kind") == "array")
-    rejected = v.per_request.where(is_array & F.col("first").isNotNull()).select("request_id")
-    failing = v.failures.where((F.col("endpoint") == "employees") & F.col("pos").isNotNull())
+    rejected = v.per_request.where(is_array & F.col("first").isNotNull()).groupBy("request_id").agg(F.min("copy").alias("copy"))
+    write_once(rejected, f"{out_dir}/rejected")
+    rejected = spark.read.parquet(f"{out_dir}/rejected")
+    failing = v.failures.where((F.col("endpoint") == "employees") & F.col("pos").isNotNull()).join(
+        rejected, ["request_id", "copy"], "left_semi")
     write_once(failing.select("request_id", "pos", "field", "rule"), f"{out_dir}/quarantine")
     quarantine = spark.read.parquet(f"{out_dir}/quarantine")
 
-    valid = v.checked.where(is_array & F.col("pos").isNotNull()).join(rejected, "request_id", "left_semi").join(
+    valid = v.checked.where(is_array & F.col("pos").isNotNull()).join(rejected, ["request_id", "copy"], "left_semi").join(
         quarantine, ["request_id", "pos"], "left_anti")
     # A request's records came out of one body, which bounds this window.
     place = F.row_number().over(Window.partitionBy("request_id").orderBy("pos")) - 1

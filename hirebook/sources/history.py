@@ -119,6 +119,6 @@ def scan_lines(delimiters: DataFrame, lines: DataFrame, widest: int | None = Non
     )
 
 
-def header_field(name: str) -> Column:
+def header_field(name: str, fields: str = "fields") -> Column:
     """The field a manifest header names, by its position; null if absent."""
-    return F.get(F.col("fields"), F.array_position(F.col("headers"), F.lit(name)).cast("int") - 1)
+    return F.get(F.col(fields), F.array_position(F.col("headers"), F.lit(name)).cast("int") - 1)

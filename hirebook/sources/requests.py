@@ -1,10 +1,9 @@
 """Insert requests: JSON array bodies decoded into records.
 
-A request row carries the endpoint and the submitted JSON text.  A retried
-submission repeats its whole row, so identical rows are first folded into one
-row with a ``copies`` count (a partial aggregate, so a hot request costs a
-map-side combine only); every output that repeats per retry expands the
-count again with :func:`expand_copies`.
+A request row carries the endpoint and the submitted JSON text.  Bodies are
+decoded where they are read and never shuffled.  A retried submission repeats
+its whole row; each of these rows is decoded by itself and has a number of its
+own, ``copy``, that keeps their records apart.
 
 Decoding is the one step written in Python: Spark's JSON readers normalise
 numbers (``3.0`` becomes ``3`` and ``1e2`` becomes ``100.0``) and accept
@@ -42,7 +41,7 @@ DECODED_SCHEMA = T.StructType(
         T.StructField("request_id", T.LongType()),
         T.StructField("endpoint", T.StringType()),
         T.StructField("received_at", T.TimestampType()),
-        T.StructField("copies", T.LongType()),
+        T.StructField("copy", T.LongType()),
         T.StructField("body_kind", T.StringType()),
         T.StructField("n_elements", T.IntegerType()),
         T.StructField("pos", T.IntegerType()),
@@ -54,20 +53,6 @@ DECODED_SCHEMA = T.StructType(
 )
 
 
-def distinct_requests(api_requests: DataFrame) -> DataFrame:
-    """Fold identical request rows into one row with a ``copies`` count."""
-    return api_requests.groupBy("request_id", "endpoint", "received_at", "body").agg(
-        F.count(F.lit(1)).alias("copies")
-    )
-
-
-def expand_copies(df: DataFrame, copies: str = "copies", copy: str | None = None) -> DataFrame:
-    """Repeat each row ``copies`` times; optionally number the copies from 1."""
-    if copy is None:
-        return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(copies)))).drop("_copy")
-    return df.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies))))
-
-
 class _Number(str):
     """A JSON number, kept as the text it was written with."""
 
@@ -172,7 +157,7 @@ def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     rows: list[tuple] = []
     for pdf in batches:
         for *request, body in zip(
-            pdf["request_id"], pdf["endpoint"], pdf["received_at"], pdf["copies"], pdf["body"]
+            pdf["request_id"], pdf["endpoint"], pdf["received_at"], pdf["copy"], pdf["body"]
         ):
             for row in _element_rows(body):
                 rows.append((*request, *row))
@@ -189,8 +174,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def decode_requests(requests: DataFrame) -> DataFrame:
-    """Decode folded requests (:func:`distinct_requests`) into element rows."""
-    return requests.select("request_id", "endpoint", "received_at", "copies", "body").mapInPandas(
+    """Decode request rows into element rows.
+
+    ``copy`` is stable within one plan over stored requests.  Store the decoded or checked rows before joining them
+    with what was computed from them.
+    """
+    copy = F.monotonically_increasing_id().alias("copy")
+    return requests.select("request_id", "endpoint", "received_at", copy, "body").mapInPandas(
         _decode, DECODED_SCHEMA
     )
 
@@ -205,27 +195,23 @@ def request_records(decoded: DataFrame) -> DataFrame:
     fields = elements.where(F.col("elem_type") == "object").select(
         "request_id",
         "endpoint",
-        "copies",
         "pos",
         F.inline(F.arrays_zip(F.col("keys").alias("field"), F.col("types").alias("json_type"), F.col("values").alias("value"))),
     )
     others = elements.where(F.col("elem_type") != "object").select(
         "request_id",
         "endpoint",
-        "copies",
         "pos",
         F.lit(None).cast("string").alias("field"),
         F.col("elem_type").alias("json_type"),
         F.lit(None).cast("string").alias("value"),
     )
-    return expand_copies(fields.unionByName(others)).select(
+    return fields.unionByName(others).select(
         "request_id", "endpoint", "pos", "field", "json_type", "value"
     )
 
 
 def malformed_requests(decoded: DataFrame) -> DataFrame:
     """Requests whose body is not a JSON array, with the reason, per copy."""
-    bad = decoded.where(F.col("body_kind") != "array").select(
-        "request_id", "endpoint", "received_at", F.col("body_kind").alias("reason"), "copies"
-    )
-    return expand_copies(bad).drop("copies")
+    return decoded.where(F.col("body_kind") != "array").select(
+        "request_id", "endpoint", "received_at", F.col("body_kind").alias("reason"))

@@ -27,10 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirebook.operators.validation import validate
-from hirebook.plans.ingest import apply_requests
+from hirebook.plans.ingest import INSERT_LOG, apply_requests
 from hirebook.schemas import API_REQUESTS
-from hirebook.sources.requests import decode_requests, distinct_requests
-from hirebook.sources.warehouse import Warehouse, write_once
+from hirebook.sources.requests import decode_requests
+from hirebook.sources.warehouse import FileSystem, Warehouse, write_once
 
 
 def checkpoint_query_id(spark: SparkSession, checkpoint: str) -> str:
@@ -96,8 +96,8 @@ def run_validated_ingest(
 
 
 def insert_log(spark: SparkSession, warehouse: Warehouse, log_table: str = "insert_log") -> DataFrame:
-    """Every record the stream inserted (all commits of the log)."""
-    return spark.read.parquet(f"{warehouse.root}/{log_table}").drop("commit")
+    """Every record the stream inserted (all commits of the log); no rows before the first request arrives."""
+    return _committed(spark, f"{warehouse.root}/{log_table}", INSERT_LOG)
 
 
 def run_reject_counts(
@@ -119,18 +119,25 @@ def run_reject_counts(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         qid = checkpoint_query_id(batch.sparkSession, checkpoint)
-        decoded = decode_requests(distinct_requests(batch))
+        decoded = decode_requests(batch)
         first = validate(decoded, departments, jobs).first_failures
-        counts = first.groupBy("endpoint", "rule").agg(F.sum("copies").alias("requests"))
+        counts = first.groupBy("endpoint", "rule").agg(F.count(F.lit(1)).alias("requests"))
         write_once(counts, f"{counts_dir}/commit={qid}-{batch_id}")
 
     requests = request_stream(spark, source, max_files_per_trigger, file_glob)
     return start_stream(requests.writeStream.foreachBatch(each_batch), checkpoint, available_now)
 
 
+def _committed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    if not FileSystem(spark).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(folder).drop("commit")
+
+
 def reject_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
+    """Requests rejected so far per endpoint and rule; no rows before the first request arrives."""
     return (
-        spark.read.parquet(counts_dir)
+        _committed(spark, counts_dir, "endpoint string, rule string, requests bigint")
         .groupBy("endpoint", "rule")
         .agg(F.sum("requests").cast("bigint").alias("requests"))
     )

@@ -189,6 +189,6 @@ def test_a_stopped_commit_leaves_no_rows_behind(spark, tmp_dir, monkeypatch):
 def test_names_only_departments(spark):
     decoded_rows = requests_df(spark, [(1, "departments", [{"department_name": "A"}, {"department_name": 5}, {}], 0),
                                        (2, "jobs", [{"department_name": "B"}], 0)])
-    from hirebook.sources.requests import decode_requests, distinct_requests
-    rows = ingest.department_names_without_ids(decode_requests(distinct_requests(decoded_rows))).collect()
+    from hirebook.sources.requests import decode_requests
+    rows = ingest.department_names_without_ids(decode_requests(decoded_rows)).collect()
     assert [tuple(r) for r in rows] == [(None, "A")]

@@ -11,8 +11,8 @@ from helpers import departments_df, employee, hires_df, jobs_df, requests_df
 from hirebook.operators import validation as val
 from hirebook.plans import history_load as hl
 from hirebook.plans import ingest, repair
-from hirebook.schemas import API_REQUESTS
-from hirebook.sources.requests import decode_requests, distinct_requests, parse_body
+from hirebook.schemas import API_REQUESTS, LOAD_MANIFEST, SOURCE_LINES
+from hirebook.sources.requests import decode_requests, parse_body
 from hirebook.sources.warehouse import Warehouse
 
 SENDERS = "request_id bigint, client_id string, employee_ids array<bigint>"
@@ -24,7 +24,7 @@ def dims(spark):
 
 
 def _decoded(spark, rows):
-    return decode_requests(distinct_requests(requests_df(spark, rows)))
+    return decode_requests(requests_df(spark, rows))
 
 
 def test_repaired_ids_are_unique_and_stay(spark, tmp_dir):
@@ -102,11 +102,23 @@ def test_staged_values_keep_their_line_breaks(spark, tmp_dir):
     lines = [("e.csv", i, f'{i},"{n}"'.replace('e"d', 'e""d')) for i, n in enumerate(names, 1)] + [("j.csv", 1, "1,Clerk")]
     scan = hl.scan_history(manifest, spark.createDataFrame(lines, "file_name string, line_no bigint, text string")).stored()
     hl.write_staged(scan, f"{tmp_dir}/staged")
-    back = hl.load_staged(spark, f"{tmp_dir}/staged", "hired_employees", ["employee_id", "name"],
-                          manifest.where("destination = 'hired_employees'"))
+    back = hl.load_staged(spark, f"{tmp_dir}/staged", "hired_employees")
     assert sorted((r.employee_id, r.name) for r in back.collect()) == list(enumerate(names, 1))
 
 
+@pytest.mark.parametrize("encoding", ["UTF-8", "ISO-8859-1"])
+def test_staged_columns_are_found_by_name(spark, tmp_dir, encoding):
+    headers = {"a.csv": ["name", "job_id", "employee_id", "hire_date", "department_id"],
+               "b.csv": ["employee_id", "name", "hire_date", "department_id", "job_id"]}
+    manifest = spark.createDataFrame([(f, "hired_employees", h) for f, h in headers.items()], LOAD_MANIFEST)
+    lines = spark.createDataFrame([("a.csv", 1, "Añá,3.0,7,2021-07-27,2"), ("b.csv", 1, "8,Bo,bad,,3")], SOURCE_LINES)
+    scan = hl.scan_history(manifest, lines).stored()
+    hl.write_staged(scan, f"{tmp_dir}/staged", encoding)
+    back = hl.load_staged(spark, f"{tmp_dir}/staged", "hired_employees", encoding)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, hl.load_employees(scan).drop("line_no").collect())) == [
+        ("a.csv", 7, "Añá", dt.datetime(2021, 7, 27), 2, 3), ("b.csv", 8, "Bo", None, None, 3)]
+
+
 def test_next_id_reads_each_commit_once(spark, tmp_dir, monkeypatch):
     wh = Warehouse(spark, f"{tmp_dir}/wh")
     wh.append("jobs", jobs_df(spark, [(4, "A")]), "one")

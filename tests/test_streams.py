@@ -105,3 +105,18 @@ def test_reports_restart_after_a_stop_behind_the_result(spark, tmp_dir):
         run(second)  # a new checkpoint counts anew, beside the results of the first
         for ckpt in (first, second):
             assert sorted(tuple(r) for r in report_stream.latest_result(spark, ckpt, f"{out}/{name}").collect()) == expected
+
+
+def test_nothing_arrived_yet(spark, tmp_dir):
+    inbox, counts = f"{tmp_dir}/inbox", f"{tmp_dir}/counts"
+    wh = Warehouse(spark, f"{tmp_dir}/warehouse")
+    wh.fs.mkdirs(inbox)
+    dims = departments_df(spark, [(1, "A")]), jobs_df(spark, [(1, "B")])
+    ingest_stream.run_validated_ingest(spark, wh, inbox, *dims, f"{tmp_dir}/ckpt")
+    ingest_stream.run_reject_counts(spark, inbox, *dims, f"{tmp_dir}/ckpt2", counts)
+    assert ingest_stream.insert_log(spark, wh).count() == 0 and ingest_stream.reject_counts(spark, counts).count() == 0
+    requests_df(spark, [(1, "departments", [{"department_name": "New"}], 0), (2, "jobs", "{", 1)]).write.mode("append").parquet(inbox)
+    before = ingest_stream.insert_log(spark, wh).schema
+    ingest_stream.run_validated_ingest(spark, wh, inbox, *dims, f"{tmp_dir}/ckpt")
+    assert ingest_stream.insert_log(spark, wh).schema == before
+    assert [r.label for r in ingest_stream.insert_log(spark, wh).collect()] == ["New"]

@@ -6,7 +6,7 @@ import pytest
 
 from helpers import departments_df, employee, jobs_df, requests_df
 from hirebook.operators import validation as val
-from hirebook.sources.requests import decode_requests, distinct_requests, malformed_requests, request_records
+from hirebook.sources.requests import decode_requests, malformed_requests, request_records
 
 
 @pytest.fixture()
@@ -16,7 +16,7 @@ def dims(spark):
 
 
 def _validate(spark, dims, rows):
-    decoded = decode_requests(distinct_requests(requests_df(spark, rows)))
+    decoded = decode_requests(requests_df(spark, rows))
     return val.validate(decoded, *dims)
 
 
@@ -75,7 +75,7 @@ def test_batch_size(spark, dims):
     assert got[1000] == ("ok", 1000, None)
     assert got[1001] == ("rejected", 0, "batch_size")
     assert got[5] == ("ok", 0, None) and got[6] == ("ok", 0, None)
-    sizes = {(r.request_id, r.records, r.within_limit) for r in val.employee_batch_sizes(decode_requests(distinct_requests(requests_df(spark, rows)))).collect()}
+    sizes = {(r.request_id, r.records, r.within_limit) for r in val.employee_batch_sizes(decode_requests(requests_df(spark, rows))).collect()}
     assert sizes == {(0, 0, False), (1, 1, True), (1000, 1000, True), (1001, 1001, False)}
 
 
@@ -112,7 +112,7 @@ def test_malformed_bodies(spark, dims):
     rows = [(1, "employees", "", 1), (2, "employees", "   ", 2), (3, "employees", "[{", 3),
             (4, "employees", '{"name": "x"}', 4), (5, "jobs", "[1] x", 5), (6, "jobs", "[]", 6),
             (7, "jobs", "NaN", 7), (8, "departments", '"text"', 8)]
-    decoded = decode_requests(distinct_requests(requests_df(spark, rows)))
+    decoded = decode_requests(requests_df(spark, rows))
     got = {r.request_id: r.reason for r in malformed_requests(decoded).collect()}
     assert got == {1: "empty", 2: "empty", 3: "invalid_json", 4: "not_array", 5: "invalid_json",
                    7: "invalid_json", 8: "not_array"}
@@ -124,7 +124,7 @@ def test_malformed_bodies(spark, dims):
 def test_records_keep_json_text(spark):
     body = ('[{"department_id": 3.0, "x": 1e2, "name": "\\u00e9", "b": true, "n": null, "o": {"a": 1}},'
             ' 5, "s", [1], {"k": 1, "k": 2}]')
-    decoded = decode_requests(distinct_requests(requests_df(spark, [(1, "employees", body, 0)])))
+    decoded = decode_requests(requests_df(spark, [(1, "employees", body, 0)]))
     got = {(r.pos, r.field, r.json_type, r.value) for r in request_records(decoded).collect()}
     assert got == {
         (0, "department_id", "number", "3.0"), (0, "x", "number", "1e2"), (0, "name", "string", "é"),
