@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hirebook.operators import names, people, quality
 from hirebook.operators import validation as val
 from hirebook.plans import history_load as hl
-from hirebook.plans import ingest, repair, report_refresh, reports, unlabelled_files
+from hirebook.plans import careers, ingest, recovery, repair, report_refresh, reports, unlabelled_files
 from hirebook.schemas import DEPARTMENTS, HIRED_EMPLOYEES, JOBS, TABLES, read_table
 from hirebook.session import new_workspace, store, use_utc
 from hirebook.sources import requests as rq
@@ -33,10 +33,11 @@ def _tables(spark: SparkSession, data_dir: str):
             read_table(spark, data_dir, "jobs"))
 
 
-def _warehouse(spark: SparkSession, data_dir: str, name: str, with_base: bool = True) -> Warehouse:
+def _warehouse(spark: SparkSession, data_dir: str, name: str, with_base: bool = True, path: str | None = None) -> Warehouse:
+    """The warehouse at ``path``, which keeps what earlier jobs wrote there; by default a new one."""
     use_utc(spark)
     bases = {t: f"{data_dir.rstrip('/')}/{t}.parquet" for t in TABLES} if with_base else {}
-    return Warehouse(spark, f"{new_workspace(spark, name)}/warehouse", bases)
+    return Warehouse(spark, path or f"{new_workspace(spark, name)}/warehouse", bases)
 
 
 # -- reports -----------------------------------------------------------------
@@ -81,6 +82,26 @@ def hires_moving_average(spark: SparkSession, data_dir: str, k: int = 4) -> Data
     return reports.hires_moving_average(h, d, k)
 
 
+def employment_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    h, _, _ = _tables(spark, data_dir)
+    return careers.employment_periods(h, read_table(spark, data_dir, "employee_changes"))
+
+
+def headcount_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    h, _, _ = _tables(spark, data_dir)
+    return careers.headcount_by_quarter(h, read_table(spark, data_dir, "employee_changes"))
+
+
+def time_between_hires(spark: SparkSession, data_dir: str) -> DataFrame:
+    h, _, _ = _tables(spark, data_dir)
+    return careers.time_between_hires(h)
+
+
+def hiring_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    h, d, _ = _tables(spark, data_dir)
+    return careers.hiring_level_shifts(h, d)
+
+
 def hires_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     h, d, j = _tables(spark, data_dir)
     return reports.hires_enriched(h, d, j)
@@ -327,25 +348,25 @@ def repair_employee_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.repair_employee_ids(spark, _warehouse(spark, data_dir, "repair"))
 
 
-def _insert(spark: SparkSession, data_dir: str, endpoint: str) -> ingest.InsertRun:
-    wh = _warehouse(spark, data_dir, f"insert-{endpoint}")
+def _insert(spark: SparkSession, data_dir: str, endpoint: str, warehouse: str | None) -> ingest.InsertRun:
+    wh = _warehouse(spark, data_dir, f"insert-{endpoint}", path=warehouse)
     _, d, j = _tables(spark, data_dir)
     return ingest.apply_requests(spark, wh, read_table(spark, data_dir, "api_requests"), d, j, endpoints=[endpoint])
 
 
-def insert_departments(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = _insert(spark, data_dir, "departments").log
+def insert_departments(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    log = _insert(spark, data_dir, "departments", warehouse).log
     return log.select("request_id", "pos", F.col("new_id").alias("department_id"),
                       F.col("label").alias("department_name"))
 
 
-def insert_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = _insert(spark, data_dir, "jobs").log
+def insert_jobs(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    log = _insert(spark, data_dir, "jobs", warehouse).log
     return log.select("request_id", "pos", F.col("new_id").alias("job_id"), F.col("label").alias("job_title"))
 
 
-def insert_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = _insert(spark, data_dir, "employees").log
+def insert_employees(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    log = _insert(spark, data_dir, "employees", warehouse).log
     return log.select("request_id", "pos", F.col("new_id").alias("employee_id"), F.col("label").alias("name"),
                       "hire_date", "department_id", "job_id")
 
@@ -371,20 +392,33 @@ def rebuild_hired_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read(HIRED_EMPLOYEES.name)
 
 
-def backup_table(spark: SparkSession, data_dir: str, table: str = HIRED_EMPLOYEES.name) -> DataFrame:
-    ws = new_workspace(spark, "backup")
-    wh = _warehouse(spark, data_dir, "backup")
-    snapshots.backup_table(spark, wh, table, f"{ws}/snapshots")
-    return snapshots.read_snapshot(spark, f"{ws}/snapshots", table)
+def backup_table(spark: SparkSession, data_dir: str, table: str = HIRED_EMPLOYEES.name, warehouse: str | None = None) -> DataFrame:
+    """Back a table up beside its warehouse, where a later job finds the snapshot; returns the snapshot's rows."""
+    wh = _warehouse(spark, data_dir, "backup", path=warehouse)
+    snapshots.backup_table(spark, wh, table, f"{wh.root}/_snapshots")
+    return snapshots.read_snapshot(spark, f"{wh.root}/_snapshots", table)
 
 
-def restore_table(spark: SparkSession, data_dir: str, table: str = HIRED_EMPLOYEES.name) -> DataFrame:
-    ws = new_workspace(spark, "restore")
-    wh = _warehouse(spark, data_dir, "restore")
-    snapshots.backup_table(spark, wh, table, f"{ws}/snapshots")
-    if table == HIRED_EMPLOYEES.name:
-        ingest.generate_employees(spark, wh)
-    return snapshots.restore_table(spark, wh, table, f"{ws}/snapshots")
+def restore_table(spark: SparkSession, data_dir: str, table: str = HIRED_EMPLOYEES.name, warehouse: str | None = None) -> DataFrame:
+    """Restore a table of ``warehouse`` from its last backup.  Without a warehouse, back the given table up, change it, then restore it."""
+    wh = _warehouse(spark, data_dir, "restore", path=warehouse)
+    if warehouse is None:
+        snapshots.backup_table(spark, wh, table, f"{wh.root}/_snapshots")
+        if table == HIRED_EMPLOYEES.name:
+            ingest.generate_employees(spark, wh)
+    return snapshots.restore_table(spark, wh, table, f"{wh.root}/_snapshots")
+
+
+def restore_and_replay(spark: SparkSession, data_dir: str, backup_at: str = "2025-07-01 00:00:00") -> DataFrame:
+    """Insert the employee requests, with a backup at ``backup_at`` (UTC) between them; lose the table, then recover it."""
+    wh = _warehouse(spark, data_dir, "recovery")
+    _, d, j = _tables(spark, data_dir)
+    requests, later = read_table(spark, data_dir, "api_requests"), F.col("received_at") >= F.lit(backup_at).cast("timestamp")
+    ingest.apply_requests(spark, wh, requests.where(~later), d, j, endpoints=["employees"])
+    recovery.backup_with_log(spark, wh, HIRED_EMPLOYEES.name, f"{wh.root}/_snapshots")
+    ingest.apply_requests(spark, wh, requests.where(later), d, j, endpoints=["employees"])
+    wh.replace(HIRED_EMPLOYEES.name, spark.createDataFrame([], HIRED_EMPLOYEES.schema))
+    return recovery.restore_and_replay(spark, wh, HIRED_EMPLOYEES.name, f"{wh.root}/_snapshots")
 
 
 # -- streams -----------------------------------------------------------------
