@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirebook.session import release_shuffles
+
 
 def components(edges: DataFrame, workspace: str) -> DataFrame:
     """``edges`` has columns ``u`` and ``v``; returns ``vertex`` and ``root``, the smallest vertex it reaches.
@@ -25,6 +27,7 @@ def components(edges: DataFrame, workspace: str) -> DataFrame:
 
     def stored(df: DataFrame, name: str) -> tuple[DataFrame, tuple]:
         df.write.parquet(f"{workspace}/{name}")
+        release_shuffles(spark)
         df = spark.read.parquet(f"{workspace}/{name}")
         return df, tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 

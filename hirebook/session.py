@@ -56,5 +56,14 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished steps.
+
+    It does so when the driver's JVM collects their plans.  Such a collection can be half an hour away, so jobs of
+    many steps ask for one after each; the files of all steps then don't add up on the executors' disks.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
