@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirebook.session import release_shuffles
 
-def store_step(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to a new folder and return the written copy.
 
-    Spark deletes the shuffle files of a finished step when the driver's JVM collects that step's plan.  Such a
-    collection can be half an hour away, so it is asked for here; steps then don't add up on the executors' disks.
-    """
+def store_step(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder, release the shuffles behind it and return the written copy."""
     df.write.parquet(path)
-    df.sparkSession.sparkContext._jvm.System.gc()
+    release_shuffles(df.sparkSession)
     return df.sparkSession.read.parquet(path)
 
 
