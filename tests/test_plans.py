@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from hirebook import jobs
+from hirebook.operators.validation import first_failures, receipts, validate
+from hirebook.schemas import API_REQUESTS
+from hirebook.sources.requests import decode_requests, request_records
 
 
 def _plan(df, mode: str) -> str:
@@ -32,3 +35,12 @@ def test_reports_read_only_needed_columns(spark, data_root):
     plan = _plan(jobs.hires_per_department(spark, str(data_root / "sf0.001")), "formatted")
     hire_scans = [p.split(">")[0] for p in plan.split("ReadSchema: struct<")[1:] if "hire_date" in p.split(">")[0]]
     assert hire_scans == ["employee_id:bigint,hire_date:timestamp,department_id:bigint"]
+
+
+def test_request_bodies_are_not_shuffled(spark):
+    requests = spark.createDataFrame([], API_REQUESTS)
+    decoded = decode_requests(requests)
+    for result in (request_records(decoded), receipts(validate(decoded)), first_failures(validate(decoded))):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        decoding = plan.index("MapInPandas")
+        assert "Exchange" not in plan[decoding:].split("== Initial Plan ==")[0]
