@@ -16,52 +16,64 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words that name credentials, with the rest of such a name, and words that name harmless identifiers.
+#: Words that name credentials, alone or as a part of a longer name, and words that name harmless identifiers.
 CREDENTIAL_WORDS = (
-    r"(?:(?i:token|secret|passw(?:or)?d|passw|passphrase|pwd|api.?key|access.?key|private.?key|auth(?:orization)?|bearer|credential)"
-    r"(?:[sS]|[0-9]{1,4}|[_.-][A-Za-z0-9_.-]{1,32}|(?<=[a-z])[A-Z][A-Za-z0-9_]{0,32})?)")
+    r"(?i:token|secret|passw(?:or)?d|passw|passphrase|pwd|api.?key|access.?key|private.?key|auth(?:orization)?|bearer|credential)"
+    r"(?:[sS]|[0-9]++)?(?:(?![A-Za-z0-9])|(?<=[a-z])(?=[A-Z]))")
 IDENTIFIER_WORDS = r"(?i)(sha|md5|hash|checksum|digest|commit|uuid|guid|isbn|order|invoice|phone|card|account|serial)"
 
+# The patterns below start only where a run of characters starts and never give characters back, so that
+# the search takes time in proportion to the text, whatever it holds.
 _KEY_CHAR = "[A-Za-z0-9_+/-]"
 #: An equals sign ends a name or pads a key; a run that it assigns a value to is a name and no candidate.
 _KEY = rf"(?<!{_KEY_CHAR})(?=[A-Za-z_+/-]*+[0-9]){_KEY_CHAR}{{16,}}+(?!=[\"'`]?[A-Za-z0-9_+/-])(?:={{1,2}}(?![=A-Za-z0-9_+/-]))?+"
-_ASSIGNED = rf"{CREDENTIAL_WORDS}[\"'`\])]{{0,3}}[ \t]{{0,8}}(?::=|=>|[=:]{{1,3}})[ \t]{{0,8}}"
+_NAME_END = r"[\"'`\])]{0,3}+[ \t]*+"
+#: The name of a credential, which may follow a path, and the sign that assigns a value to it.
+_ASSIGNMENT = (
+    rf"(?<![\w.+/-])(?:(?=[\w.+/-]++{_NAME_END}[=:])(?:[\w.-]*+[+/]++)*+(?=[\w.-]*?{CREDENTIAL_WORDS})[\w.-]++"
+    rf"|(?i:(?:api|access|private) keys?)(?![\w.+/-])){_NAME_END}(?::=|=>|[=:]{{1,3}})[ \t]*+")
 #: A quoted value ends at its quote or line; a backslash keeps the next character in it.
-_QUOTED = "|".join(
-    rf"(?<={q})(?<={_ASSIGNED}{q})[^{q}\\\r\n]*+(?:\\.[^{q}\\\r\n]*+){{0,99}}+(?<!{q})" for q in "\"'`")
-#: Any other value ends at white space, a closing quote or tag, or the next name that gets a value.
+_QUOTED = "|".join(rf"(?<={q})(?:[^{q}\\\r\n]++|\\.)++" for q in "\"'`")
+#: Any other value ends at white space, a closing quote or tag, or the next name that gets a value; punctuation at its end is left out.
+_NEXT_NAME = "[A-Za-z0-9_.%-]++[=:]"
 _UNQUOTED = (
-    rf"(?<=[=:> \t])(?<={_ASSIGNED}(?:(?i:bearer|basic|token) )?)(?!(?i:bearer|basic|token) )"
-    r"[^\s\"'`=:>,;)]\S*?(?=[\"'`,;.)\]}>]*(?:\s|\z)|[\"'`]\W|</|[&;,][A-Za-z0-9_.%-]+[=:])")
-#: The one or two characters before a value rule out most places before the long look back for a name.
-CANDIDATE = rf"(?<=[=:>\"'` \t])(?<![^=:>rRcCnN \t][ \t])(?:{_QUOTED}|{_UNQUOTED})|{_KEY}"
+    r"(?<![\"'`])(?!</)[^\s\"'`=:>,;)](?:[^\s\"'`,;.)\]}>&<]++|<(?!/)|[\"'`](?=\w)"
+    rf"|&(?!{_NEXT_NAME})|[,;.)\]}}>]++(?=[^\s\"'`]|[\"'`]\w)(?!(?<=[,;]){_NEXT_NAME}))*+")
+#: Group 1 is what stands before an assigned value, and empty for other candidates.
+CANDIDATE = rf"({_ASSIGNMENT}(?:[\"'`]|(?:(?i:bearer|basic|token) )?+))(?:{_QUOTED}|{_UNQUOTED})|{_KEY}"
 #: Texts without such an assignment, most of all, need only the much faster search for ``_KEY``.
-_ASSIGNMENT = rf"[=:](?<={CREDENTIAL_WORDS}[\"'`\])]{{0,3}}[ \t]{{0,8}}[=:])"
+_KEY_ONLY = f"(){_KEY}"
 
 FEATURES = ["length", "change_rate", "digit_rate", "dictionary_rate", "credential_word", "identifier_word",
             "assigned", "quoted", "in_path", "test_path"]
 
 
-def _pattern(text: Column) -> Column:
-    """The pattern that finds all candidates of the text."""
-    return F.when(text.rlike(_ASSIGNMENT), F.lit(CANDIDATE)).otherwise(F.lit(_KEY))
+def _matches(text: Column) -> tuple[Column, Column]:
+    """All candidates of the text, each with what assigns it (``name``), and the pieces of text between them."""
+    pattern = F.when(text.rlike(_ASSIGNMENT), F.lit(CANDIDATE)).otherwise(F.lit(_KEY_ONLY))
+    found = F.zip_with(
+        F.regexp_extract_all(text, pattern, F.lit(0)), F.regexp_extract_all(text, pattern, F.lit(1)),
+        lambda whole, name: F.struct(name.alias("name"), F.substring(whole, F.length(name) + 1, F.length(whole)).alias("value")))
+    return found, F.split(text, pattern, -1)
 
 
 def candidates(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), text: str = "text", path: str | None = None) -> DataFrame:
     """One row per candidate: ``keep``, ``finding`` (its number in the text, from 1), ``value``, its surroundings and path.
 
-    A null text has no candidates.  Only the 48 characters before and 8 after a candidate are carried along.
+    ``named`` tells whether a credential's name gets the value.  A null text has no candidates.
+    Only the 48 characters before and 8 after a candidate are carried along.
     """
     body = F.col(text)
+    found, gaps = _matches(body)
     cut = docs.where(body.rlike(_ASSIGNMENT) | body.rlike(_KEY)).select(
-        *keep, (F.col(path).cast("string") if path else F.lit(None).cast("string")).alias("path"),
-        F.regexp_extract_all(body, _pattern(body), F.lit(0)).alias("values"),
-        F.transform(F.split(body, _pattern(body)), lambda x: F.struct(F.right(x, F.lit(48)).alias("l"), F.left(x, F.lit(8)).alias("r"))).alias("gaps"),
+        *keep, (F.col(path).cast("string") if path else F.lit(None).cast("string")).alias("path"), found.alias("found"),
+        F.transform(gaps, lambda x: F.struct(F.right(x, F.lit(48)).alias("l"), F.left(x, F.lit(8)).alias("r"))).alias("gaps"),
     )
-    return cut.select(*keep, "path", "gaps", F.posexplode("values").alias("i", "value")).select(
-        *keep, (F.col("i") + 1).alias("finding"), "value", "path",
-        F.element_at("gaps", F.col("i") + 1).getField("l").alias("before"),
+    return cut.select(*keep, "path", "gaps", F.posexplode("found").alias("i", "one")).select(
+        *keep, (F.col("i") + 1).alias("finding"), "one.value", "path",
+        F.right(F.concat(F.element_at("gaps", F.col("i") + 1).getField("l"), "one.name"), F.lit(48)).alias("before"),
         F.element_at("gaps", F.col("i") + 2).getField("r").alias("after"),
+        (F.col("one.name") != "").alias("named"),
     )
 
 
@@ -88,7 +100,7 @@ def features(found: DataFrame, words: list[str]) -> DataFrame:
         "change_rate": (F.length(kinds) - 1) / n,
         "digit_rate": F.length(F.regexp_replace(value, "[^0-9]", "")) / n,
         "dictionary_rate": 1 - F.length(F.regexp_replace(F.lower("value"), known, "")) / n,
-        "credential_word": flag(F.col("before").rlike(CREDENTIAL_WORDS + r"\W{0,6}$")),
+        "credential_word": flag(F.col("named") | F.col("before").rlike(CREDENTIAL_WORDS + r"[\w.-]*\W{0,6}$")),
         "identifier_word": flag(F.col("before").rlike(IDENTIFIER_WORDS + r"\W{0,6}$")),
         "assigned": flag(F.col("before").rlike(r"[=:]\s*[\"'`]?$")),
         "quoted": flag(F.col("before").rlike(r"[\"'`]$") & F.col("after").rlike(r"^[\"'`]")),
@@ -157,13 +169,14 @@ def redact(docs: DataFrame, secrets: DataFrame, text: str = "text", mark: str =
     Texts without any candidate pass without a shuffle.  Columns and rows stay as they are.
     """
     has = F.coalesce(F.col(text).rlike(_ASSIGNMENT) | F.col(text).rlike(_KEY), F.lit(False))
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    by_text = secrets.select(F.col("text_key").alias("_of"), "value").groupBy("_of").agg(F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a)).alias("_values"))
-    body = F.col(text)
-    found = F.transform(F.regexp_extract_all(body, _pattern(body), F.lit(0)), lambda v: F.when(F.array_contains("_values", v), F.lit(mark)).otherwise(v))
-    pieces = F.zip_with(F.split(body, _pattern(body), -1), found, lambda gap, v: F.concat(gap, F.coalesce(v, F.lit(""))))
-    distinct = F.filter("_values", lambda v: (F.length(v) >= 8) & v.rlike("[0-9]"))
+    by_text = secrets.select(F.col("text_key").alias("of"), "value").groupBy("of").agg(
+        F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a)).alias("values"))
+    body = F.col("row").getField(text)
+    found, gaps = _matches(body)
+    marked = F.transform(found, lambda c: F.concat(c["name"], F.when(F.array_contains("values", c["value"]), F.lit(mark)).otherwise(c["value"])))
+    pieces = F.zip_with(gaps, marked, lambda gap, v: F.concat(gap, F.coalesce(v, F.lit(""))))
+    distinct = F.filter("values", lambda v: (F.length(v) >= 8) & v.rlike("[0-9]"))
     clean = F.aggregate(distinct, F.array_join(pieces, ""), lambda t, v: F.replace(t, v, F.lit(mark)))
-    hit = docs.where(has).withColumn("_key", F.xxhash64(text)).join(by_text, F.col("_key") == F.col("_of"), "left")
-    hit = hit.select(*[F.coalesce(clean, F.col(text)).alias(text) if name == text else c for name, c in zip(docs.columns, columns)])
+    hit = docs.where(has).select(F.struct("*").alias("row")).withColumn("key", F.xxhash64(body)).join(by_text, F.col("key") == F.col("of"), "left")
+    hit = hit.select(*[(F.coalesce(clean, body) if name == text else F.col("row").getField(name)).alias(name) for name in docs.columns])
     return docs.where(~has).unionAll(hit)
