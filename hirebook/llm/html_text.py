@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,13 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirebook.llm.textscan import kept_and, small_batches
+from hirebook.llm.textscan import distinct_sample, kept_and, small_batches
 
 _PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<skip>script|style|noscript|template|svg|iframe|textarea|select)\b[^>]*>.*?(?:</(?P=skip)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
-    r"|<[!?/a-zA-Z][^>]*>",
+    r"|<[!?/a-zA-Z][^>]*+(?:>|(?P<open>\Z))",
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -49,6 +50,7 @@ FEATURES = {name: i for i, name in enumerate(dict.fromkeys([*MAIN_NAMES, *OTHER_
 def leaf_blocks(page: str | None) -> list[tuple[str, frozenset[str], int]]:
     """The non-empty blocks of a page in order: text, names of its ancestors, characters inside links."""
     out, stack, pieces, links, linked = [], [("", frozenset())], [], 0, 0
+    opened = Counter()  # tags on the stack, so that it is only searched for what it holds
     page = page or ""
 
     def end() -> None:
@@ -59,6 +61,10 @@ def leaf_blocks(page: str | None) -> list[tuple[str, frozenset[str], int]]:
         pieces.clear()
         linked = 0
 
+    def close(depth: int) -> None:
+        opened.subtract(t for t, _ in stack[depth:])
+        del stack[depth:]
+
     def add(text: str) -> None:
         nonlocal linked
         pieces.append(text)
@@ -69,7 +75,7 @@ def leaf_blocks(page: str | None) -> list[tuple[str, frozenset[str], int]]:
     for m in _PIECE.finditer(page):
         if m.start() > at:
             add(page[at : m.start()])
-        at = m.end()
+        at = m.end() if m["open"] is None else m.start()  # what never becomes a tag is text
         tag = (m["tag"] or "").lower()
         if not tag:
             continue
@@ -82,21 +88,22 @@ def leaf_blocks(page: str | None) -> list[tuple[str, frozenset[str], int]]:
         end()
         links = 0
         if m["close"]:
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if opened[tag] else ():
                 if stack[depth][0] == tag:
-                    del stack[depth:]
+                    close(depth)
                     break
         elif tag not in VOID and not m["rest"].endswith("/"):
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] in CLOSES.get(tag, ()):
-                    del stack[depth:]
+            for depth in range(len(stack) - 1, 0, -1) if any(opened[t] for t in CLOSES.get(tag, ())) else ():
+                if stack[depth][0] in CLOSES[tag]:
+                    close(depth)
                     break
-                if tag not in CLOSES or stack[depth][0] in ("ul", "ol", "table", "dl", "div", "article", "section"):
+                if stack[depth][0] in ("ul", "ol", "table", "dl", "div", "article", "section"):
                     break
             words = {tag}
             for names in _NAMES.findall(m["rest"]):
                 words.update(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", "".join(names)).lower()))
             words = {w if w in FEATURES else w.rstrip("s") for w in words}
+            opened[tag] += 1
             stack.append((tag, stack[-1][1] | (words & FEATURES.keys())))
     add(page[at:])
     end()
@@ -177,7 +184,7 @@ def fit(pages: list[tuple[list[list[int]], list[int]]], rounds: int = 12, rate:
 
 
 def train(pages: DataFrame, max_pages: int = 300, column: str = "html") -> tuple[list[float], list[list[float]]]:
-    """Fit the field on at most ``max_pages`` pages that mark up their article, those with the smallest hash.
+    """Fit the field on at most ``max_pages`` different pages that mark up their article, those with the smallest hash.
 
     Returns how much each feature speaks for main text, and the weights of
     transitions.  Without such pages all weights are 0 and every block counts as main text.
@@ -194,7 +201,7 @@ def train(pages: DataFrame, max_pages: int = 300, column: str = "html") -> tuple
         yield pa.RecordBatch.from_pydict({"w": [(weights[:, 1] - weights[:, 0]).tolist()], "m": [moves.ravel().tolist()]})
 
     marked = small_batches(pages).where(F.col(column).rlike("(?i)<(article|main)[ >]")).select(column)
-    row = marked.orderBy(F.xxhash64(column)).limit(max_pages).coalesce(1).mapInArrow(learn, "w array<double>, m array<double>").collect()
+    row = distinct_sample(marked, [column], max_pages).coalesce(1).mapInArrow(learn, "w array<double>, m array<double>").collect()
     if not row:
         return [0.0] * len(FEATURES), [[0.0, 0.0], [0.0, 0.0]]
     return row[0].w, [row[0].m[:2], row[0].m[2:]]

@@ -1,8 +1,8 @@
 """Language identification with error-correcting output codes.
 
 Every language gets a codeword of ``2 ** (k - 1) - 1`` bits (the exhaustive
-code, up to ``max_bits`` columns spread over it), so any two codewords differ
-in about half their bits.  One linear classifier of hashed byte n-grams
+code) or, with many languages, of ``max_bits`` bits that keep the codewords
+apart, so any two codewords differ in about half their bits.  One linear classifier of hashed byte n-grams
 learns each bit.  A text gets the language whose codeword loses least, each
 bit weighted by how well its classifier did in training, and is flagged as
 ambiguous when the runner-up comes close.
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirebook.llm.textscan import Scanner, kept_and, owner, text_chunks, text_rows
+from hirebook.llm.textscan import Scanner, distinct_sample, kept_and, owner, text_chunks, text_rows
 
 SLOTS = 1 << 13
 SIZES = (1, 2, 3)
@@ -52,12 +52,19 @@ def profile(scanner: Scanner, data: np.ndarray, offsets: np.ndarray) -> np.ndarr
 
 
 def codewords(k: int, max_bits: int = 63) -> np.ndarray:
-    """``k`` rows of +-1: every split of the languages into two groups, thinned evenly to ``max_bits``."""
+    """``k`` rows of +-1: every split of the languages into two groups if there are at most ``max_bits``.
+
+    Otherwise rows 1 to ``k`` of the smallest Hadamard matrix with more than ``k`` rows and at least
+    ``max_bits`` columns besides the first, which is constant: any two differ in half their bits.
+    """
     if k < 2:
         return np.ones((k, 1))
-    splits = (1 << (k - 1)) - 1
-    picked = range(1, splits + 1) if splits <= max_bits else [1 + i * splits // max_bits for i in range(max_bits)]
-    return np.array([[1 if (s >> i) & 1 else -1 for s in picked] for i in range(k)], float)
+    if (1 << (k - 1)) - 1 <= max_bits:
+        return np.array([[1 if (s >> i) & 1 else -1 for s in range(1, 1 << (k - 1))] for i in range(k)], float)
+    code = np.ones((1, 1))
+    while len(code) <= max(k, max_bits):
+        code = np.block([[code, code], [code, -code]])
+    return code[1 : k + 1, 1:]
 
 
 @dataclass
@@ -83,18 +90,19 @@ def train(labelled: DataFrame, max_rows_per_language: int = 1000, ridge: float =
     """Fit the bit classifiers on rows of ``text`` and ``lang``.
 
     Rows with a null or empty text or no language are left out.  Each
-    language gives at most ``max_rows_per_language`` rows, those with the
-    smallest hash of their text.  The ridge regressions are solved in one task from
+    language gives at most ``max_rows_per_language`` different texts, those
+    with the smallest hash.  The ridge regressions are solved in one task from
     that bounded sample.
     """
     rows = labelled.where("lang IS NOT NULL AND length(text) > 0").select("text", "lang")
-    languages = sorted(r.lang for r in rows.select("lang").distinct().collect())
+    texts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
+    languages = sorted(texts)
     if not languages:
         return LanguageModel([], np.ones((0, 1)), np.zeros((SLOTS, 1)), np.zeros(1), np.ones(1))
     code = codewords(len(languages))
     sample = None
     for name in languages:
-        part = rows.where(F.col("lang") == name).orderBy(F.xxhash64("text")).limit(max_rows_per_language)
+        part = distinct_sample(rows.where(F.col("lang") == name), ["text"], max_rows_per_language, texts[name]).select("text", F.lit(name).alias("lang"))
         sample = part if sample is None else sample.unionAll(part)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirebook.llm.textscan import distinct_sample
+
 #: Words that name credentials, alone or as a part of a longer name, and words that name harmless identifiers.
 CREDENTIAL_WORDS = (
     r"(?i:token|secret|passw(?:or)?d|passw|passphrase|pwd|api.?key|access.?key|private.?key|auth(?:orization)?|bearer|credential)"
@@ -135,13 +137,13 @@ def conventional_labels(found: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame, max_rows: int = 20_000, trees: int = 20, depth: int = 6) -> PipelineModel | None:
-    """Fit the forest on rows of ``FEATURES`` and ``label``, at most ``max_rows`` of each label.
+    """Fit the forest on rows of ``FEATURES`` and ``label``, at most ``max_rows`` different ones of each label.
 
     Returns None unless both labels occur.
     """
-    rows = labelled.select(*FEATURES, F.col("label").cast("double").alias("label"), F.xxhash64("value").alias("_h"))
-    sample = rows.where("label = 1").orderBy("_h").limit(max_rows).unionAll(rows.where("label = 0").orderBy("_h").limit(max_rows))
-    sample = sample.drop("_h").checkpoint()
+    rows = labelled.select("value", *FEATURES, F.col("label").cast("double").alias("label"))
+    one, other = (distinct_sample(rows.where(F.col("label") == y), ["value", *FEATURES], max_rows) for y in (1, 0))
+    sample = one.unionAll(other).drop("value").checkpoint()
     if sample.select("label").distinct().count() < 2:
         return None
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", seed=7)

@@ -70,6 +70,20 @@ def text_rows(docs: DataFrame, keep: tuple[str, ...], text: str) -> tuple[DataFr
     return docs.select(*keep, F.col(text).alias("_text")), "_text"
 
 
+def distinct_sample(rows: DataFrame, key: list[str], n: int, distinct: int | None = None) -> DataFrame:
+    """At most ``n`` rows that differ in ``key``: those with the smallest hash of it.
+
+    A threshold on the hash lets about ``2 * n`` of them through before they are brought together, so
+    neither the size of the input nor a key with very many copies adds to what one task reads.
+    ``distinct`` is about how many keys there are, counted here if it is None.
+    """
+    name = F.xxhash64(*key)
+    if distinct is None:
+        distinct = rows.agg(F.approx_count_distinct(name)).first()[0]
+    highest = min((1 << 63) - 1, (1 << 65) * n // max(1, distinct) - (1 << 63))
+    return rows.where(name <= highest).dropDuplicates(key).orderBy(name, *key).limit(n)
+
+
 def kept_and(rows: DataFrame, keep: tuple[str, ...], more: str) -> StructType:
     """The schema of the kept columns followed by ``more`` (DDL)."""
     return StructType([rows.schema[c] for c in keep] + StructType.fromDDL(more).fields)
