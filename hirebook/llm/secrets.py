@@ -43,19 +43,25 @@ _UNQUOTED = (
     rf"|&(?!{_NEXT_NAME})|[,;.)\]}}>]++(?=[^\s\"'`]|[\"'`]\w)(?!(?<=[,;]){_NEXT_NAME}))*+")
 #: Group 1 is what stands before an assigned value, and empty for other candidates.
 CANDIDATE = rf"({_ASSIGNMENT}(?:[\"'`]|(?:(?i:bearer|basic|token) )?+))(?:{_QUOTED}|{_UNQUOTED})|{_KEY}"
-#: Texts without such an assignment, most of all, need only the much faster search for ``_KEY``.
-_KEY_ONLY = f"(){_KEY}"
 
 FEATURES = ["length", "change_rate", "digit_rate", "dictionary_rate", "credential_word", "identifier_word",
             "assigned", "quoted", "in_path", "test_path"]
 
 
+def _assigns(text: Column) -> Column:
+    """Whether the text gives a credential's name a value; most texts are ruled out by the first, much faster search."""
+    return text.rlike("(?<=[A-Za-z0-9_.\"'`\\])\\t -])[=:]") & text.rlike(_ASSIGNMENT)
+
+
 def _matches(text: Column) -> tuple[Column, Column]:
     """All candidates of the text, each with what assigns it (``name``), and the pieces of text between them."""
-    pattern = F.when(text.rlike(_ASSIGNMENT), F.lit(CANDIDATE)).otherwise(F.lit(_KEY_ONLY))
-    found = F.zip_with(
-        F.regexp_extract_all(text, pattern, F.lit(0)), F.regexp_extract_all(text, pattern, F.lit(1)),
-        lambda whole, name: F.struct(name.alias("name"), F.substring(whole, F.length(name) + 1, F.length(whole)).alias("value")))
+    pattern = F.when(_assigns(text), F.lit(CANDIDATE)).otherwise(F.lit(_KEY))
+
+    def parts(whole: Column) -> Column:
+        name = F.regexp_extract(whole, CANDIDATE, 1)
+        return F.struct(name.alias("name"), F.substring(whole, F.length(name) + 1, F.length(whole)).alias("value"))
+
+    found = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), parts)
     return found, F.split(text, pattern, -1)
 
 
@@ -67,11 +73,12 @@ def candidates(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), text: str =
     """
     body = F.col(text)
     found, gaps = _matches(body)
-    cut = docs.where(body.rlike(_ASSIGNMENT) | body.rlike(_KEY)).select(
+    # The outer form keeps Spark from searching each text once more to learn whether the array is empty.
+    cut = docs.where(_assigns(body) | body.rlike(_KEY)).select(
         *keep, (F.col(path).cast("string") if path else F.lit(None).cast("string")).alias("path"), found.alias("found"),
         F.transform(gaps, lambda x: F.struct(F.right(x, F.lit(48)).alias("l"), F.left(x, F.lit(8)).alias("r"))).alias("gaps"),
     )
-    return cut.select(*keep, "path", "gaps", F.posexplode("found").alias("i", "one")).select(
+    return cut.select(*keep, "path", "gaps", F.posexplode_outer("found").alias("i", "one")).where("one IS NOT NULL").select(
         *keep, (F.col("i") + 1).alias("finding"), "one.value", "path",
         F.right(F.concat(F.element_at("gaps", F.col("i") + 1).getField("l"), "one.name"), F.lit(48)).alias("before"),
         F.element_at("gaps", F.col("i") + 2).getField("r").alias("after"),
@@ -170,7 +177,7 @@ def redact(docs: DataFrame, secrets: DataFrame, text: str = "text", mark: str =
     wherever else the text holds it too; a shorter or plainer one may be a common word there.
     Texts without any candidate pass without a shuffle.  Columns and rows stay as they are.
     """
-    has = F.coalesce(F.col(text).rlike(_ASSIGNMENT) | F.col(text).rlike(_KEY), F.lit(False))
+    has = F.coalesce(_assigns(F.col(text)) | F.col(text).rlike(_KEY), F.lit(False))
     by_text = secrets.select(F.col("text_key").alias("of"), "value").groupBy("of").agg(
         F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a)).alias("values"))
     body = F.col("row").getField(text)
