@@ -22,7 +22,7 @@ from hirebook.sources import requests as rq
 from hirebook.sources import snapshots
 from hirebook.sources.text_files import read_text_files
 from hirebook.sources.warehouse import Warehouse, write_once
-from hirebook.streaming import ingest_stream, report_stream
+from hirebook.streaming import ingest_stream, reject_bursts, report_stream
 
 DEFAULT_YEAR = 2021
 
@@ -451,6 +451,15 @@ def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_stream.reject_counts(spark, f"{ws}/counts")
 
 
+def client_reject_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a client sent one bad request after another, less than six hours apart."""
+    ws = new_workspace(spark, "reject-bursts")
+    _, d, j = _tables(spark, data_dir)
+    source, glob = _stream_source(spark, data_dir, "api_requests")
+    reject_bursts.run_rejected_requests(spark, source, _senders(spark, data_dir), d, j, f"{ws}/checkpoint", f"{ws}/result", file_glob=glob)
+    return reject_bursts.bursts(reject_bursts.rejected_requests(spark, f"{ws}/result"))
+
+
 def live_hiring_dashboard(spark: SparkSession, data_dir: str, available_now: bool = True) -> DataFrame:
     """Insert employee requests as they arrive, under catalog views of the
     hiring reports, and count the rejected requests meanwhile."""

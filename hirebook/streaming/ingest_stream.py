@@ -97,7 +97,7 @@ def run_validated_ingest(
 
 def insert_log(spark: SparkSession, warehouse: Warehouse, log_table: str = "insert_log") -> DataFrame:
     """Every record the stream inserted (all commits of the log); no rows before the first request arrives."""
-    return _committed(spark, f"{warehouse.root}/{log_table}", INSERT_LOG)
+    return committed(spark, f"{warehouse.root}/{log_table}", INSERT_LOG)
 
 
 def run_reject_counts(
@@ -128,7 +128,7 @@ def run_reject_counts(
     return start_stream(requests.writeStream.foreachBatch(each_batch), checkpoint, available_now)
 
 
-def _committed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def committed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     if not FileSystem(spark).exists(folder):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(folder).drop("commit")
@@ -137,7 +137,7 @@ def _committed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 def reject_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
     """Requests rejected so far per endpoint and rule; no rows before the first request arrives."""
     return (
-        _committed(spark, counts_dir, "endpoint string, rule string, requests bigint")
+        committed(spark, counts_dir, "endpoint string, rule string, requests bigint")
         .groupBy("endpoint", "rule")
         .agg(F.sum("requests").cast("bigint").alias("requests"))
     )
