@@ -9,6 +9,8 @@ read-only base.  Every job pins the session time zone to UTC first.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from hirebook.sources import requests as rq
 from hirebook.sources import snapshots
 from hirebook.sources.text_files import read_text_files
 from hirebook.sources.warehouse import Warehouse, write_once
-from hirebook.streaming import ingest_stream, reject_bursts, report_stream
+from hirebook.streaming import ingest_stream, insert_once, reject_bursts, report_stream
 
 DEFAULT_YEAR = 2021
 
@@ -443,6 +445,18 @@ def stream_validated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_stream.insert_log(spark, wh)
 
 
+def insert_each_request_once(spark: SparkSession, data_dir: str, forget_after: timedelta | None = None,
+                             warehouse: str | None = None) -> DataFrame:
+    """A receipt per request, with the number of copies it answers; copies insert nothing."""
+    ws = new_workspace(spark, "insert-once")
+    wh = _warehouse(spark, data_dir, "insert-once", path=warehouse)
+    _, d, j = _tables(spark, data_dir)
+    source, glob = _stream_source(spark, data_dir, "api_requests")
+    checkpoint = f"{warehouse.rstrip('/')}/_insert_once_checkpoint" if warehouse else f"{ws}/checkpoint"
+    insert_once.run_insert_once(spark, wh, source, d, j, checkpoint, forget_after, file_glob=glob)
+    return insert_once.request_receipts(spark, wh)
+
+
 def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = new_workspace(spark, "reject-stream")
     _, d, j = _tables(spark, data_dir)

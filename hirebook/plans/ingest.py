@@ -14,6 +14,7 @@ write per table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,6 +94,7 @@ def apply_requests(
     token: str | None = None,
     log_table: str = "insert_log",
     rejects_table: str = "rejects",
+    chosen: Callable[[DataFrame], DataFrame] | None = None,
 ) -> InsertRun:
     """Validate request rows, then append accepted records to the warehouse.
 
@@ -102,7 +104,8 @@ def apply_requests(
     ``token`` names the commits (a stream passes one per micro-batch, so a
     replay finds its own finished commits and writes nothing twice); the next
     ids then ignore that token's earlier commit.  Every failure is written to the warehouse's
-    ``rejects`` area under the same token.
+    ``rejects`` area under the same token.  ``chosen``, when given, gets the
+    stored checked rows and returns those of the requests to apply.
     """
     if endpoints is not None:
         requests = requests.where(F.col("endpoint").isin(endpoints))
@@ -112,7 +115,8 @@ def apply_requests(
     checked_path = f"{warehouse.root}/_checked/commit={token}"
     checked = validate(decode_requests(requests), departments, jobs).checked
     write_once(checked.select(*CHECKED_COLUMNS), checked_path)
-    v = Validation(spark.read.parquet(checked_path))
+    checked = spark.read.parquet(checked_path)
+    v = Validation(checked if chosen is None else chosen(checked))
     targets = [ENDPOINT_TABLES[ep].name for ep in (endpoints or list(ENDPOINT_TABLES))]
     next_ids = {t: warehouse.next_id(t, exclude_commit=token) for t in targets}
     log = accepted_inserts(v, next_ids, endpoints)
