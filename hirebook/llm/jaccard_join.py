@@ -36,7 +36,7 @@ from hirebook.llm.steps import store_step
 from hirebook.llm.textscan import Scanner, mix, ragged, shingle_sets, small_batches, text_chunks
 from hirebook.session import new_workspace, shuffle_partitions
 
-FREQUENCY_SLOTS = 1 << 22
+FREQUENCY_SLOTS = 1 << 24  # one byte each where they are looked up
 _SLICES = 16
 SHORT_LIST = 8
 WANTED_SLOTS = 1 << 23
@@ -59,26 +59,43 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
             sizes.append(len(own))
             hashes.append(set_hash(own) if len(own) else None)
             slots.append((own & np.uint64(FREQUENCY_SLOTS - 1)).astype(np.int64))
-        seen += np.bincount(np.concatenate(slots), minlength=FREQUENCY_SLOTS).astype(np.uint32)
+        np.add.at(seen, np.concatenate(slots), np.uint32(1))
         n = len(sizes)
         yield pa.RecordBatch.from_arrays(
             [rows.column(rows.schema.get_field_index("doc_id")), pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64()),
              pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], ["doc_id", "n_shingles", "set_id", "slice", "seen"])
-    parts = [p.tobytes() for p in np.split(seen, _SLICES)] if seen.any() else []
+    parts = [pa.compress(_planes(p), "zstd", asbytes=True) for p in np.split(seen, _SLICES)] if seen.any() else []
     n = len(parts)
     yield pa.RecordBatch.from_arrays(
         [pa.nulls(n, pa.int64())] * 3 + [pa.array(range(n), pa.int32()), pa.array(parts, pa.binary())],
         ["doc_id", "n_shingles", "set_id", "slice", "seen"])
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The bytes of numbers with like bytes together, which compress well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(raw: pa.Buffer | bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
+
+
+def _level(count: np.ndarray) -> np.ndarray:
+    """A count as one byte, in steps of an eighth of a doubling."""
+    return np.minimum(np.rint(8 * np.log2(1.0 + count)), 255).astype(np.uint8)
+
+
 def _sum_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The frequencies of each slice over all tasks, as levels."""
+    size = FREQUENCY_SLOTS // _SLICES
     total: dict[int, np.ndarray] = {}
     for batch in batches:
         for k, seen in zip(batch.column(0).to_pylist(), batch.column(1)):
-            total[k] = total.get(k, 0) + np.frombuffer(seen.as_buffer(), np.uint32).astype(np.uint64)
+            own = _from_planes(pa.decompress(seen.as_buffer(), 4 * size, "zstd"), np.uint32)
+            total[k] = total.get(k, 0) + own.astype(np.uint64)
     yield pa.RecordBatch.from_pydict({
         "slice": pa.array(list(total), pa.int32()),
-        "seen": pa.array([np.minimum(v, 2**32 - 1).astype(np.uint32).tobytes() for v in total.values()], pa.binary())})
+        "seen": pa.array([_level(v).tobytes() for v in total.values()], pa.binary())})
 
 
 def _pack(values: np.ndarray, first: int, last: int) -> bytes:
@@ -94,14 +111,12 @@ def _unpack(packed: pa.BinaryScalar, first: int, last: int) -> np.ndarray:
 
 
 def _print_of(own: np.ndarray) -> bytes:
-    """A sorted set cut to 32 bits a shingle, as differences with like bytes together, which compress well."""
-    cut = (own >> np.uint64(32)).astype(np.uint32)
-    return np.diff(cut, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+    """A sorted set as the differences between its shingles."""
+    return _planes(np.diff(own, prepend=np.uint64(0)))
 
 
 def _read_print(packed: pa.BinaryScalar) -> np.ndarray:
-    steps = np.ascontiguousarray(np.frombuffer(packed.as_buffer(), np.uint8).reshape(4, -1).T).view(np.uint32).reshape(-1)
-    return np.cumsum(steps, dtype=np.uint32)
+    return np.cumsum(_from_planes(packed.as_buffer(), np.uint64), dtype=np.uint64)
 
 
 def signatures(own: np.ndarray, seen: np.ndarray) -> np.ndarray:
@@ -207,7 +222,7 @@ def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _prints(batches: Iterator[pa.RecordBatch], width: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The shingles, to 32 bits, of the texts whose slot is wanted."""
+    """The shingles of the texts whose slot is wanted."""
     scanner = Scanner()
     for batch in batches:
         batch = batch.filter(pa.array(wanted[batch.column(1).to_numpy()]))
@@ -270,10 +285,10 @@ def similar_documents(docs: DataFrame, width: int = 5) -> DataFrame:
         lambda b: _sets(b, width), "doc_id bigint, n_shingles bigint, set_id bigint, slice int, seen binary"), "sets")
     sets = scanned.where("slice IS NULL").select("doc_id", "n_shingles", "set_id")
     slices = scanned.where("slice IS NOT NULL").select("slice", "seen").repartition(_SLICES, "slice")
-    seen = np.zeros((_SLICES, FREQUENCY_SLOTS // _SLICES), np.uint32)
+    seen = np.zeros((_SLICES, FREQUENCY_SLOTS // _SLICES), np.uint8)
     for row in slices.mapInArrow(_sum_slices, "slice int, seen binary").collect():
-        seen[row.slice] = np.frombuffer(row.seen, np.uint32)
-    frequency = spark.sparkContext.broadcast(seen.reshape(-1))  # FREQUENCY_SLOTS counts, whatever the input
+        seen[row.slice] = np.frombuffer(row.seen, np.uint8)
+    frequency = spark.sparkContext.broadcast(seen.reshape(-1))  # FREQUENCY_SLOTS bytes, whatever the input
 
     parts = shuffle_partitions(spark)
     emitted = docs.select("text").mapInArrow(

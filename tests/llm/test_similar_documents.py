@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from hirebook.llm import jaccard_join
@@ -48,6 +50,22 @@ def test_same_groups_as_all_pairs(spark, monkeypatch, block):
     assert got == brute_force(rows)
 
 
+def test_shingles_that_agree_in_half_their_bits_are_told_apart():
+    # 23 of 31 shingles in common, and one more pair of which only the upper half is equal
+    rng = np.random.default_rng(4)
+    common, left, right = (rng.integers(0, 1 << 63, n, np.uint64) for n in (23, 4, 4))
+    right[0] = left[0] ^ np.uint64(1)
+
+    def links(a, b):
+        sets = [np.sort(np.concatenate((common, x))) for x in (a, b)]
+        return jaccard_join._compare(pa.table({
+            "set_id": [1, 2], "shingles": [jaccard_join._print_of(x) for x in sets], "block": [0, 0], "i": [0, 0], "j": [0, 0]})).num_rows
+
+    assert links(left, right) == 0
+    right[0] = left[0]
+    assert links(left, right) == 1
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert jaccard_join.similar_documents(docs).collect() == []
