@@ -143,9 +143,11 @@ def _element_rows(body: str | None) -> Iterator[tuple]:
             yield kind, n, pos, etype, None, None, None
 
 
-# Decoded rows handed back to Spark at a time, which bounds a task's memory
-# however many records a batch of bodies holds.
-_CHUNK_ROWS = 10_000
+# Decoded rows handed back to Spark at a time, and requests (and bytes) handed to Python at a time.
+# Both bound a task's memory, however many requests there are and however many records they hold.
+_CHUNK_ROWS = 2_000
+_BATCH_REQUESTS = "250"
+_BATCH_BYTES = "4m"
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
@@ -179,6 +181,8 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     ``copy`` is stable within one plan over stored requests.  Store the decoded or checked rows before joining them
     with what was computed from them.
     """
+    requests.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", _BATCH_REQUESTS)
+    requests.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
     copy = F.monotonically_increasing_id().alias("copy")
     return requests.select("request_id", "endpoint", "received_at", copy, "body").mapInPandas(
         _decode, DECODED_SCHEMA

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 
 from helpers import departments_df, employee, jobs_df, requests_df
 from hirebook.operators import validation as val
+from hirebook.sources import requests as rq
 from hirebook.sources.requests import decode_requests, malformed_requests, request_records
 
 
@@ -140,3 +142,18 @@ def test_retried_rows_repeat(spark, dims):
     assert len(val.first_failures(v).collect()) == 3
     assert len(val.rule_failures(v).collect()) == 3
     assert len(val.receipts(v).collect()) == 5
+
+
+def test_few_requests_and_records_are_held_at_a_time(spark, monkeypatch):
+    body = "[" + ",".join(["{}"] * 9000) + "]"
+    batch = pd.DataFrame([{"request_id": 1, "endpoint": "jobs", "received_at": None, "copy": 0, "body": body}])
+    assert [len(x) for x in rq._decode(iter([batch]))] == [2000] * 4 + [1000]
+
+    def sizes(batches):  # hands back how many requests came at once, in place of their records
+        for batch in batches:
+            yield rq._frame([(1, "jobs", batch["received_at"].iloc[0], 0, "array", len(batch), None, None, None, None, None)])
+
+    monkeypatch.setattr(rq, "_decode", sizes)
+    rows = requests_df(spark, [(i, "employees", "[]", 0) for i in range(3000)]).coalesce(1)
+    given = [r.n_elements for r in decode_requests(rows).collect()]
+    assert sum(given) == 3000 and max(given) <= 250
