@@ -1,22 +1,25 @@
-"""Similarity join of documents on word shingles with partition-enumeration signatures.
+"""Similarity join of documents on word shingles with signatures drawn from groups of shingles.
 
 Two documents link when their shingle sets have a Jaccard similarity of at
 least 3/4.  Sets of a similar size are compared inside a size band.  A band
-cuts the domain of shingles into equal hash ranges.  Two similar sets differ
-in at most ``k`` shingles, hence agree on all but ``k`` ranges.  Each set
-ranks its ranges by the rarest shingle they hold (an order read from the
-content alone, so both sets rank an agreeing range alike) and enumerates the
-subsets of ``m`` out of its ``k + m`` rarest ranges; the ``m`` rarest ranges
-on which two similar sets agree are among these, so the sets share at least
-one signature.  The signatures find every link; a passage that very many
-documents share does not become a signature while a set has rarer ranges.
+cuts the domain of shingles into equal hash ranges, which part each set into
+groups of 12 to 48 shingles or so.  If two sets are similar, so are their
+shares in at least one group: were all groups less similar, the whole would be.
+From each group a set draws its rarest shingles, one more than a quarter of
+them, as signatures.  At most a quarter of a group is missing in a similar one,
+so the rarest shingle that both hold is among these on either side.
+
+Each signature carries the group's size and 64 parity bits: a bit tells
+whether an odd number of the group's shingles fall on it.  Groups that differ
+in more bits than similar ones can differ in shingles are told apart at once,
+so a passage that many documents share doesn't tie them, and no link is lost.
 
 The steps, each distributed and stored in the shared scratch folder:
 
 1. One scan gives each document's set size and set hash, and a table of
    shingle frequencies of fixed size.  Equal sets are one class from here on.
-2. A second scan emits signatures.  Every set is tied to the first set that
-   shares one of them, and ties give families; similar sets are always in one.
+2. A second scan emits signatures.  Sets that share one and may agree in its
+   group are tied, and ties give families; similar sets are always in one.
 3. Families are compared exactly, in blocks of a bounded number of shingles:
    inverted lists count the common shingles of all pairs of a block at once, and only
    links that join something are returned.  Links give the components.
@@ -38,7 +41,9 @@ from hirebook.session import new_workspace, shuffle_partitions
 
 FREQUENCY_SLOTS = 1 << 24  # one byte each where they are looked up
 _SLICES = 16
-SHORT_LIST = 8
+SHORT_LIST = 16
+LONG_LIST = 1 << 15
+MANY = 255  # stands for all larger group sizes
 WANTED_SLOTS = 1 << 23
 BLOCK = 3 << 19
 _FLUSH = 1 << 19
@@ -98,18 +103,6 @@ def _sum_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         "seen": pa.array([_level(v).tobytes() for v in total.values()], pa.binary())})
 
 
-def _pack(values: np.ndarray, first: int, last: int) -> bytes:
-    """Bytes ``first`` to ``last`` of 64-bit values, lowest byte first."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8)[:, first:last].tobytes()
-
-
-def _unpack(packed: pa.BinaryScalar, first: int, last: int) -> np.ndarray:
-    raw = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, last - first)
-    out = np.zeros((len(raw), 8), np.uint8)
-    out[:, first:last] = raw
-    return out.view(np.uint64).reshape(-1)
-
-
 def _print_of(own: np.ndarray) -> bytes:
     """A sorted set as the differences between its shingles."""
     return _planes(np.diff(own, prepend=np.uint64(0)))
@@ -119,106 +112,132 @@ def _read_print(packed: pa.BinaryScalar) -> np.ndarray:
     return np.cumsum(_from_planes(packed.as_buffer(), np.uint64), dtype=np.uint64)
 
 
-def signatures(own: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    """The signatures of one non-empty sorted shingle set."""
+def signatures(own: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The signatures of one non-empty sorted shingle set, each with the parity bits and the size of its group."""
     size, out = len(own), []
     low = 1
     while 4 * low <= size:
         low *= 4
-    widest = 4 * size // 3
     for floor in (low, 4 * low):
-        if floor > widest:
+        if floor > 4 * size // 3:
             break
-        k = (size + min(widest, 4 * floor - 1)) // 7
-        m = 2 if floor < 16 else 1
-        ranges = 4 * floor + 2
-        cell = ((own >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-        first = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1])))
-        content = np.add.reduceat(mix(own), first)
-        rarest = np.minimum.reduceat(seen[(own & np.uint64(FREQUENCY_SLOTS - 1)).astype(np.int64)], first)
-        name = mix(content + cell[first] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(floor))
-        rank = (rarest.astype(np.uint64) << np.uint64(32)) | (name >> np.uint64(32))
-        short = k + m - len(name)
-        if short > 0:  # ranges without a shingle come last, in their own order
-            empty = np.setdiff1d(np.arange(ranges, dtype=np.uint64), cell[first])[:short]
-            name = np.concatenate((name, mix(empty + np.uint64(floor << 32))))
-        else:
-            name = name[np.argpartition(rank, k + m - 1)[: k + m]]
-        if m == 2:
-            name = np.sort(name)
-            one, other = np.triu_indices(len(name), 1)
-            name = name[one] ^ mix(name[other])
-        out.append(name)
-    return np.concatenate(out)
-
-
-def _lists(sigs: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sort by signature and id without repeats; also the start and length of each signature's list."""
-    order = np.lexsort((ids, sigs))
-    sigs, ids = sigs[order], ids[order]
-    new = np.ones(len(sigs), bool)
-    new[1:] = (sigs[1:] != sigs[:-1]) | (ids[1:] != ids[:-1])
-    sigs, ids = sigs[new], ids[new]
-    start = np.flatnonzero(np.concatenate(([True], sigs[1:] != sigs[:-1]))) if len(sigs) else np.zeros(0, np.int64)
-    return sigs, ids, start, np.diff(np.append(start, len(sigs)))
-
-
-def _to_first(ids: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """Distinct rows (first member, other member) of the lists given."""
-    pairs = np.stack((np.repeat(ids[start], length - 1), ids[ragged(start + 1, length - 1)]), 1)
-    return np.unique(pairs, axis=0)
+        group = ((own >> np.uint64(32)) * np.uint64(max(1, floor // 12))) >> np.uint64(32)
+        first = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
+        held = np.diff(np.append(first, size))
+        bits = np.bitwise_xor.reduceat(np.uint64(1) << ((own >> np.uint64(24)) & np.uint64(63)), first)
+        name = mix(own + np.uint64(floor))
+        rarity = seen[(own & np.uint64(FREQUENCY_SLOTS - 1)).astype(np.int64)].astype(np.uint64)
+        order = np.argsort((group << np.uint64(40)) | (rarity << np.uint64(32)) | (name >> np.uint64(32)), kind="stable")
+        drawn = held // 4 + 1
+        out.append((name[order[ragged(first, drawn)]], np.repeat(bits, drawn), np.repeat(np.minimum(held, MANY), drawn).astype(np.uint8)))
+    names, bits, held = zip(*out)
+    return np.concatenate(names), np.concatenate(bits), np.concatenate(held)
+
+
+def _may_agree(bits: np.ndarray, held: np.ndarray, other_bits: np.ndarray, other_held: np.ndarray) -> np.ndarray:
+    """False where two groups surely have a similarity below 3/4."""
+    one, other = held.astype(np.int16), other_held.astype(np.int16)
+    differ = np.bitwise_count(bits ^ other_bits).astype(np.int16)
+    fits = (7 * differ <= one + other) & (4 * np.minimum(one, other) >= 3 * np.maximum(one, other))
+    return fits | (np.maximum(one, other) == MANY)
+
+
+def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of the runs of rows that are equal in all keys."""
+    if not len(keys[0]):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    new = np.ones(len(keys[0]), bool)
+    new[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+    start = np.flatnonzero(new)
+    return start, np.diff(np.append(start, len(new)))
+
+
+def _fold(sigs: np.ndarray, bits: np.ndarray, held: np.ndarray, ids: np.ndarray) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
+    """One set for all that are alike in signature, bits and size of the group, in order; and ties from it to the others."""
+    order = np.lexsort((ids, held, bits, sigs))
+    sigs, bits, held, ids = sigs[order], bits[order], held[order], ids[order]
+    start, length = _runs(sigs, bits, held)
+    ties = np.stack((np.repeat(ids[start], length - 1), ids[ragged(start + 1, length - 1)]), 1)
+    return (sigs[start], bits[start], held[start], ids[start]), np.unique(ties, axis=0)
+
+
+def _ties(sigs: np.ndarray, bits: np.ndarray, held: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Ties that connect the sets that share a signature and may agree in its group."""
+    (sigs, bits, held, ids), alike = _fold(sigs, bits, held, ids)
+    start, length = _runs(sigs)
+    found = [alike]
+    short = (length > 1) & (length <= SHORT_LIST)
+    at = ragged(start[short], length[short])
+    end = np.repeat((start + length)[short], length[short])
+    for step in range(1, SHORT_LIST):
+        inside = at + step < end
+        at, end = at[inside], end[inside]
+        near = at[_may_agree(bits[at], held[at], bits[at + step], held[at + step])]
+        found.append(np.stack((ids[near], ids[near + step]), 1))
+    for a, n in zip(start[length > SHORT_LIST], length[length > SHORT_LIST]):
+        if n > LONG_LIST:  # all in one family, which the exact comparison sorts out
+            found.append(np.stack((np.full(n - 1, ids[a]), ids[a + 1 : a + n]), 1))
+            continue
+        rest, reached = np.arange(a, a + n), []
+        while len(rest):
+            if not reached:
+                reached, rest = [rest[0]], rest[1:]
+            x = reached.pop()
+            near = _may_agree(bits[x], held[x], bits[rest], held[rest])
+            if near.any():
+                found.append(np.stack((np.full(near.sum(), ids[x]), ids[rest[near]]), 1))
+                reached += rest[near].tolist()
+                rest = rest[~near]
+    return np.unique(np.concatenate(found), axis=0)
 
 
 def _emit(batches: Iterator[pa.RecordBatch], width: int, seen: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
-    """Signatures by target partition; lists that are long within this task are shortened to their first member."""
-    scanner, known, names, ids, held = Scanner(), set(), [], [], 0
+    """Signatures by target partition; sets of this task that are alike in a group send one signature for all."""
+    scanner, known, drawn, ids, size = Scanner(), set(), [], [], 0
 
     def flush() -> Iterator[pa.RecordBatch]:
-        of = np.repeat(np.array(ids, np.int64), [len(x) for x in names])
-        sigs, of, start, length = _lists(np.concatenate(names), of)
-        long = length > SHORT_LIST
-        links = _to_first(of, start[long], length[long])
-        keep = np.ones(len(sigs), bool)
-        keep[ragged(start[long] + 1, length[long] - 1)] = False
-        sigs, of = sigs[keep], of[keep]
+        of = np.repeat(np.array(ids, np.int64), [len(x[0]) for x in drawn])
+        (sigs, bits, held, of), ties = _fold(*(np.concatenate(x) for x in zip(*drawn)), of)
         part = ((sigs >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         cut = np.searchsorted(part, np.arange(parts + 1))
         rows = []
         for p, (a, b) in enumerate(zip(cut[:-1], cut[1:])):
             if a < b:
                 own, at = np.unique(of[a:b], return_inverse=True)
-                rows.append((p, _pack(sigs[a:b], 0, 6), at.astype(np.uint16).tobytes(), own.tobytes(), b""))
-        rows += [(i, b"", b"", b"", x.tobytes()) for i, x in enumerate(np.array_split(links, parts)) if len(x)]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 4)],
-                                         ["part", "sigs", "at", "ids", "links"])
+                rows.append((p, sigs[a:b].astype(np.uint32).tobytes(), bits[a:b].tobytes(), held[a:b].tobytes(),
+                             at.astype(np.uint16).tobytes(), own.tobytes(), b""))
+        rows += [(i, b"", b"", b"", b"", b"", x.tobytes()) for i, x in enumerate(np.array_split(ties, parts)) if len(x)]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.binary()] * 6)],
+                                         ["part", "sigs", "bits", "held", "at", "ids", "ties"])
 
     for _, data, offsets in text_chunks(batches, "text"):
         for own in shingle_sets(scanner, data, offsets, width):
             if len(own) and (name := set_hash(own)) not in known:
                 known.add(name)
-                names.append(signatures(own, seen))
+                drawn.append(signatures(own, seen))
                 ids.append(name)
-                held += len(names[-1])
-            if held >= _FLUSH or len(ids) == _FLUSH_SETS:
+                size += len(drawn[-1][0])
+            if size >= _FLUSH or len(ids) == _FLUSH_SETS:
                 yield from flush()
-                names, ids, held = [], [], 0
+                drawn, ids, size = [], [], 0
         if len(known) > 1 << 20:
             known.clear()
-    if names:
+    if drawn:
         yield from flush()
 
 
 def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ties each set of one partition of signatures to the first set that shares a signature with it."""
-    sigs, ids, links = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros((0, 2), np.int64)]
+    """Ties between the sets of one partition of signatures."""
+    kinds = (np.uint32, np.uint64, np.uint8, np.int64)
+    columns, ties = [[np.zeros(0, k)] for k in kinds], [np.zeros((0, 2), np.int64)]
     for batch in batches:
-        for s, at, i, x in zip(*(batch.column(k) for k in range(1, 5))):
-            sigs.append(_unpack(s, 0, 6))
-            ids.append(np.frombuffer(i.as_buffer(), np.int64)[np.frombuffer(at.as_buffer(), np.uint16)])
-            links.append(np.frombuffer(x.as_buffer(), np.int64).reshape(-1, 2))
-    _, ids, start, length = _lists(np.concatenate(sigs), np.concatenate(ids))
-    links = np.unique(np.concatenate([*links, _to_first(ids, start, length)]), axis=0)
-    yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["u", "v"])
+        for *drawn, at, ids, x in zip(*(batch.column(k) for k in range(1, 7))):
+            for column, kind, values in zip(columns, kinds, drawn):
+                column.append(np.frombuffer(values.as_buffer(), kind))
+            columns[3].append(np.frombuffer(ids.as_buffer(), np.int64)[np.frombuffer(at.as_buffer(), np.uint16)])
+            ties.append(np.frombuffer(x.as_buffer(), np.int64).reshape(-1, 2))
+    ties = np.unique(np.concatenate([*ties, _ties(*(np.concatenate(c) for c in columns))]), axis=0)
+    yield pa.RecordBatch.from_arrays([pa.array(ties[:, 0]), pa.array(ties[:, 1])], ["u", "v"])
 
 
 def _prints(batches: Iterator[pa.RecordBatch], width: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -292,7 +311,7 @@ def similar_documents(docs: DataFrame, width: int = 5) -> DataFrame:
 
     parts = shuffle_partitions(spark)
     emitted = docs.select("text").mapInArrow(
-        lambda b: _emit(b, width, frequency.value, parts), "part int, sigs binary, at binary, ids binary, links binary")
+        lambda b: _emit(b, width, frequency.value, parts), "part int, sigs binary, bits binary, held binary, at binary, ids binary, ties binary")
     found = emitted.repartitionById(parts, "part").mapInArrow(_pair_up, "u bigint, v bigint")
     family = stored(components(found, f"{ws}/family-steps").withColumnsRenamed({"vertex": "set_id", "root": "family"}), "families")
 

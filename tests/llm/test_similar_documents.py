@@ -66,6 +66,20 @@ def test_shingles_that_agree_in_half_their_bits_are_told_apart():
     assert links(left, right) == 1
 
 
+def test_a_shared_passage_does_not_tie_texts():
+    # 300 made-up sets share a fifth of their shingles; the frequency table is too full to tell which
+    rng = np.random.default_rng(8)
+    draw = lambda n: rng.integers(0, 1 << 63, n, np.uint64) * np.uint64(2)
+    passage = draw(60)
+    sets = [np.sort(np.concatenate((passage, draw(240)))) for _ in range(300)]
+    sets.append(np.sort(np.concatenate((sets[0][:-40], draw(40)))))  # a near copy of the first: 260 of 340
+    drawn = [jaccard_join.signatures(x, np.zeros(jaccard_join.FREQUENCY_SLOTS, np.uint8)) for x in sets]
+    ids = np.repeat(np.arange(301), [len(x[0]) for x in drawn])
+    ties = jaccard_join._ties(*(np.concatenate(x) for x in zip(*drawn)), ids)
+    assert [0, 300] in np.sort(ties, axis=1).tolist()
+    assert len(ties) < 10
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert jaccard_join.similar_documents(docs).collect() == []
