@@ -115,6 +115,7 @@ def _read_print(packed: pa.BinaryScalar) -> np.ndarray:
 def signatures(own: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The signatures of one non-empty sorted shingle set, each with the parity bits and the size of its group."""
     size, out = len(own), []
+    rarity = seen[(own & np.uint64(FREQUENCY_SLOTS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(32)
     low = 1
     while 4 * low <= size:
         low *= 4
@@ -126,8 +127,7 @@ def signatures(own: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarra
         held = np.diff(np.append(first, size))
         bits = np.bitwise_xor.reduceat(np.uint64(1) << ((own >> np.uint64(24)) & np.uint64(63)), first)
         name = mix(own + np.uint64(floor))
-        rarity = seen[(own & np.uint64(FREQUENCY_SLOTS - 1)).astype(np.int64)].astype(np.uint64)
-        order = np.argsort((group << np.uint64(40)) | (rarity << np.uint64(32)) | (name >> np.uint64(32)), kind="stable")
+        order = np.argsort((group << np.uint64(40)) | rarity | (name >> np.uint64(32)), kind="stable")
         drawn = held // 4 + 1
         out.append((name[order[ragged(first, drawn)]], np.repeat(bits, drawn), np.repeat(np.minimum(held, MANY), drawn).astype(np.uint8)))
     names, bits, held = zip(*out)
@@ -154,7 +154,11 @@ def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _fold(sigs: np.ndarray, bits: np.ndarray, held: np.ndarray, ids: np.ndarray) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
     """One set for all that are alike in signature, bits and size of the group, in order; and ties from it to the others."""
-    order = np.lexsort((ids, held, bits, sigs))
+    order = np.argsort(sigs)
+    start, length = _runs(sigs[order])
+    shared = ragged(start[length > 1], length[length > 1])  # few signatures are, and only these need a full sort
+    some = order[shared]
+    order[shared] = some[np.lexsort((ids[some], held[some], bits[some], sigs[some]))]
     sigs, bits, held, ids = sigs[order], bits[order], held[order], ids[order]
     start, length = _runs(sigs, bits, held)
     ties = np.stack((np.repeat(ids[start], length - 1), ids[ragged(start + 1, length - 1)]), 1)
